@@ -226,3 +226,28 @@ def failure_sample(check: str, failing: DataFrame, order_by: Sequence[str],
     return combined.select(F.lit(check).alias("check"),
                            F.col("failed_count").cast("bigint").alias("failed_count"),
                            F.coalesce(F.col("sample"), F.lit("[]")).alias("sample"))
+
+
+def key_verdicts(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """count_check, only_in_source and only_in_target verdict rows from one grouped count.
+
+    only_in_source fails by the sum over keys of max(n_source - n_target, 0), and
+    only_in_target by the mirror; both row counts are repeated on every row.
+    """
+    counts = side_counts(source, target, keys)
+    totals = counts.agg(
+        F.coalesce(F.sum("source_rows"), F.lit(0)).cast("bigint").alias("source_count"),
+        F.coalesce(F.sum("target_rows"), F.lit(0)).cast("bigint").alias("target_count"),
+        F.coalesce(F.sum(F.greatest(F.col("source_rows") - F.col("target_rows"), F.lit(0))), F.lit(0)).alias("_s"),
+        F.coalesce(F.sum(F.greatest(F.col("target_rows") - F.col("source_rows"), F.lit(0))), F.lit(0)).alias("_t"))
+    subject = ",".join(keys)
+    rows = F.array(
+        F.struct(F.lit("count_check").alias("check"), F.lit("*").alias("subject"),
+                 F.abs(F.col("source_count") - F.col("target_count")).cast("bigint").alias("failed_count")),
+        F.struct(F.lit("only_in_source").alias("check"), F.lit(subject).alias("subject"),
+                 F.col("_s").cast("bigint").alias("failed_count")),
+        F.struct(F.lit("only_in_target").alias("check"), F.lit(subject).alias("subject"),
+                 F.col("_t").cast("bigint").alias("failed_count")))
+    out = totals.select(F.inline(rows), "source_count", "target_count")
+    return out.select("check", "subject", status_of(F.col("failed_count")).alias("status"),
+                      "failed_count", "source_count", "target_count")

@@ -81,8 +81,9 @@ def _committed(spark: SparkSession, state_dir: str, part: str, schema: str) -> D
     log_path, data_path = f"{state_dir}/log", f"{state_dir}/{part}"
     if not _exists(spark, log_path) or not _exists(spark, data_path):
         return spark.createDataFrame([], schema)
-    steps = spark.read.parquet(log_path).select("step").distinct()
-    return spark.read.parquet(data_path).join(steps, "step", "left_semi").select(
+    steps = spark.read.schema("file_name STRING, step STRING").parquet(log_path).select("step").distinct()
+    stored = spark.read.schema(f"{schema}, step STRING").parquet(data_path)
+    return stored.join(steps, "step", "left_semi").select(
         *[c.strip().split(" ")[0] for c in schema.split(",")])
 
 
@@ -92,19 +93,24 @@ LINES_SCHEMA = "file_name STRING, line_no INT, reason STRING, line STRING"
 FILES_SCHEMA = "file_name STRING, columns ARRAY<STRING>"
 
 
-def ingest_lines(spark: SparkSession, lines: DataFrame, state_dir: str, step: str) -> None:
+def ingest_lines(spark: SparkSession, lines: DataFrame, state_dir: str, step: str,
+                 mode: str = "append") -> None:
     """Judge one step's raw lines and write accepted rows, quarantined lines and drifted
-    files under ``state_dir``, tagged with ``step`` (not yet committed)."""
+    files under ``state_dir``, tagged with ``step`` (not yet committed).
+
+    With ``mode='overwrite'`` only the step's own partitions are replaced, so a
+    repeated step rewrites its output instead of adding to it.
+    """
     judged = landing.judge_staff_lines(lines)
-    landing.accepted_staff_rows(judged).withColumn("step", F.lit(step)).write.mode("append") \
-        .partitionBy("step").parquet(f"{state_dir}/staff")
-    landing.rejected_staff_lines(judged).withColumn("step", F.lit(step)).write.mode("append") \
-        .partitionBy("step").parquet(f"{state_dir}/quarantine_lines")
     drifted = landing.headers(lines).where(
         ~F.coalesce(F.array_sort("header") == F.array_sort(F.array(*[F.lit(n) for n in landing.STAFF_HEADER])),
                     F.lit(False)))
-    drifted.select("file_name", F.col("header").alias("columns"), F.lit(step).alias("step")) \
-        .write.mode("append").partitionBy("step").parquet(f"{state_dir}/quarantine_files")
+    outputs = [(landing.accepted_staff_rows(judged), "staff"),
+               (landing.rejected_staff_lines(judged), "quarantine_lines"),
+               (drifted.select("file_name", F.col("header").alias("columns")), "quarantine_files")]
+    for df, part in outputs:
+        (df.withColumn("step", F.lit(step)).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .partitionBy("step").parquet(f"{state_dir}/{part}"))
 
 
 def commit_step(spark: SparkSession, state_dir: str, step: str, files: Sequence[str]) -> None:

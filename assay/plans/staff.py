@@ -436,3 +436,16 @@ def row_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rarity_scores(source, ["emp_id", "updated_at", "hash_key"],
                          ["gender", "dept_code", "city", "blood_group", "salary", "hire_date", "email"])
 
+
+
+def database_reconciliation(spark: SparkSession, tables_dir: str, settings, partitions: int = 8) -> DataFrame:
+    """Count and key verdicts of the file extract against the load held in a database.
+
+    The database table is read through JDBC in ``partitions`` parallel ranges of
+    emp_id (every row exactly once), with the connection settings given.
+    """
+    from assay.sources.jdbc import read_jdbc
+    source = load(spark, tables_dir, "staff_source")
+    target = read_jdbc(spark, settings, partition_column=KEY, num_partitions=partitions,
+                       prefer_timestamp_ntz=True)
+    return reconcile.key_verdicts(source, target, [KEY])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,6 +122,24 @@ def read_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.text(as_list(paths))
 
 
+def read_text_exact(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """One row per line, column ``value``, keeping every byte of the line.
+
+    Hadoop's line reader drops a byte order mark at the start of a file; this
+    reader keeps it by reading each file whole (one task per file) and splitting
+    it JVM-side. A trailing line feed ends the last line.
+    """
+    return read_lines(spark, paths).select(F.col("line").alias("value"))
+
+
+def with_source_file(df: DataFrame, base: str | None = None, column: str = "file_name") -> DataFrame:
+    """Add the file each row came from, relative to ``base`` when given."""
+    path = F.col("_metadata.file_path")
+    if base is not None:
+        path = _relative_to(path, base)
+    return df.select(path.alias(column), *[F.col(f"`{c}`") for c in df.columns])
+
+
 def read_lines(spark: SparkSession, paths: str | Sequence[str], base: str | None = None) -> DataFrame:
     """Raw lines with their file and 1-based line number: ``file_name``, ``line_no``, ``line``.
 
@@ -130,20 +148,32 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], base: str | None
     feed ends the last line rather than starting an empty one. ``file_name`` is the
     path relative to ``base`` when given.
     """
-    raw = (spark.read.option("wholetext", True).text(as_list(paths))
+    raw = (spark.read.text(as_list(paths), wholetext=True)
            .select(F.col("_metadata.file_path").alias("_path"), F.col("value")))
     body = F.when(F.col("value").endswith("\n"),
                   F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
     lines = raw.select("_path", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
-    name = F.col("_path")
-    if base is not None:
-        root = base.split("://", 1)[-1].rstrip("/") + "/"
-        root = "/" + root.lstrip("/")
-        at = F.instr(name, root)
-        name = F.when(at > 0, F.expr(f"substring(_path, instr(_path, '{root}') + {len(root)})")).otherwise(name)
+    name = _relative_to(F.col("_path"), base) if base is not None else F.col("_path")
     return lines.select(name.alias("file_name"), (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
 
 
+def path_part(uri: str) -> str:
+    """The path of a URI or plain path: ``hdfs://nn:8020/a/b`` and ``file:/a/b`` give ``/a/b``."""
+    if "://" in uri:
+        rest = uri.split("://", 1)[1]
+        return "/" + rest.split("/", 1)[1] if "/" in rest else "/"
+    if uri.startswith("file:"):
+        return "/" + uri[len("file:"):].lstrip("/")
+    return uri
+
+
+def _relative_to(path: Column, base: str) -> Column:
+    """A file path column relative to folder ``base`` (unchanged when outside it)."""
+    root = path_part(base).rstrip("/") + "/"
+    at = F.instr(path, root)
+    return F.when(at > 0, F.substring(path, at + F.lit(len(root)), F.lit(1 << 30))).otherwise(path)
+
+
 def read_multi_path(spark: SparkSession, base: str, relative_paths: Sequence[str], fmt: str,
                     schema: T.StructType | str | None = None, **options: object) -> DataFrame:
     """Files listed relative to one base location read as one dataset.
