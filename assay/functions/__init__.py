@@ -3,5 +3,5 @@
 from assay.functions.columns import (
     OPEN_END, all_same, as_text, email_key, first_of, is_blank, keys_match, ntz,
     null_or_blank, open_end, phone_key, same, split_csv_line, sql_type_name,
-    strict_date,
+    strict_date, with_email_key,
 )

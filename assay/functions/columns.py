@@ -97,27 +97,21 @@ def strict_date(c: Column, pattern: str = "dd/MM/yyyy") -> Column:
 
     Supported patterns are ``dd/MM/yyyy``, ``yyyy-MM-dd``, ``MM/dd/yyyy`` and
     ``yyyy/MM/dd``: exactly two-digit day and month and four-digit year, nothing
-    trimmed. Invalid days (31 April, 29 February outside leap years) give NULL.
+    trimmed. Invalid days (31 April, 29 February outside leap years) and year 0000
+    give NULL. The shape is checked with one regular expression; Spark's strict
+    date parser then rejects impossible days.
     """
     layouts = {
-        "dd/MM/yyyy": (r"^(\d{2})/(\d{2})/(\d{4})$", 3, 2, 1),
-        "MM/dd/yyyy": (r"^(\d{2})/(\d{2})/(\d{4})$", 3, 1, 2),
-        "yyyy-MM-dd": (r"^(\d{4})-(\d{2})-(\d{2})$", 1, 2, 3),
-        "yyyy/MM/dd": (r"^(\d{4})/(\d{2})/(\d{2})$", 1, 2, 3),
+        "dd/MM/yyyy": (r"^\d{2}/\d{2}/\d{4}$", 7),
+        "MM/dd/yyyy": (r"^\d{2}/\d{2}/\d{4}$", 7),
+        "yyyy-MM-dd": (r"^\d{4}-\d{2}-\d{2}$", 1),
+        "yyyy/MM/dd": (r"^\d{4}/\d{2}/\d{2}$", 1),
     }
     if pattern not in layouts:
         raise ValueError(f"unsupported date pattern {pattern!r}")
-    regex, yi, mi, di = layouts[pattern]
-    ok = c.rlike(regex)
-    year = F.regexp_extract(c, regex, yi).try_cast("int")
-    month = F.regexp_extract(c, regex, mi).try_cast("int")
-    day = F.regexp_extract(c, regex, di).try_cast("int")
-    month_ok = (month >= 1) & (month <= 12) & (year >= 1)
-    first = F.make_date(F.when(month_ok, year).otherwise(F.lit(2000)),
-                        F.when(month_ok, month).otherwise(F.lit(1)), F.lit(1))
-    day_ok = (day >= 1) & (day <= F.dayofmonth(F.last_day(first)))
-    return F.when(ok & month_ok & day_ok,
-                  F.make_date(year, month, F.when(day_ok, day).otherwise(F.lit(1))))
+    regex, year_at = layouts[pattern]
+    shaped = c.rlike(regex) & (F.substring(c, year_at, 4) != F.lit("0000"))
+    return F.when(shaped, F.try_to_date(c, pattern))
 
 
 def split_csv_line(c: Column) -> Column:
@@ -159,6 +153,21 @@ def email_key(c: Column) -> Column:
     return F.when(key != F.lit(""), key)
 
 
+def with_email_key(df: DataFrame, column: str, name: str = "email_key") -> DataFrame:
+    """``df`` with an e-mail matching key column (see :func:`email_key`).
+
+    Rows whose address is printable ASCII (or NULL) are folded JVM-side; only the
+    other rows are sent to the Python worker, as their own branch of a union, so
+    Python sees the rare non-ASCII addresses and nothing else.
+    """
+    c = F.col(f"`{column}`")
+    ascii_only = c.rlike(r"^[\x20-\x7E]*$")
+    fast = df.where(c.isNull() | ascii_only).withColumn(name, F.lower(F.trim(c)))
+    slow = df.where(c.isNotNull() & ~ascii_only).withColumn(name, _nfkc_fold(c))
+    both = fast.unionByName(slow)
+    return both.withColumn(name, F.when(F.col(name) != F.lit(""), F.col(name)))
+
+
 def phone_key(c: Column) -> Column:
     """A matching key for a phone number: its 10 digits, or NULL.
 

@@ -166,18 +166,36 @@ def _changes(classified: DataFrame, spec: HistorySpec) -> DataFrame:
     return changes.select("*", nxt.alias("_next"))
 
 
-def replay(kept: DataFrame, history: DataFrame | None, spec: HistorySpec = CUSTOMER) -> DataFrame:
-    """The history after applying every load in ``kept`` in load-time order.
+def empty_history(kept: DataFrame, spec: HistorySpec = CUSTOMER) -> DataFrame:
+    return kept.sparkSession.createDataFrame([], history_schema(kept.schema, spec))
 
-    ``kept`` has one row per key and load (see :func:`kept_rows`); ``history`` is the
-    starting state (None for empty). Existing rows are carried unchanged except the
-    open versions a change closes. A version that would be closed at or before its
-    own start fails the job instead of writing a backwards interval.
+
+def plan_changes(kept: DataFrame, history: DataFrame | None, spec: HistorySpec = CUSTOMER) -> DataFrame:
+    """The versions a sequence of loads opens, one row per change.
+
+    Columns: the value columns, the load (``_t``, ``_load``), ``_next`` (the next
+    change's time, NULL for the last), ``_is_first`` (the key's first change in
+    this run), ``has_open`` and ``open_versions`` (the key's open versions before
+    the run). :func:`apply_changes` and :func:`effects_of` both read it, so a
+    caller that stores it once computes the plan once.
     """
     if history is None:
-        history = kept.sparkSession.createDataFrame([], history_schema(kept.schema, spec))
-    classified = classify(kept, history, spec)
-    changes = _changes(classified, spec)
+        history = empty_history(kept, spec)
+    changes = _changes(classify(kept, history, spec), spec)
+    return changes.select(*spec.value_columns, LOAD_TIME, LOAD_ID, "_next", "_is_first", "has_open",
+                          "open_versions")
+
+
+def apply_changes(history: DataFrame | None, changes: DataFrame, spec: HistorySpec = CUSTOMER) -> DataFrame:
+    """The history with the planned changes applied.
+
+    New versions run from their load to the next change (or stay open). The open
+    versions of a key are closed at the key's first change; other rows are carried
+    unchanged. A version that would be closed at or before its own start fails the
+    job instead of writing a backwards interval.
+    """
+    if history is None:
+        history = changes.sparkSession.createDataFrame([], history_schema(changes.schema, spec))
     new_versions = changes.select(
         *[F.col(c).alias(spec.h(c)) for c in spec.value_columns],
         F.when(F.col("_next").isNull(), F.lit("Y")).otherwise(F.lit("N")).alias("active_status"),
@@ -202,22 +220,33 @@ def replay(kept: DataFrame, history: DataFrame | None, spec: HistorySpec = CUSTO
     return carried.unionByName(new_versions)
 
 
-def load_effects(kept: DataFrame, history: DataFrame | None, spec: HistorySpec = CUSTOMER) -> DataFrame:
-    """Per load: versions inserted and closed by it (before carrying counts).
+def effects_of(changes: DataFrame) -> DataFrame:
+    """Per load: versions inserted and versions closed.
 
-    ``inserted`` counts changes at the load; ``closed`` counts the open versions
-    its first changes close plus the versions opened by an earlier load of the
-    same run that it supersedes.
+    A key's first change closes its open versions from before the run; every later
+    change closes the version the previous load of the run opened.
     """
-    if history is None:
-        history = kept.sparkSession.createDataFrame([], history_schema(kept.schema, spec))
-    changes = _changes(classify(kept, history, spec), spec)
     closed_here = F.when(F.col("_is_first"), F.col("open_versions")).otherwise(F.lit(1))
     return changes.groupBy(LOAD_ID, LOAD_TIME).agg(
         F.count("*").cast("bigint").alias("inserted"),
         F.sum(closed_here).cast("bigint").alias("closed"))
 
 
+def replay(kept: DataFrame, history: DataFrame | None, spec: HistorySpec = CUSTOMER) -> DataFrame:
+    """The history after applying every load in ``kept`` in load-time order.
+
+    ``kept`` has one row per key and load (see :func:`kept_rows`); ``history`` is the
+    starting state (None for empty). Existing rows are carried unchanged except the
+    open versions a change closes.
+    """
+    return apply_changes(history, plan_changes(kept, history, spec), spec)
+
+
+def load_effects(kept: DataFrame, history: DataFrame | None, spec: HistorySpec = CUSTOMER) -> DataFrame:
+    """Per load of ``kept``: versions inserted and closed."""
+    return effects_of(plan_changes(kept, history, spec))
+
+
 def changes_of_batch(kept: DataFrame, history: DataFrame, spec: HistorySpec = CUSTOMER) -> DataFrame:
     """Kept rows of one load that are new keys or differ from every open version."""
     classified = classify(kept, history, spec)

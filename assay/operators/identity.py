@@ -4,9 +4,9 @@ Connected components use min-label propagation over the bipartite graph of
 customers and contact keys, with pointer jumping (a node also takes its label's
 label), which converges in a logarithmic number of rounds on chains. Every round
 is joins and grouped minimums (partial-aggregated, so a contact key shared by
-millions of customers is reduced map-side); its labels are checkpointed to the
-shared checkpoint folder so lineage never grows across rounds and a lost executor
-only recomputes one round.
+millions of customers is reduced map-side); its labels are written to the shared
+checkpoint folder so lineage never grows across rounds and a lost executor only
+recomputes one round.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assay.functions import email_key, phone_key
-from assay.session import checkpoint_root
+from assay.functions import phone_key, with_email_key
+from assay.session import fresh_dir
 
 # A safety net against a bug, not a cap on the answer: propagation over n nodes
 # needs at most ~2*log2(n) rounds with pointer jumping, far below this.
@@ -24,8 +24,8 @@ MAX_ROUNDS = 200
 
 def shared_email_customers(current: DataFrame, key: str, email: str) -> DataFrame:
     """E-mail keys held by more than one distinct customer, with the count and id range."""
-    keyed = current.select(F.col(key).alias("_id"), email_key(F.col(email)).alias("email_key"))
-    per_pair = keyed.where(F.col("email_key").isNotNull()).distinct()
+    keyed = with_email_key(current.select(F.col(key).alias("_id"), F.col(email).alias("_e")), "_e")
+    per_pair = keyed.where(F.col("email_key").isNotNull()).select("email_key", "_id").distinct()
     per_key = per_pair.groupBy("email_key").agg(
         F.count("*").cast("bigint").alias("customers"),
         F.min("_id").alias("smallest_id"), F.max("_id").alias("largest_id"))
@@ -34,7 +34,8 @@ def shared_email_customers(current: DataFrame, key: str, email: str) -> DataFram
 
 def contact_links(feed: DataFrame, key: str, email: str, phone: str) -> DataFrame:
     """Distinct (node, group) pairs: a customer and each e-mail or phone key it used."""
-    e = feed.select(F.col(key).alias("node"), F.concat(F.lit("e:"), email_key(F.col(email))).alias("grp"))
+    e = with_email_key(feed.select(F.col(key).alias("node"), F.col(email).alias("_e")), "_e").select(
+        "node", F.concat(F.lit("e:"), F.col("email_key")).alias("grp"))
     p = feed.select(F.col(key).alias("node"), F.concat(F.lit("p:"), phone_key(F.col(phone))).alias("grp"))
     return e.unionByName(p).where(F.col("grp").isNotNull()).distinct()
 
@@ -44,11 +45,17 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``nodes`` has a column ``node``; ``links`` has ``node`` and ``grp``, and two
     nodes are linked when they share a ``grp``. Returns ``node``, ``label``.
+
+    The links and each round's labels are written as Parquet tables in a fresh
+    folder under the shared checkpoint folder and read back: lineage stays one
+    round long, each round is computed once, and a lost executor costs one round.
     """
-    checkpoint_root(nodes.sparkSession)
+    spark = nodes.sparkSession
+    work = fresh_dir(spark, "components")
+    links.write.parquet(f"{work}/links")
+    links = spark.read.parquet(f"{work}/links")
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label"))
-    labels = labels.checkpoint()
-    for _ in range(MAX_ROUNDS):
+    for r in range(MAX_ROUNDS):
         via_group = (links.join(labels, "node")
                      .groupBy("grp").agg(F.min("label").alias("glabel")))
         via_links = (links.join(via_group, "grp")
@@ -56,12 +63,13 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         jumped = labels.alias("a").join(labels.alias("b"), F.col("a.label") == F.col("b.node")).select(
             F.col("a.node").alias("node"), F.col("b.label").alias("jlabel"))
         new = (labels.join(via_links, "node", "left").join(jumped, "node", "left")
-               .select("node", F.col("label").alias("old"),
-                       F.least("label", "nlabel", "jlabel").alias("label")))
-        new = new.checkpoint()
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
+               .select("node", F.least("label", "nlabel", "jlabel").alias("label"),
+                       (F.least("label", "nlabel", "jlabel") != F.col("label")).alias("changed")))
+        path = f"{work}/labels-{r:04d}"
+        new.write.parquet(path)
+        stored = spark.read.parquet(path)
+        labels = stored.select("node", "label")
+        if stored.where(F.col("changed")).limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
 

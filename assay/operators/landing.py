@@ -61,15 +61,16 @@ def judge_staff_lines(lines: DataFrame, expected: Sequence[str] = STAFF_HEADER)
     """
     h = headers(lines)
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != F.lit("")))
-    joined = data.join(h, "file_name", "left")
-    fields = split_csv_line(F.col("line"))
-    bound = joined.select(
+    # Split each line once; the binding below only indexes into the array.
+    split = data.join(h, "file_name", "left").select(
+        "file_name", "line_no", "line", "header", split_csv_line(F.col("line")).alias("_fields"))
+    positions = {n: F.array_position(F.col("header"), n).cast("int") for n in expected}
+    bound = split.select(
         "file_name", "line_no", "line",
         F.coalesce(_header_ok(F.col("header"), expected), F.lit(False)).alias("_header_ok"),
-        F.size(fields).alias("_n"),
-        *[F.when(F.array_position(F.col("header"), n) > 0,
-                 F.try_element_at(fields, F.array_position(F.col("header"), n).cast("int")))
-          .alias(n) for n in expected])
+        F.size("_fields").alias("_n"),
+        *[F.when(positions[n] > 0, F.try_element_at(F.col("_fields"), positions[n])).alias(n)
+          for n in expected])
     emp_ok = F.col("emp_id").rlike(r"^[0-9]+$")
     sal_ok = F.col("salary").rlike(r"^(-?[0-9]+)?$")
     date_ok = (F.col("hire_date") == F.lit("")) | strict_date(F.col("hire_date")).isNotNull()

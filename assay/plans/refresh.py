@@ -7,9 +7,10 @@ State lives in one folder:
   history version that contains it, and rows inserted, closed and carried.
 
 A step applies the next files (at most ``files_per_step``, in load-time order) to
-the latest logged version in one job (:func:`assay.operators.history.replay`),
-writes the result to a new version folder, and only then appends the files to the
-log. The log append is the commit: a stop before it leaves an unreferenced folder
+the latest logged version: it stores the step's change plan
+(:func:`assay.operators.history.plan_changes`) under ``plans/``, writes the new
+history from it to a new version folder, and only then appends the files, with
+their counts from the same plan, to the log. The log append is the commit: a stop before it leaves an unreferenced folder
 that the next run ignores, so a rerun resumes with the first unlogged file and
 never applies a file twice. Each version is read back from storage, which also
 cuts the lineage between steps.
@@ -63,7 +64,7 @@ def pending_files(feed: DataFrame, after, log: DataFrame | None,
 
 
 def refresh_history(spark: SparkSession, history: DataFrame, feed: DataFrame, state_dir: str,
-                    spec: HistorySpec = CUSTOMER, files_per_step: int = 32,
+                    spec: HistorySpec = CUSTOMER, files_per_step: int = 128,
                     max_steps: int | None = None) -> RefreshResult:
     """Apply every feed file newer than the history, one load per file, restartably.
 
@@ -88,10 +89,14 @@ def refresh_history(spark: SparkSession, history: DataFrame, feed: DataFrame, st
         batch = feed.where(F.col("file_name").isin(names))
         kept = hist.kept_rows(batch, spec)
         step += 1
-        version = f"{state_dir}/versions/{step:06d}-{uuid.uuid4().hex[:8]}"
-        hist.replay(kept, current, spec).write.mode("errorifexists").parquet(version)
+        tag = f"{step:06d}-{uuid.uuid4().hex[:8]}"
+        version = f"{state_dir}/versions/{tag}"
+        plan_path = f"{state_dir}/plans/{tag}"
+        hist.plan_changes(kept, current, spec).write.mode("errorifexists").parquet(plan_path)
+        changes = spark.read.parquet(plan_path)
+        hist.apply_changes(current, changes, spec).write.mode("errorifexists").parquet(version)
         rows_before = current.count()
-        effects = hist.load_effects(kept, current, spec)
+        effects = hist.effects_of(changes)
         files = spark.createDataFrame([(n, t) for n, t in chunk], f"{LOAD_ID} STRING, {LOAD_TIME} TIMESTAMP_NTZ")
         per_file = files.join(F.broadcast(effects.select(LOAD_ID, "inserted", "closed")), LOAD_ID, "left")
         order = Window.orderBy(LOAD_TIME, LOAD_ID).rowsBetween(Window.unboundedPreceding, -1)
