@@ -135,7 +135,9 @@ def rejected_rows_split(spark: SparkSession, tables_dir: str, out_dir: str | Non
     split = quality.split_rejected(source, rules, ["emp_id", "updated_at", "hash_key"])
     path = out_dir or fresh_dir(spark, "staff-rejected-split")
     split.write.mode("errorifexists").partitionBy("accepted").parquet(path)
-    return spark.read.parquet(path).select("emp_id", "updated_at", "hash_key", "accepted", "broken_rules")
+    stored = spark.read.schema("emp_id BIGINT, updated_at TIMESTAMP_NTZ, hash_key STRING, "
+                               "broken_rules ARRAY<STRING>, accepted BOOLEAN").parquet(path)
+    return stored.select("emp_id", "updated_at", "hash_key", "accepted", "broken_rules")
 
 
 def derived_column_check(spark: SparkSession, tables_dir: str) -> DataFrame:
