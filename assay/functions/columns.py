@@ -20,6 +20,18 @@ from pyspark.sql import types as T
 OPEN_END = "9999-12-31 00:00:00"
 
 
+def distinct_sketch(c: Column, data_type: T.DataType, lg_k: int = 16) -> Column:
+    """An HLL sketch aggregate of a column's non-NULL values (DataSketches, 2^lg_k buckets).
+
+    Sketch inputs are integers, strings or bytes; other types are sketched through
+    their text form, which is equal exactly when the values are. The relative
+    standard error is about 1.04 / sqrt(2^lg_k): 0.4% at the default.
+    """
+    if not isinstance(data_type, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        c = c.cast("string")
+    return F.hll_sketch_agg(c, lg_k)
+
+
 def open_end() -> Column:
     """The open end of a version, 9999-12-31 00:00:00, without time zone."""
     return F.lit(OPEN_END).cast(T.TimestampNTZType())

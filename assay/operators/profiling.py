@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from assay.functions import distinct_sketch
 from assay.operators.transforms import broadcast_if_small
 
 # Columns with at most this many distinct values get an allowed-values rule.
@@ -41,14 +42,15 @@ def suggest_constraints(df: DataFrame, table_name: str) -> DataFrame:
     (at most 20 distinct values), ``range`` (numbers and times), ``non_negative``,
     ``format`` (a text pattern holding for 95% of values) and ``unique``. Two
     aggregations profile every column at once (the second only collects the
-    distinct values of columns a HyperLogLog estimate proved small); a third
+    distinct values of columns an HLL sketch estimate proved small); a third
     evaluates every suggested predicate in one pass.
     """
     fields = df.schema.fields
     aggs = [F.count("*").alias("_rows")]
     for i, f in enumerate(fields):
         c = F.col(_quoted(f.name))
-        aggs += [F.count(c).alias(f"_nn{i}"), F.approx_count_distinct(c, 0.02).alias(f"_d{i}")]
+        aggs += [F.count(c).alias(f"_nn{i}"),
+                 F.coalesce(F.hll_sketch_estimate(distinct_sketch(c, f.dataType, 12)), F.lit(0)).alias(f"_d{i}")]
         if isinstance(f.dataType, (T.NumericType, T.TimestampType, T.TimestampNTZType, T.DateType)):
             aggs += [F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
         if isinstance(f.dataType, T.StringType):

@@ -136,22 +136,23 @@ def tracked_column_change_counts(spark: SparkSession, tables_dir: str) -> DataFr
     return hist.tracked_change_counts(_history(spark, tables_dir), CUSTOMER)
 
 
-def approx_key_overlap(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
+def approx_key_overlap(spark: SparkSession, tables_dir: str, lg_k: int = 18) -> DataFrame:
     """Estimated distinct customers in the feed, in the history and in both.
 
-    HyperLogLog++ sketches, no shuffle of keys: the intersection is
-    |feed| + |history| - |union|, with the union sketched over both key columns.
+    One aggregation builds an HLL sketch of each side's keys (no shuffle of keys);
+    the union sketch gives |feed u history|, and the overlap is
+    |feed| + |history| - |union|.
     """
     f = _feed(spark, tables_dir).select(F.col("customer_id").alias("k"), F.lit(1).alias("_f"))
     h = _history(spark, tables_dir).select(F.col("target_customer_id").alias("k"), F.lit(0).alias("_f"))
-    both = f.unionByName(h)
-    est = both.agg(F.approx_count_distinct(F.when(F.col("_f") == 1, F.col("k")), rsd).alias("a"),
-                   F.approx_count_distinct(F.when(F.col("_f") == 0, F.col("k")), rsd).alias("b"),
-                   F.approx_count_distinct("k", rsd).alias("u"))
-    common = F.greatest(F.col("a") + F.col("b") - F.col("u"), F.lit(0))
-    return est.select(F.col("a").cast("double").alias("feed_keys"),
-                      F.col("b").cast("double").alias("history_keys"),
-                      common.cast("double").alias("common_keys"))
+    sketches = f.unionByName(h).agg(
+        F.hll_sketch_agg(F.when(F.col("_f") == 1, F.col("k")), lg_k).alias("sa"),
+        F.hll_sketch_agg(F.when(F.col("_f") == 0, F.col("k")), lg_k).alias("sb"))
+    a = F.coalesce(F.hll_sketch_estimate("sa"), F.lit(0))
+    b = F.coalesce(F.hll_sketch_estimate("sb"), F.lit(0))
+    u = F.coalesce(F.hll_sketch_estimate(F.hll_union("sa", "sb")), F.lit(0))
+    return sketches.select(a.cast("double").alias("feed_keys"), b.cast("double").alias("history_keys"),
+                           F.greatest(a + b - u, F.lit(0)).cast("double").alias("common_keys"))
 
 
 # ---------------------------------------------------------------- feed analytics
@@ -186,7 +187,7 @@ def batch_metric_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact NULL counts and estimated distinct counts of every feed column."""
-    return quality.approx_column_profile(_feed(spark, tables_dir), 0.01)
+    return quality.approx_column_profile(_feed(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- identity
