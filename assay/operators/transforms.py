@@ -209,3 +209,33 @@ def pre_transform(df: DataFrame, statement: str, view_name: str = "t") -> DataFr
     """Run a configured SQL statement over ``df``, visible to it as ``view_name``."""
     df.createOrReplaceTempView(view_name)
     return df.sparkSession.sql(statement)
+
+
+def fused_set_mismatch(expected: DataFrame, actual: DataFrame, keys: Sequence[str],
+                       rules: Sequence[str], flags: Mapping[str, str] | None = None) -> DataFrame:
+    """:func:`set_mismatch` for many rules at once: one row per (rule, key) whose sets differ.
+
+    ``expected`` has the key columns and one column per rule with the value the
+    rule expects for that source row; ``actual`` has the key columns and one column
+    per rule with the target's value. Both are unpivoted to (key, rule, value as
+    text) in one narrow pass each, so all rules share two aggregations instead of
+    two per rule. ``flags`` maps a rule to a boolean column of ``expected`` that is
+    OR-ed per key and returned as ``flag`` (NULL for other rules).
+    """
+    flags = dict(flags or {})
+
+    def unpivot(df: DataFrame, side: int, with_flags: bool) -> DataFrame:
+        cells = [F.struct(F.lit(r).alias("rule"), F.col(r).cast("string").alias("value"),
+                          (F.col(flags[r]) if with_flags and r in flags else F.lit(False)).alias("flag"))
+                 for r in rules]
+        return df.select(*keys, F.inline(F.array(*cells))).select(
+            *keys, "rule", "value", "flag", F.lit(side).alias(SOURCE), F.lit(1 - side).alias(TARGET))
+
+    tagged = unpivot(expected, 1, True).unionByName(unpivot(actual, 0, False))
+    pairs = tagged.groupBy(*keys, "rule", "value").agg(
+        F.max(SOURCE).alias("_e"), F.max(TARGET).alias("_a"), F.max("flag").alias("_flag"))
+    per_key = pairs.groupBy(*keys, "rule").agg(
+        F.max("_e").alias("_e"), F.max("_a").alias("_a"),
+        F.count_if(F.col("_e") != F.col("_a")).alias("_diff"), F.max("_flag").alias("flag"))
+    out = per_key.where((F.col("_e") == 1) & (F.col("_a") == 1) & (F.col("_diff") > 0))
+    return out.select("rule", *keys, F.when(F.col("rule").isin(list(flags)), F.col("flag")).alias("flag"))

@@ -46,6 +46,17 @@ def store_history(history: DataFrame, path: str) -> DataFrame:
     return history.sparkSession.read.parquet(path)
 
 
+def replay_stored(spark: SparkSession, kept: DataFrame, history: DataFrame | None, out_dir: str) -> DataFrame:
+    """Apply loads to a history, storing the change plan first and the history second.
+
+    The plan (one row per change) feeds both the new versions and the closes, so it
+    is written once under ``out_dir/plan`` instead of being computed twice.
+    """
+    hist.plan_changes(kept, history, CUSTOMER).write.mode("errorifexists").parquet(f"{out_dir}/plan")
+    changes = spark.read.parquet(f"{out_dir}/plan")
+    return store_history(hist.apply_changes(history, changes, CUSTOMER), f"{out_dir}/history")
+
+
 # ---------------------------------------------------------------- one load
 
 def scd2_initial_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,8 +86,8 @@ def scd2_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scd2_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the first feed file to the history, store the new history elsewhere and return it."""
     _batch, kept = _first_kept(spark, tables_dir)
-    merged = hist.replay(kept, _history(spark, tables_dir), CUSTOMER)
-    return store_history(merged, out_dir or fresh_dir(spark, "customer-history-merged"))
+    return replay_stored(spark, kept, _history(spark, tables_dir),
+                         out_dir or fresh_dir(spark, "customer-history-merged"))
 
 
 def scd2_load_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,8 +101,7 @@ def scd2_load_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scd2_replay(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The history built from the whole feed, every file one load, in one job."""
     kept = hist.kept_rows(_feed(spark, tables_dir), CUSTOMER)
-    return store_history(hist.replay(kept, None, CUSTOMER),
-                         out_dir or fresh_dir(spark, "customer-history-replayed"))
+    return replay_stored(spark, kept, None, out_dir or fresh_dir(spark, "customer-history-replayed"))
 
 
 def customer_history_refresh(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

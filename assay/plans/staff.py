@@ -324,29 +324,22 @@ def reconciliation_run(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     key_json = F.to_json(F.struct(*[F.col(k) for k in NAME_KEY]), {"ignoreNullFields": "false"})
     emp_json = F.to_json(F.struct(F.col(KEY)), {"ignoreNullFields": "false"})
-    candidates = [by_name.where(F.col("ns") > F.col("nt")).select(
-        F.lit("only_in_source").alias("check"), F.lit(",".join(NAME_KEY)).alias("subject"),
-        _order_key(F.col(KEY), F.col("first_name"), F.col("last_name")), key_json.alias("_k")),
-        by_name.where(F.col("nt") > F.col("ns")).select(
-        F.lit("only_in_target").alias("check"), F.lit(",".join(NAME_KEY)).alias("subject"),
-        _order_key(F.col(KEY), F.col("first_name"), F.col("last_name")), key_json.alias("_k")),
-        by_emp.where(F.col("nt") > 1).select(
-        F.lit("duplicate_check").alias("check"), F.lit(KEY).alias("subject"),
-        _order_key(F.col(KEY)),
-        emp_json.alias("_k"))]
-    for c in null_cols:
-        candidates.append(g.where(blank[c] & (F.col("nt") > 0)).select(
-            F.lit("null_check").alias("check"), F.lit(c).alias("subject"),
-            _order_key(F.col(KEY)),
-            emp_json.alias("_k")))
-    for c in COMPARED:
-        candidates.append(by_emp.where(differs[c]).select(
-            F.lit("data_compare").alias("check"), F.lit(c).alias("subject"),
-            _order_key(F.col(KEY)),
-            emp_json.alias("_k")))
-    cand = candidates[0]
-    for c in candidates[1:]:
-        cand = cand.unionByName(c, allowMissingColumns=False)
+
+    def candidates_of(frame: DataFrame, cases: list[tuple[str, str, object]], order, key) -> DataFrame:
+        cells = [F.when(cond, F.struct(F.lit(chk).alias("check"), F.lit(subj).alias("subject"),
+                                       order.alias("_o"), key.alias("_k")))
+                 for chk, subj, cond in cases]
+        return frame.select(F.inline(F.array_compact(F.array(*cells))))
+
+    name_key = ",".join(NAME_KEY)
+    cand = (candidates_of(by_name, [("only_in_source", name_key, F.col("ns") > F.col("nt")),
+                                    ("only_in_target", name_key, F.col("nt") > F.col("ns"))],
+                          _order_key(F.col(KEY), F.col("first_name"), F.col("last_name")), key_json)
+            .unionByName(candidates_of(g, [("null_check", c, blank[c] & (F.col("nt") > 0)) for c in null_cols],
+                                       _order_key(F.col(KEY)), emp_json))
+            .unionByName(candidates_of(by_emp, [("duplicate_check", KEY, F.col("nt") > 1)]
+                                       + [("data_compare", c, differs[c]) for c in COMPARED],
+                                       _order_key(F.col(KEY)), emp_json)))
     rank = F.row_number().over(Window.partitionBy("check", "subject").orderBy(F.col("_o").asc_nulls_first()))
     samples = (cand.select("*", rank.alias("_r")).where(F.col("_r") <= sample_size)
                .groupBy("check", "subject")
@@ -393,21 +386,60 @@ TRANSFORM_CHECKS = [
 ]
 
 
+SET_RULES = ["one_to_one_check", "concat_check", "join_check", "conversion_check", "date_conversion_check"]
+
+
+def fused_set_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five value-mapping rules (city, full name, department name, gender code,
+    hire date) evaluated together: one row per failing (rule, emp_id).
+
+    Source and target are each read once; the lookups are joined (broadcast when a
+    bounded count proves them small) to derive every expected value in one
+    projection, and one unpivot feeds two shared aggregations.
+    """
+    source, target = _sides(spark, tables_dir)
+    depts = transforms.broadcast_if_small(load(spark, tables_dir, "dept_lookup").select(
+        F.col("dept_code").alias("_dc"), F.col("dept_name").alias("_dn")))
+    genders = transforms.broadcast_if_small(
+        load(spark, tables_dir, "code_mappings").where(F.col("mapping_name") == "gender").select(
+            F.col("source_value").alias("_gv"), F.col("target_value").alias("_gc"), F.lit(True).alias("_gm")))
+    src = (source.join(depts, source["dept_code"] == depts["_dc"], "left")
+           .join(genders, source["gender"] == genders["_gv"], "left"))
+    expected = src.select(
+        KEY, F.col("city").alias("one_to_one_check"),
+        transforms.concat_parts(["first_name", "last_name"], " ").alias("concat_check"),
+        F.col("_dn").alias("join_check"), F.col("_gc").alias("conversion_check"),
+        strict_date(F.col("hire_date")).alias("date_conversion_check"),
+        (F.col("gender").isNotNull() & F.col("_gm").isNull()).alias("_unmapped"))
+    actual = target.select(
+        KEY, F.col("work_city").alias("one_to_one_check"), F.col("full_name").alias("concat_check"),
+        F.col("dept_name").alias("join_check"), F.col("gender_code").alias("conversion_check"),
+        F.col("hire_dt").alias("date_conversion_check"))
+    return transforms.fused_set_mismatch(expected, actual, [KEY], SET_RULES,
+                                         {"conversion_check": "_unmapped"})
+
+
 def transform_validation_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every transformation rule of the staff load checked and stored as verdict rows.
 
-    All checks' failing rows go, in one job, to a side table partitioned by run id
-    and check (each row as JSON); the verdicts are counts over that side table, so
-    the failing keys behind every verdict stay available for the run.
+    The five value-mapping rules run fused (:func:`fused_set_checks`); the split,
+    filter, aggregate, freshness and reference rules run as their own checks. All
+    failing rows go, in one job, to a side table partitioned by run id and check
+    (each row as JSON); the verdicts are counts over that side table, so the failing
+    keys behind every verdict stay available for the run.
     """
     run_id = new_run_id()
     base = out_dir or results_dir(spark, "staff_transform_validation")
-    failing = None
+    fused = fused_set_checks(spark, tables_dir)
+    failing = fused.select(F.col("rule").alias("check"),
+                           F.to_json(F.struct(F.col(KEY)), {"ignoreNullFields": "false"}).alias("row"))
     for check, _subject, fn in TRANSFORM_CHECKS:
+        if check in SET_RULES:
+            continue
         rows = fn(spark, tables_dir)
         part = rows.select(F.lit(check).alias("check"),
                            F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("row"))
-        failing = part if failing is None else failing.unionByName(part)
+        failing = failing.unionByName(part)
     failing.select("*", F.lit(run_id).alias("run_id")).write.mode("append").partitionBy(
         "run_id", "check").parquet(f"{base}/failing")
     stored = spark.read.parquet(f"{base}/failing").where(F.col("run_id") == F.lit(run_id))

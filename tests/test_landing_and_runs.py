@@ -149,3 +149,18 @@ def test_type_drift_names_one_sided_columns(spark, sf001):
     rows = {r["column_name"]: (r["source_type"], r["target_type"]) for r in staff.type_drift_check(spark, sf001).collect()}
     assert rows["hire_dt"] == (None, "DATE") and rows["hire_date"] == ("STRING", None)
     assert "emp_id" not in rows
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fused_rules_equal_single_rules(spark, tables_root, scale):
+    tables = str(tables_root / scale)
+    fused = staff.fused_set_checks(spark, tables).collect()
+    by_rule = {}
+    for r in fused:
+        by_rule.setdefault(r["rule"], set()).add((r["emp_id"], r["flag"]))
+    singles = {"one_to_one_check": staff.one_to_one_check, "concat_check": staff.concat_check,
+               "join_check": staff.join_check, "date_conversion_check": staff.date_conversion_check}
+    for rule, fn in singles.items():
+        assert by_rule.get(rule, set()) == {(r["emp_id"], None) for r in fn(spark, tables).collect()}, rule
+    conv = {(r["emp_id"], r["unmapped"]) for r in staff.conversion_check(spark, tables).collect()}
+    assert by_rule.get("conversion_check", set()) == conv
