@@ -96,7 +96,7 @@ def first_load(feed: DataFrame, file_column: str = "file_name",
     """The rows of the file with the smallest load time (ties to the smaller name).
 
     The file is found by a global aggregation (one row, so its broadcast is bounded)
-    and selected by a join, without collecting anything to the driver.
+    and selected by a join, without collecting anything to the Spark driver.
     """
     first = feed.agg(F.min(F.struct(time_column, file_column)).alias("_f")).select(
         F.col(f"_f.{file_column}").alias(file_column))

@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used to check the Spark jobs."""
+"""Plain-Python brute-force versions of the jobs, used to check the Spark results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Type 2 history jobs against a plain-Python load-by-load reference, plus their laws."""
+"""Type 2 history jobs against a plain-Python load-by-load brute force, plus their laws."""
 
 import datetime as dt
 from collections import Counter
