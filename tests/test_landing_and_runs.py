@@ -164,3 +164,27 @@ def test_fused_rules_equal_single_rules(spark, tables_root, scale):
         assert by_rule.get(rule, set()) == {(r["emp_id"], None) for r in fn(spark, tables).collect()}, rule
     conv = {(r["emp_id"], r["unmapped"]) for r in staff.conversion_check(spark, tables).collect()}
     assert by_rule.get("conversion_check", set()) == conv
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_column_profile_equals_python(spark, tables_root, scale):
+    import datetime as dt
+    tables = str(tables_root / scale)
+    df = load(spark, tables, "staff_source")
+    rows = [r.asDict() for r in df.collect()]
+
+    def text(v):
+        if isinstance(v, dt.datetime):
+            return v.strftime("%Y-%m-%d %H:%M:%S")
+        return None if v is None else str(v)
+    got = {r["column_name"]: r.asDict() for r in staff.column_profile(spark, tables).collect()}
+    for c in df.columns:
+        vals = [r[c] for r in rows]
+        present = [v for v in vals if v is not None]
+        p = got[c]
+        assert p["row_count"] == len(rows)
+        assert p["null_count"] == len(vals) - len(present)
+        assert p["blank_count"] == sum(1 for v in present if isinstance(v, str) and v.strip(" ") == "")
+        assert p["distinct_count"] == len(set(present))
+        assert p["min_value"] == text(min(present)) if present else p["min_value"] is None
+        assert p["max_value"] == text(max(present)) if present else p["max_value"] is None
