@@ -8,14 +8,15 @@ comparison.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from assay.functions import is_blank, null_or_blank, strict_date
+from assay.functions import null_or_blank, strict_date
 from assay.operators import quality, reconcile, shaping, transforms
 from assay.operators.reconcile import SOURCE, TARGET, failure_sample, status_of, tag_sides
 from assay.plans.results import append_results, new_run_id, results_dir
+from assay.plans.suite import ReconcileSpec
+from assay.plans.suite import reconcile as reconcile_suite
 from assay.plans.tables import load
 from assay.session import fresh_dir
 
@@ -265,111 +266,19 @@ def reconciliation_run(spark: SparkSession, tables_dir: str, out_dir: str | None
                        sample_size: int = 4) -> DataFrame:
     """The whole reconciliation of the staff load, stored as verdict rows.
 
-    Both sides are read once (declared schemas, audit columns dropped) into one
-    table of distinct (emp_id, compared values) with a row count per side; that
-    table is written to the run folder, and every check is an aggregate of it:
-
-    * count_check and null_check: sums over it;
-    * only_in_source / only_in_target: per (emp_id, first_name, last_name) sums;
-    * duplicate_check and data_compare: per emp_id aggregates.
-
-    Each check also keeps its first ``sample_size`` failing keys, taken with a
-    per-check rank filter that Spark limits on the map side. Verdicts are appended
-    to the results table, partitioned by run id, and returned from it.
+    Both sides are read with their declared schemas, audit columns are dropped, and
+    :func:`assay.plans.suite.reconcile` runs count, key, null (target), duplicate
+    (target) and cell checks from one grouped table of both sides, appending the
+    verdicts with ordered samples of failing keys to the results table.
     """
     source, target = _sides(spark, tables_dir)
     source = shaping.exclude_columns(source, RUN_AUDIT)
     target = shaping.exclude_columns(target, RUN_AUDIT)
-    cols = [KEY] + COMPARED
-    run_id = new_run_id()
-    work = fresh_dir(spark, "staff-reconciliation")
-    grouped = (tag_sides(source, target, cols).groupBy(*cols)
-               .agg(F.sum(SOURCE).alias("ns"), F.sum(TARGET).alias("nt")))
-    grouped.write.parquet(f"{work}/grouped")
-    g = spark.read.parquet(f"{work}/grouped")
-
-    null_cols = ["first_name", "last_name", "salary", "dept_code", "email"]
-    types = {f.name: f.dataType for f in target.schema.fields}
-    blank = {c: null_or_blank(F.col(c), isinstance(types[c], T.StringType)) for c in null_cols}
-
-    by_name = g.groupBy(*NAME_KEY).agg(F.sum("ns").alias("ns"), F.sum("nt").alias("nt"))
-    values = F.struct(*[F.col(c) for c in COMPARED])
-    by_emp = g.groupBy(KEY).agg(
-        F.sum("nt").alias("nt"), F.count_if(F.col("ns") > 0).alias("sd"),
-        F.count_if(F.col("nt") > 0).alias("td"),
-        F.max(F.when(F.col("ns") > 0, values)).alias("src"),
-        F.max(F.when(F.col("nt") > 0, values)).alias("tgt"))
-    single = (F.col("sd") == 1) & (F.col("td") == 1)
-    differs = {c: single & ~F.col("src")[c].eqNullSafe(F.col("tgt")[c]) for c in COMPARED}
-
-    t1 = g.agg(F.sum("ns").alias("source_count"), F.sum("nt").alias("target_count"),
-               *[F.sum(F.when(blank[c], F.col("nt")).otherwise(0)).alias(f"null:{c}") for c in null_cols])
-    t2 = by_name.agg(F.sum(F.greatest(F.col("ns") - F.col("nt"), F.lit(0))).alias("only_in_source"),
-                     F.sum(F.greatest(F.col("nt") - F.col("ns"), F.lit(0))).alias("only_in_target"))
-    t3 = by_emp.agg(F.count_if(F.col("nt") > 1).alias("duplicate"),
-                    *[F.count_if(differs[c]).alias(f"cmp:{c}") for c in COMPARED])
-
-    checks = ([("count_check", "*", "count"), ("only_in_source", ",".join(NAME_KEY), "only_in_source"),
-               ("only_in_target", ",".join(NAME_KEY), "only_in_target")]
-              + [("null_check", c, f"null:{c}") for c in null_cols]
-              + [("duplicate_check", KEY, "duplicate")]
-              + [("data_compare", c, f"cmp:{c}") for c in COMPARED])
-    totals = _one_row([t1, t2, t3])
-    rows = F.array(*[F.struct(F.lit(chk).alias("check"), F.lit(subj).alias("subject"),
-                              (F.abs(F.col("source_count") - F.col("target_count")) if col == "count"
-                               else F.col(f"`{col}`")).cast("bigint").alias("failed_count"))
-                     for chk, subj, col in checks])
-    verdicts = totals.select(F.inline(rows), F.col("source_count").cast("bigint").alias("source_count"),
-                             F.col("target_count").cast("bigint").alias("target_count"))
-
-    key_json = F.to_json(F.struct(*[F.col(k) for k in NAME_KEY]), {"ignoreNullFields": "false"})
-    emp_json = F.to_json(F.struct(F.col(KEY)), {"ignoreNullFields": "false"})
-
-    def candidates_of(frame: DataFrame, cases: list[tuple[str, str, object]], order, key) -> DataFrame:
-        cells = [F.when(cond, F.struct(F.lit(chk).alias("check"), F.lit(subj).alias("subject"),
-                                       order.alias("_o"), key.alias("_k")))
-                 for chk, subj, cond in cases]
-        return frame.select(F.inline(F.array_compact(F.array(*cells))))
-
-    name_key = ",".join(NAME_KEY)
-    cand = (candidates_of(by_name, [("only_in_source", name_key, F.col("ns") > F.col("nt")),
-                                    ("only_in_target", name_key, F.col("nt") > F.col("ns"))],
-                          _order_key(F.col(KEY), F.col("first_name"), F.col("last_name")), key_json)
-            .unionByName(candidates_of(g, [("null_check", c, blank[c] & (F.col("nt") > 0)) for c in null_cols],
-                                       _order_key(F.col(KEY)), emp_json))
-            .unionByName(candidates_of(by_emp, [("duplicate_check", KEY, F.col("nt") > 1)]
-                                       + [("data_compare", c, differs[c]) for c in COMPARED],
-                                       _order_key(F.col(KEY)), emp_json)))
-    rank = F.row_number().over(Window.partitionBy("check", "subject").orderBy(F.col("_o").asc_nulls_first()))
-    samples = (cand.select("*", rank.alias("_r")).where(F.col("_r") <= sample_size)
-               .groupBy("check", "subject")
-               .agg(F.concat(F.lit("["), F.array_join(F.transform(
-                   F.array_sort(F.collect_list(F.struct("_o", "_k"))), lambda x: x["_k"]), ","),
-                   F.lit("]")).alias("sample")))
-    stored = verdicts.join(samples, ["check", "subject"], "left").select(
-        "check", "subject", status_of(F.col("failed_count")).alias("status"), "failed_count",
-        "source_count", "target_count", F.coalesce("sample", F.lit("[]")).alias("sample"))
-    out = append_results(stored, out_dir or results_dir(spark, "staff_reconciliation"), run_id)
-    return out.select("check", "subject", "status", "failed_count", "source_count", "target_count")
-
-
-def _order_key(a, b=None, c=None):
-    """A sample's sort key: up to three key parts, missing parts NULL."""
-    return F.struct(a.cast("bigint").alias("a"), (b if b is not None else F.lit(None)).cast("string").alias("b"),
-                    (c if c is not None else F.lit(None)).cast("string").alias("c")).alias("_o")
-
-
-def _one_row(parts: list[DataFrame]) -> DataFrame:
-    """Several one-row aggregates as one row (a union and a max per column, no join)."""
-    names = [c for p in parts for c in p.columns]
-    filled = []
-    for p in parts:
-        filled.append(p.select(*[F.col(f"`{n}`").cast("bigint").alias(n) if n in p.columns
-                                 else F.lit(None).cast("bigint").alias(n) for n in names]))
-    u = filled[0]
-    for p in filled[1:]:
-        u = u.unionByName(p)
-    return u.agg(*[F.coalesce(F.max(F.col(f"`{n}`")), F.lit(0)).alias(n) for n in names])
+    spec = ReconcileSpec(key_columns=NAME_KEY, compare_key=[KEY], compare_columns=COMPARED,
+                         null_columns=["first_name", "last_name", "salary", "dept_code", "email"],
+                         duplicate_key=[KEY], sample_size=sample_size)
+    return reconcile_suite(spark, source, target, spec,
+                           out_dir or results_dir(spark, "staff_reconciliation"))
 
 
 TRANSFORM_CHECKS = [
