@@ -108,7 +108,9 @@ def customer_history_refresh(spark: SparkSession, tables_dir: str, state_dir: st
     """Bring the customer history up to date with every newer feed file; restartable."""
     from assay.plans.refresh import refresh_history
     state = state_dir or fresh_dir(spark, "customer-history-refresh")
-    result = refresh_history(spark, _history(spark, tables_dir), _feed(spark, tables_dir), state)
+    feed = load(spark, tables_dir, "customer_feed", strict=True)
+    history = load(spark, tables_dir, "customer_history", strict=True)
+    result = refresh_history(spark, history, feed, state)
     return result.history
 
 

@@ -64,7 +64,7 @@ def pending_files(feed: DataFrame, after, log: DataFrame | None,
 
 
 def refresh_history(spark: SparkSession, history: DataFrame, feed: DataFrame, state_dir: str,
-                    spec: HistorySpec = CUSTOMER, files_per_step: int = 128,
+                    spec: HistorySpec = CUSTOMER, files_per_step: int = 256,
                     max_steps: int | None = None) -> RefreshResult:
     """Apply every feed file newer than the history, one load per file, restartably.
 

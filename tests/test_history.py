@@ -128,3 +128,15 @@ def test_compaction_law(spark, sf001):
             same = (a["target_name"], a["target_email"], a["target_phone"]) == \
                 (b["target_name"], b["target_email"], b["target_phone"])
             assert not (a["end_date"] == b["start_date"] and same)
+
+
+def test_refresh_fails_on_a_renamed_feed_column(spark, sf0001):
+    from assay.session import fresh_dir as _fresh
+    folder = _fresh(spark, "renamed-tables")
+    for name in ("customer_history", "customer_feed"):
+        df = load(spark, sf0001, name)
+        if name == "customer_feed":
+            df = df.withColumnRenamed("batch_id", "batchid")
+        df.write.parquet(f"{folder}/{name}.parquet")
+    with pytest.raises(ValueError, match="batch_id"):
+        customer.customer_history_refresh(spark, folder)
