@@ -328,22 +328,61 @@ def fused_set_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          {"conversion_check": "_unmapped"})
 
 
+KEY_COUNT_RULES = ["conditional_split_check", "filter_check", "update_time_check"]
+
+
+def fused_key_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The routing, filter and freshness rules evaluated together: one row per failing
+    (rule, emp_id).
+
+    One aggregation per employee over the tagged union of extract, load and reject
+    table gives the expected and actual routes, the filtered and loaded row counts,
+    and the latest change and load times; each rule is a condition on that row.
+    """
+    source, target = _sides(spark, tables_dir)
+    rejects = load(spark, tables_dir, "staff_rejects")
+    positive = F.coalesce(positive_salary(), F.lit(False))
+    ts_null = F.lit(None).cast("timestamp_ntz")
+    src = source.select(KEY, positive.cast("int").alias("_pos"), (~positive).cast("int").alias("_neg"),
+                        F.lit(0).alias("_in_t"), F.lit(0).alias("_in_r"), F.lit(1).alias("_in_s"),
+                        F.col("updated_at").alias("_st"), ts_null.alias("_tt"))
+    tgt = target.select(KEY, F.lit(0).alias("_pos"), F.lit(0).alias("_neg"), F.lit(1).alias("_in_t"),
+                        F.lit(0).alias("_in_r"), F.lit(0).alias("_in_s"), ts_null.alias("_st"),
+                        F.col("loaded_at").alias("_tt"))
+    rej = rejects.select(KEY, F.lit(0).alias("_pos"), F.lit(0).alias("_neg"), F.lit(0).alias("_in_t"),
+                         F.lit(1).alias("_in_r"), F.lit(0).alias("_in_s"), ts_null.alias("_st"), ts_null.alias("_tt"))
+    per_key = src.unionByName(tgt).unionByName(rej).groupBy(KEY).agg(
+        F.sum("_pos").alias("expected_count"), F.sum("_in_t").alias("actual_count"),
+        F.max("_neg").alias("_exp_r"), F.max("_in_r").alias("_act_r"), F.max("_in_s").alias("_in_s"),
+        F.max("_st").alias("latest_source"), F.max("_tt").alias("latest_target"))
+    split_fails = ((F.col("expected_count") > 0) != (F.col("actual_count") > 0)) | (F.col("_exp_r") != F.col("_act_r"))
+    filter_fails = F.col("expected_count") != F.col("actual_count")
+    stale = (F.col("_in_s") == 1) & (F.col("latest_target").isNull()
+                                     | (F.col("latest_target") < F.col("latest_source")))
+    rules = F.array_compact(F.array(
+        F.when(split_fails, F.lit("conditional_split_check")),
+        F.when(filter_fails, F.lit("filter_check")),
+        F.when(stale, F.lit("update_time_check"))))
+    return per_key.select(F.explode(rules).alias("rule"), KEY)
+
+
 def transform_validation_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every transformation rule of the staff load checked and stored as verdict rows.
 
-    The five value-mapping rules run fused (:func:`fused_set_checks`); the split,
-    filter, aggregate, freshness and reference rules run as their own checks. All
-    failing rows go, in one job, to a side table partitioned by run id and check
-    (each row as JSON); the verdicts are counts over that side table, so the failing
-    keys behind every verdict stay available for the run.
+    The five value-mapping rules run fused (:func:`fused_set_checks`), and so do the
+    routing, filter and freshness rules (:func:`fused_key_checks`); the aggregate
+    and reference rules run as their own checks. All failing rows go, in one job,
+    to a side table partitioned by run id and check (each row as JSON); the
+    verdicts are counts over that side table, so the failing keys behind every
+    verdict stay available for the run.
     """
     run_id = new_run_id()
     base = out_dir or results_dir(spark, "staff_transform_validation")
-    fused = fused_set_checks(spark, tables_dir)
+    fused = fused_set_checks(spark, tables_dir).select("rule", KEY).unionByName(fused_key_checks(spark, tables_dir))
     failing = fused.select(F.col("rule").alias("check"),
                            F.to_json(F.struct(F.col(KEY)), {"ignoreNullFields": "false"}).alias("row"))
     for check, _subject, fn in TRANSFORM_CHECKS:
-        if check in SET_RULES:
+        if check in SET_RULES or check in KEY_COUNT_RULES:
             continue
         rows = fn(spark, tables_dir)
         part = rows.select(F.lit(check).alias("check"),

@@ -188,3 +188,14 @@ def test_column_profile_equals_python(spark, tables_root, scale):
         assert p["distinct_count"] == len(set(present))
         assert p["min_value"] == text(min(present)) if present else p["min_value"] is None
         assert p["max_value"] == text(max(present)) if present else p["max_value"] is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fused_key_rules_equal_single_rules(spark, tables_root, scale):
+    tables = str(tables_root / scale)
+    fused = {}
+    for r in staff.fused_key_checks(spark, tables).collect():
+        fused.setdefault(r["rule"], set()).add(r["emp_id"])
+    for rule, fn in (("conditional_split_check", staff.conditional_split_check),
+                     ("filter_check", staff.filter_check), ("update_time_check", staff.update_time_check)):
+        assert fused.get(rule, set()) == {r["emp_id"] for r in fn(spark, tables).collect()}, rule
