@@ -390,7 +390,8 @@ def transform_validation_run(spark: SparkSession, tables_dir: str, out_dir: str
         failing = failing.unionByName(part)
     failing.select("*", F.lit(run_id).alias("run_id")).write.mode("append").partitionBy(
         "run_id", "check").parquet(f"{base}/failing")
-    stored = spark.read.parquet(f"{base}/failing").where(F.col("run_id") == F.lit(run_id))
+    stored = (spark.read.schema("check STRING, row STRING").option("basePath", f"{base}/failing")
+              .parquet(f"{base}/failing/run_id={run_id}"))
     counts = stored.groupBy("check").agg(F.count("*").alias("n"))
     listed = spark.createDataFrame([(c, s, i) for i, (c, s, _f) in enumerate(TRANSFORM_CHECKS)],
                                    "check STRING, subject STRING, pos INT")
