@@ -221,3 +221,16 @@ def scan_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     from assay.plans.tables import table_path
     from assay.sources.files import read_parquet
     return read_parquet(spark, [table_path(tables_dir, "customer_feed")])
+
+
+def history_refresh_report(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Per applied feed file: versions the restartable refresh inserted, closed and carried.
+
+    Runs the refresh (or resumes it in ``state_dir``) and returns its file log, the
+    same record a restart uses to skip applied files.
+    """
+    from assay.plans.refresh import refresh_history
+    feed = load(spark, tables_dir, "customer_feed", strict=True)
+    history = load(spark, tables_dir, "customer_history", strict=True)
+    result = refresh_history(spark, history, feed, state_dir or fresh_dir(spark, "customer-history-refresh"))
+    return result.log.select("file_name", "batch_ts", "inserted", "closed", "carried")

@@ -156,3 +156,28 @@ def _relative(path: str, root: str) -> str:
     bare = path.split("://", 1)[-1].lstrip("/")
     bare = bare[len("localhost"):] if bare.startswith("localhost/") else bare
     return bare[len(bare_root):].lstrip("/") if bare.startswith(bare_root) else path
+
+
+REASONS = ("header", "field_count", "emp_id", "salary", "hire_date")
+
+
+def landed_file_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed staff file: its data lines, how many load, how many are quarantined
+    and why, and whether its header is the expected one (in any order).
+
+    One aggregation per file over the judged lines; files with no data lines still
+    appear through their header line.
+    """
+    lines = _staff_lines(spark, tables_dir)
+    judged = landing.judge_staff_lines(lines)
+    per_file = judged.groupBy("file_name").agg(
+        F.count("*").cast("bigint").alias("data_lines"),
+        F.count_if(F.col("reason").isNull()).cast("bigint").alias("accepted"),
+        F.count_if(F.col("reason").isNotNull()).cast("bigint").alias("quarantined"),
+        *[F.count_if(F.col("reason") == r).cast("bigint").alias(f"bad_{r}") for r in REASONS])
+    expected = F.array_sort(F.array(*[F.lit(n) for n in landing.STAFF_HEADER]))
+    heads = landing.headers(lines).select(
+        "file_name", F.coalesce(F.array_sort("header") == expected, F.lit(False)).alias("header_ok"))
+    counts = [c for c in per_file.columns if c != "file_name"]
+    return heads.join(per_file, "file_name", "left").select(
+        "file_name", "header_ok", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])

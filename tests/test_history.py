@@ -140,3 +140,19 @@ def test_refresh_fails_on_a_renamed_feed_column(spark, sf0001):
         df.write.parquet(f"{folder}/{name}.parquet")
     with pytest.raises(ValueError, match="batch_id"):
         customer.customer_history_refresh(spark, folder)
+
+
+def test_refresh_report_accounts_for_every_version(spark, sf0001):
+    history = load(spark, sf0001, "customer_history")
+    state = fresh_dir(spark, "refresh-report")
+    report = customer.history_refresh_report(spark, sf0001, state).collect()
+    final = customer.customer_history_refresh(spark, sf0001, state).collect()
+    before = history.collect()
+    assert sum(r["inserted"] for r in report) == len(final) - len(before)
+    closed_before = sum(1 for r in before if r["active_status"] == "N")
+    closed_after = sum(1 for r in final if r["active_status"] == "N")
+    assert sum(r["closed"] for r in report) == closed_after - closed_before
+    rows = len(before)
+    for r in sorted(report, key=lambda r: (r["batch_ts"], r["file_name"])):
+        assert r["carried"] == rows - r["closed"]
+        rows += r["inserted"]

@@ -199,3 +199,18 @@ def test_fused_key_rules_equal_single_rules(spark, tables_root, scale):
     for rule, fn in (("conditional_split_check", staff.conditional_split_check),
                      ("filter_check", staff.filter_check), ("update_time_check", staff.update_time_check)):
         assert fused.get(rule, set()) == {r["emp_id"] for r in fn(spark, tables).collect()}, rule
+
+
+def test_landed_file_inventory_adds_up(spark, sf001):
+    inv = landing.landed_file_inventory(spark, sf001).collect()
+    bad = Counter((r["file_name"], r["reason"]) for r in landing.malformed_line_quarantine(spark, sf001).collect())
+    good = Counter(r["file_name"] for r in landing.accepted_landed_lines(spark, sf001).collect())
+    files = {r[0] for r in load(spark, sf001, "landing_lines").where(
+        F.col("file_name").startswith("landing/staff/")).select("file_name").distinct().collect()}
+    assert {r["file_name"] for r in inv} == files
+    for r in inv:
+        assert r["accepted"] == good.get(r["file_name"], 0)
+        assert r["accepted"] + r["quarantined"] == r["data_lines"]
+        for reason in landing.REASONS:
+            assert r[f"bad_{reason}"] == bad.get((r["file_name"], reason), 0)
+        assert r["header_ok"] == (r["bad_header"] == 0 or r["data_lines"] == 0)
