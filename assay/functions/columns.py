@@ -141,13 +141,20 @@ def split_csv_line(c: Column) -> Column:
         .otherwise(f))
 
 
+# The characters with the Unicode White_Space property (tab to carriage return, space,
+# next line, no-break space, ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space, ideographic space).
+UNICODE_WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+                       "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
 @F.pandas_udf(T.StringType())
 def _nfkc_fold(values: pd.Series) -> pd.Series:
     """NFKC form, Unicode white space trimmed, Unicode lower case."""
     def fold(v):
         if v is None:
             return None
-        return unicodedata.normalize("NFKC", v).strip().lower()
+        return unicodedata.normalize("NFKC", v).strip(UNICODE_WHITE_SPACE).lower()
     return values.map(fold, na_action="ignore").astype(object).where(values.notna(), None)
 
 

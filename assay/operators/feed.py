@@ -44,7 +44,7 @@ def file_metrics(feed: DataFrame, file_column: str, file_time: str, null_column:
         (F.count_if(F.col(null_column).isNull()) / F.count("*")).cast("double").alias("null_email_rate"))
 
 
-def rolling_anomalies(metrics: DataFrame, order_by: str, measures: Sequence[tuple[str, str]],
+def rolling_anomalies(metrics: DataFrame, order_by: Sequence[str], measures: Sequence[tuple[str, str]],
                       window: int = 7, sigmas: float = 3.0) -> DataFrame:
     """Flag rows whose measure departs from the mean of the ``window`` rows before them
     by more than ``sigmas`` population standard deviations (any departure when the
@@ -53,7 +53,7 @@ def rolling_anomalies(metrics: DataFrame, order_by: str, measures: Sequence[tupl
     ``metrics`` holds one row per file, so the unpartitioned window sorts the
     file list (bounded by the number of files, not by data volume).
     """
-    w = Window.orderBy(order_by).rowsBetween(-window, -1)
+    w = Window.orderBy(*order_by).rowsBetween(-window, -1)
     cols = []
     for measure, flag in measures:
         m = F.avg(measure).over(w)

@@ -191,7 +191,7 @@ def redelivered_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_metric_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose row count or NULL e-mail rate departs from the seven files before them."""
     metrics = feed_ops.file_metrics(_feed(spark, tables_dir), "file_name", "batch_ts", "email")
-    flagged = feed_ops.rolling_anomalies(metrics, "batch_ts", [("row_count", "rows_anomaly"),
+    flagged = feed_ops.rolling_anomalies(metrics, ["batch_ts", "file_name"], [("row_count", "rows_anomaly"),
                                                                ("null_email_rate", "null_rate_anomaly")])
     return flagged.select("file_name", "batch_ts", "row_count", "null_email_rate", "rows_anomaly",
                           "null_rate_anomaly")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from assay.operators import landing
 from assay.plans.tables import load
+from assay.session import path_exists
 from assay.sources.files import read_lines
 
 STAFF_PREFIX = "landing/staff/"
@@ -77,9 +78,8 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
 
 def _committed(spark: SparkSession, state_dir: str, part: str, schema: str) -> DataFrame:
     """Rows of an output part written by committed steps only."""
-    from assay.plans.refresh import _exists
     log_path, data_path = f"{state_dir}/log", f"{state_dir}/{part}"
-    if not _exists(spark, log_path) or not _exists(spark, data_path):
+    if not path_exists(spark, log_path) or not path_exists(spark, data_path):
         return spark.createDataFrame([], schema)
     steps = spark.read.schema("file_name STRING, step STRING").parquet(log_path).select("step").distinct()
     stored = spark.read.schema(f"{schema}, step STRING").parquet(data_path)
@@ -120,9 +120,8 @@ def commit_step(spark: SparkSession, state_dir: str, step: str, files: Sequence[
 
 
 def ingested_files(spark: SparkSession, state_dir: str) -> set[str]:
-    from assay.plans.refresh import _exists
     path = f"{state_dir}/log"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return set()
     return {r[0] for r in spark.read.parquet(path).select("file_name").distinct().collect()}
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from assay.operators import history as hist
 from assay.operators.history import CUSTOMER, LOAD_ID, LOAD_TIME, HistorySpec
+from assay.session import path_exists
 
 LOG_SCHEMA = ("file_name STRING, batch_ts TIMESTAMP_NTZ, step INT, version STRING, "
               "inserted BIGINT, closed BIGINT, carried BIGINT")
@@ -38,16 +39,9 @@ class RefreshResult:
     steps_run: int
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def read_log(spark: SparkSession, state_dir: str) -> DataFrame | None:
     path = f"{state_dir}/log"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 

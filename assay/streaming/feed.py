@@ -20,7 +20,8 @@ from assay.functions import all_same
 from assay.operators.feed import completeness_by_file
 from assay.operators.history import CUSTOMER, HistorySpec
 from assay.plans.landing import ACCEPTED_SCHEMA, FILES_SCHEMA, LINES_SCHEMA, _committed, ingest_lines
-from assay.plans.refresh import _exists, read_log, refresh_history
+from assay.plans.refresh import read_log, refresh_history
+from assay.session import path_exists
 
 
 @dataclass
@@ -105,7 +106,7 @@ METRICS_SCHEMA = ("file_name STRING, row_count BIGINT, null_names BIGINT, null_e
 
 
 def feed_quality_table(spark: SparkSession, metrics_dir: str) -> DataFrame:
-    if not _exists(spark, metrics_dir):
+    if not path_exists(spark, metrics_dir):
         return spark.createDataFrame([], METRICS_SCHEMA)
     return spark.read.schema(METRICS_SCHEMA + ", batch_id BIGINT").parquet(metrics_dir).drop("batch_id")
 
@@ -136,7 +137,7 @@ def feed_dedup_stream(spark: SparkSession, feed_folder: str, feed_schema: str, o
         lo = batch.agg(F.min("batch_ts")).collect()[0][0]
         if lo is None:
             return
-        if _exists(spark_, out_dir):
+        if path_exists(spark_, out_dir):
             kept = (spark_.read.schema(DEDUP_SCHEMA + ", day DATE, micro_batch BIGINT").parquet(out_dir)
                     .where((F.col("day") >= F.date_sub(F.to_date(F.lit(lo)), redelivery_days))
                            & (F.col("micro_batch") < batch_id)))
@@ -150,7 +151,7 @@ def feed_dedup_stream(spark: SparkSession, feed_folder: str, feed_schema: str, o
 
 
 def dedup_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    if not _exists(spark, out_dir):
+    if not path_exists(spark, out_dir):
         return spark.createDataFrame([], DEDUP_SCHEMA)
     cols = [c.strip().split(" ")[0] for c in DEDUP_SCHEMA.split(",")]
     return spark.read.schema(DEDUP_SCHEMA + ", day DATE, micro_batch BIGINT").parquet(out_dir).select(*cols)

@@ -57,7 +57,10 @@ def scd2_loads(history_rows, feed_rows, after=None):
 def email_key(v):
     if v is None:
         return None
-    k = unicodedata.normalize("NFKC", v).strip().lower()
+    # Unicode White_Space, listed out so the check does not share the library's constant.
+    white = "".join(chr(c) for c in [9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                                     0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+    k = unicodedata.normalize("NFKC", v).strip(white).lower()
     return k or None
 
 
