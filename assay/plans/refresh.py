@@ -59,11 +59,13 @@ def pending_files(feed: DataFrame, after, log: DataFrame | None,
 
 def refresh_history(spark: SparkSession, history: DataFrame, feed: DataFrame, state_dir: str,
                     spec: HistorySpec = CUSTOMER, files_per_step: int = 256,
-                    max_steps: int | None = None) -> RefreshResult:
+                    max_steps: int | None = None, after=None) -> RefreshResult:
     """Apply every feed file newer than the history, one load per file, restartably.
 
     Files whose load time is not after the latest ``start_date`` of the starting
-    history are not applied. ``max_steps`` stops early (the next call resumes).
+    history are not applied; ``after`` gives that time when the caller already
+    knows it (a stream computes it once, not per micro-batch). ``max_steps`` stops
+    early (the next call resumes).
     """
     log = read_log(spark, state_dir)
     if log is not None and log.limit(1).count() > 0:
@@ -72,7 +74,7 @@ def refresh_history(spark: SparkSession, history: DataFrame, feed: DataFrame, st
         step = int(last["step"])
     else:
         current, step = history, 0
-    latest_start = history.agg(F.max("start_date")).collect()[0][0]
+    latest_start = after if after is not None else history.agg(F.max("start_date")).collect()[0][0]
     todo = pending_files(feed, latest_start, log)
     steps_run = 0
     for begin in range(0, len(todo), files_per_step):

@@ -63,11 +63,13 @@ def history_stream_load(spark: SparkSession, feed_folder: str, feed_schema: str,
     ones are loaded in load-time order into a new history version that the log
     append publishes whole. The latest version is :func:`current_history`.
     """
+    latest_start = history.agg(F.max("start_date")).collect()[0][0]
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             refresh_history(batch.sparkSession, history, batch, state_dir, spec,
-                            files_per_step=1 << 20)
+                            files_per_step=1 << 20, after=latest_start)
         finally:
             batch.unpersist()
     return _run(file_stream(spark, feed_folder, feed_schema, max_files=settings.max_files_per_trigger),
