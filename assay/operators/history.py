@@ -44,6 +44,10 @@ class HistorySpec:
     carried: tuple[str, ...] = ("batch_id",)
     order_by: str = "updated_at"
     prefix: str = "target_"
+    # Keys compare null-safely unless the data guarantees they are never NULL. Plain
+    # equality lets the key join's hash partitioning serve the per-key aggregation
+    # and windows that follow, saving two shuffles of the kept rows.
+    null_safe_keys: bool = True
 
     def h(self, column: str) -> str:
         return self.prefix + column
@@ -57,7 +61,19 @@ class HistorySpec:
         return [self.h(c) for c in self.value_columns] + ["active_status", "start_date", "end_date"]
 
 
-CUSTOMER = HistorySpec()
+# Customer ids are never NULL in the feed or the history.
+CUSTOMER = HistorySpec(null_safe_keys=False)
+
+
+def key_equal(spec: HistorySpec, pairs) -> Column:
+    """Equality of key column pairs: null-safe, or plain when keys are never NULL."""
+    if spec.null_safe_keys:
+        return all_same(pairs)
+    cond = None
+    for a, b in pairs:
+        c = a == b
+        cond = c if cond is None else cond & c
+    return cond
 
 
 def history_schema(batch_schema: T.StructType, spec: HistorySpec = CUSTOMER) -> T.StructType:
@@ -128,10 +144,15 @@ def classify(kept: DataFrame, history: DataFrame, spec: HistorySpec = CUSTOMER)
     The open versions are first reduced to distinct tracked values per key, then
     joined on the key alone; a key's row fan-out is its distinct open values.
     """
-    opens = (current(history)
+    open_rows = current(history)
+    if not spec.null_safe_keys:
+        # One shuffle by key serves both the distinct-values aggregation and the join;
+        # a key has a handful of open versions, so no partial aggregation is lost.
+        open_rows = open_rows.repartition(*[spec.h(k) for k in spec.keys])
+    opens = (open_rows
              .groupBy(*[spec.h(c) for c in list(spec.keys) + list(spec.tracked)])
              .agg(F.count("*").alias("_n_open")))
-    joined = kept.join(opens, _key_match(kept, opens, spec, spec.keys), "left")
+    joined = kept.join(opens, key_equal(spec, ((kept[k], opens[spec.h(k)]) for k in spec.keys)), "left")
     present = opens["_n_open"].isNotNull()
     equal = present & _key_match(kept, opens, spec, spec.tracked)
     kept_cols = [kept[c] for c in kept.columns]
@@ -204,8 +225,8 @@ def apply_changes(history: DataFrame | None, changes: DataFrame, spec: HistorySp
     closing = changes.where(F.col("_is_first") & F.col("has_open")).select(
         *[F.col(k).alias(f"_c_{k}") for k in spec.keys],
         F.col(LOAD_TIME).cast(T.TimestampNTZType()).alias("_close_at"))
-    joined = history.join(closing, all_same((history[spec.h(k)], closing[f"_c_{k}"])
-                                            for k in spec.keys), "left")
+    joined = history.join(closing, key_equal(spec, ((history[spec.h(k)], closing[f"_c_{k}"])
+                                                    for k in spec.keys)), "left")
     closes = F.col("_close_at").isNotNull() & (F.col("active_status") == F.lit("Y"))
     backwards = closes & (F.col("start_date") >= F.col("_close_at"))
     guard = F.when(backwards, F.raise_error(F.concat(
@@ -266,8 +287,8 @@ def change_set(kept: DataFrame, history: DataFrame, spec: HistorySpec = CUSTOMER
     changed_keys = chg.where(F.col("has_open")).select(*[F.col(k).alias(f"_c_{k}") for k in spec.keys])
     opens = current(history).select(
         *[spec.h(c) for c in spec.keys], *[spec.h(c) for c in spec.tracked], "start_date").distinct()
-    closes = opens.join(changed_keys, all_same((opens[spec.h(k)], changed_keys[f"_c_{k}"])
-                                               for k in spec.keys), "left_semi").select(
+    closes = opens.join(changed_keys, key_equal(spec, ((opens[spec.h(k)], changed_keys[f"_c_{k}"])
+                                                       for k in spec.keys)), "left_semi").select(
         *[F.col(spec.h(k)).alias(k) for k in spec.keys], F.lit("close").alias("action"),
         F.col("start_date").alias("version_start"),
         *[F.col(spec.h(c)).alias(c) for c in spec.tracked])
@@ -322,7 +343,7 @@ def as_of_join(events: DataFrame, history: DataFrame, spec: HistorySpec, event_t
     h = history.select(*[F.col(spec.h(k)).alias(f"_h_{k}") for k in spec.keys],
                        F.col("start_date").alias("_hs"), F.col("end_date").alias("_he"),
                        *[F.col(c).alias(f"_take_{i}") for i, c in enumerate(take)])
-    cond = all_same((events[k], h[f"_h_{k}"]) for k in spec.keys)
+    cond = key_equal(spec, ((events[k], h[f"_h_{k}"]) for k in spec.keys))
     cond = cond & (h["_hs"] <= events[event_time]) & (events[event_time] < h["_he"])
     joined = events.join(h, cond, "left")
     return joined.select(*[events[c] for c in keep],
