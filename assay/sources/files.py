@@ -66,18 +66,26 @@ def read_json(spark: SparkSession, paths: str | Sequence[str], schema: T.StructT
 
 
 def read_json_lines_strict(spark: SparkSession, paths: str | Sequence[str],
-                           corrupt_column: str = "_corrupt_record") -> DataFrame:
+                           corrupt_column: str = "_corrupt_record",
+                           hint: T.StructType | str | None = None) -> DataFrame:
     """JSON Lines with an inferred schema, keeping every invalid line as raw text.
 
     A non-empty line that is exactly one RFC 8259 object fills the columns named by
     its keys; any other line (single quotes, cut-off text, trailing garbage, not an
     object) gives NULL columns and its text in ``corrupt_column``. The schema is
     inferred by Spark's JSON reader in one pass; lines are then parsed JVM-side.
+    ``hint`` names columns the files are expected to carry: they are kept, with the
+    hint's types, even when no line names them (for example when no file has landed).
     """
     files = as_list(paths)
     inferred = (spark.read.option("allowSingleQuotes", False).option("allowNonNumericNumbers", False)
                 .option("columnNameOfCorruptRecord", corrupt_column).json(files).schema)
-    fields = sorted((f for f in inferred.fields if f.name != corrupt_column), key=lambda f: f.name)
+    found = {f.name: f for f in inferred.fields if f.name != corrupt_column}
+    if hint is not None:
+        hinted = T.StructType.fromDDL(hint) if isinstance(hint, str) else hint
+        for f in hinted.fields:
+            found.setdefault(f.name, f)
+    fields = sorted(found.values(), key=lambda f: f.name)
     schema = T.StructType(fields)
     lines = spark.read.text(files).where(F.col("value") != F.lit(""))
     valid = json_object_valid(F.col("value"))
