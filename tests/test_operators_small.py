@@ -44,7 +44,7 @@ def test_key_status_and_full_rows(spark):
 
 def test_null_check_counts_only_space_blanks(spark):
     # Made-up values: a tab and a no-break space are not blank; spaces are.
-    df = spark.createDataFrame([("  ", 1), ("\t", None), (" ", 2), (None, 3), ("ok", 4)], "s STRING, n BIGINT")
+    df = spark.createDataFrame([("  ", 1), ("\t", None), ("\u00a0", 2), (None, 3), ("ok", 4)], "s STRING, n BIGINT")
     got = {r["column_name"]: (r["null_count"], r["blank_count"], r["status"])
            for r in quality.null_check(df, ["s", "n"]).collect()}
     assert got == {"s": (1, 1, "FAIL"), "n": (1, 0, "FAIL")}
