@@ -21,8 +21,8 @@ def test_clusters_equal_union_find(spark, sf001):
 
 
 def test_email_key_matches_python_folding(spark):
-    # Made-up addresses for the test: case, spaces, tabs, full-width and no-break forms.
-    values = [" Ab@X.com ", "\tab@x.com", "ＡＢ@x.com", "ab@x.com ", "", "  ", None, "Ä@x.com"]
+    # Made-up addresses for the test: case, spaces, tabs, full-width letters, a no-break space.
+    values = [" Ab@X.com ", "\tab@x.com", "\uff21\uff22@x.com", "ab@x.com\u00a0", "", "  ", None, "\u00c4@x.com"]
     df = spark.createDataFrame([(v,) for v in values], "e STRING")
     got = {r["e"]: r["email_key"] for r in with_email_key(df, "e").collect()}
     assert got == {v: email_key(v) for v in values}
