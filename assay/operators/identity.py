@@ -46,15 +46,21 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``nodes`` has a column ``node``; ``links`` has ``node`` and ``grp``, and two
     nodes are linked when they share a ``grp``. Returns ``node``, ``label``.
 
-    The links and each round's labels are written as Parquet tables in a fresh
-    folder under the shared checkpoint folder and read back: lineage stays one
-    round long, each round is computed once, and a lost executor costs one round.
+    The links are written once as Parquet in a fresh folder under the shared
+    checkpoint folder, then reduced to groups with more than one member (a group of
+    one links nothing): the rounds only see shared groups and their nodes, and
+    every other node is its own component. Each round's labels are written and
+    read back too, so lineage stays one round long, each round is computed once,
+    and a lost executor costs one round.
     """
     spark = nodes.sparkSession
     work = fresh_dir(spark, "components")
-    links.write.parquet(f"{work}/links")
+    links.select("node", "grp").distinct().write.parquet(f"{work}/links")
     links = spark.read.parquet(f"{work}/links")
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label"))
+    shared = links.groupBy("grp").agg(F.count("*").alias("_members")).where(F.col("_members") > 1)
+    links.join(shared.select("grp"), "grp", "left_semi").write.parquet(f"{work}/shared")
+    links = spark.read.parquet(f"{work}/shared")
+    labels = links.select("node").distinct().select("node", F.col("node").alias("label"))
     for r in range(MAX_ROUNDS):
         via_group = (links.join(labels, "node")
                      .groupBy("grp").agg(F.min("label").alias("glabel")))
@@ -70,7 +76,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         stored = spark.read.parquet(path)
         labels = stored.select("node", "label")
         if stored.where(F.col("changed")).limit(1).count() == 0:
-            return labels
+            alone = nodes.select("node").distinct().join(labels, "node", "left_anti").select(
+                "node", F.col("node").alias("label"))
+            return labels.unionByName(alone)
     raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
 
 

@@ -117,3 +117,15 @@ def test_constraint_suggestions_hold_on_the_data(spark, sf001):
     for r in rows:
         if r["constraint"] in ("allowed_values", "range"):
             assert r["coverage"] > 0.9
+
+
+def test_components_on_a_long_chain_and_isolated_nodes(spark):
+    from assay.operators.identity import connected_components
+    chain = [(i, f"g{i}") for i in range(40)] + [(i + 1, f"g{i}") for i in range(40)]
+    links = spark.createDataFrame(chain + [(100, "solo"), (200, "x"), (201, "x")], "node BIGINT, grp STRING")
+    nodes = spark.createDataFrame([(n,) for n in list(range(41)) + [100, 200, 201, 300]], "node BIGINT")
+    got = {r["node"]: r["label"] for r in connected_components(nodes, links).collect()}
+    assert all(got[i] == 0 for i in range(41))
+    assert got[100] == 100 and got[300] == 300
+    assert got[200] == 200 and got[201] == 200
+    assert len(got) == 45
