@@ -46,3 +46,12 @@ def spark_rows(df):
 def bag_diff(left, right, limit=5):
     a, b = Counter(left), Counter(right)
     return list((a - b).elements())[:limit], list((b - a).elements())[:limit]
+
+
+def scale_dir(root, scale: str) -> str:
+    """The tables folder of one scale; skips the test when that folder is absent."""
+    import pytest
+    path = root / scale
+    if not path.exists():
+        pytest.skip(f"no {scale} tables under {root}")
+    return str(path)

@@ -12,7 +12,7 @@ from assay.plans.refresh import refresh_history
 from assay.plans.tables import load
 from assay.session import fresh_dir
 from brute import OPEN_END, scd2_loads
-from compare import norm
+from compare import norm, scale_dir
 
 COLS = ["target_customer_id", "target_name", "target_email", "target_phone", "target_batch_id",
         "active_status", "start_date", "end_date"]
@@ -24,7 +24,7 @@ def bag(rows):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_replay_equals_file_by_file_loads(spark, tables_root, scale):
-    tables = str(tables_root / scale)
+    tables = scale_dir(tables_root, scale)
     feed = [r.asDict() for r in load(spark, tables, "customer_feed").collect()]
     got = customer.scd2_replay(spark, tables).collect()
     assert bag(got) == bag(scd2_loads([], feed))
@@ -39,7 +39,7 @@ def test_replay_laws(spark, sf001):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_refresh_equals_loads_after_the_history(spark, tables_root, scale):
-    tables = str(tables_root / scale)
+    tables = scale_dir(tables_root, scale)
     history = [r.asDict() for r in load(spark, tables, "customer_history").collect()]
     feed = [r.asDict() for r in load(spark, tables, "customer_feed").collect()]
     after = max(h["start_date"] for h in history)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from assay.functions import split_csv_line
 from assay.plans import landing, staff
 from assay.plans.tables import load
-from compare import TABLES
+from compare import TABLES, scale_dir
 
 
 def test_csv_split_matches_python_csv(spark):
@@ -69,7 +69,7 @@ def _duck_rules(tables_dir):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_rule_check_matches_duckdb(spark, tables_root, scale):
-    tables = str(tables_root / scale)
+    tables = scale_dir(tables_root, scale)
     con, rules = _duck_rules(tables)
     got = {r["rule_id"]: (r["violations"], r["row_count"]) for r in staff.rule_check(spark, tables).collect()}
     for rule_id, table, predicate in rules:
@@ -153,7 +153,7 @@ def test_type_drift_names_one_sided_columns(spark, sf001):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_fused_rules_equal_single_rules(spark, tables_root, scale):
-    tables = str(tables_root / scale)
+    tables = scale_dir(tables_root, scale)
     fused = staff.fused_set_checks(spark, tables).collect()
     by_rule = {}
     for r in fused:
@@ -169,7 +169,7 @@ def test_fused_rules_equal_single_rules(spark, tables_root, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_column_profile_equals_python(spark, tables_root, scale):
     import datetime as dt
-    tables = str(tables_root / scale)
+    tables = scale_dir(tables_root, scale)
     df = load(spark, tables, "staff_source")
     rows = [r.asDict() for r in df.collect()]
 
@@ -192,7 +192,7 @@ def test_column_profile_equals_python(spark, tables_root, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_fused_key_rules_equal_single_rules(spark, tables_root, scale):
-    tables = str(tables_root / scale)
+    tables = scale_dir(tables_root, scale)
     fused = {}
     for r in staff.fused_key_checks(spark, tables).collect():
         fused.setdefault(r["rule"], set()).add(r["emp_id"])
