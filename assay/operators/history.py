@@ -443,3 +443,29 @@ def tracked_change_counts(history: DataFrame, spec: HistorySpec = CUSTOMER) -> D
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_c{i}").cast("bigint").alias("changes"))
                      for i, c in enumerate(tracked)])
     return totals.select(F.inline(rows))
+
+
+def history_diff(before: DataFrame, after: DataFrame, spec: HistorySpec = CUSTOMER) -> DataFrame:
+    """Versions that differ between two histories, matched on key and start.
+
+    ``change`` is 'inserted' (only after), 'removed' (only before), 'closed' (open
+    before, closed after) or 'changed' (any other difference). Each side is reduced
+    to one row per version with a partial-aggregated group-by over the tagged union,
+    so there is no join; a version repeated on a side counts as one.
+    """
+    keys = [spec.h(k) for k in spec.keys]
+    rest = [c for c in spec.history_columns if c not in keys and c != "start_date"]
+    values = F.struct(*[F.col(c) for c in rest])
+    tagged = (before.select(*keys, "start_date", values.alias("_v"), F.lit(1).alias("_b"))
+              .unionByName(after.select(*keys, "start_date", values.alias("_v"), F.lit(0).alias("_b"))))
+    per_version = tagged.groupBy(*keys, "start_date").agg(
+        F.max(F.when(F.col("_b") == 1, F.col("_v"))).alias("_before"),
+        F.max(F.when(F.col("_b") == 0, F.col("_v"))).alias("_after"))
+    b, a = F.col("_before"), F.col("_after")
+    change = (F.when(b.isNull(), F.lit("inserted")).when(a.isNull(), F.lit("removed"))
+              .when((b["active_status"] == "Y") & (a["active_status"] == "N"), F.lit("closed"))
+              .when(~b.eqNullSafe(a), F.lit("changed")))
+    return per_version.select(
+        *keys, "start_date", change.alias("change"),
+        b["active_status"].alias("before_status"), a["active_status"].alias("after_status"),
+        b["end_date"].alias("before_end"), a["end_date"].alias("after_end")).where(F.col("change").isNotNull())

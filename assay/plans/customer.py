@@ -234,3 +234,10 @@ def history_refresh_report(spark: SparkSession, tables_dir: str, state_dir: str
     history = load(spark, tables_dir, "customer_history", strict=True)
     result = refresh_history(spark, history, feed, state_dir or fresh_dir(spark, "customer-history-refresh"))
     return result.log.select("file_name", "batch_ts", "inserted", "closed", "carried")
+
+
+def scd2_history_diff(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What the first feed file's load changes in the customer history, version by version:
+    the stored history before against the merged history it writes."""
+    merged = scd2_merge(spark, tables_dir, out_dir)
+    return hist.history_diff(_history(spark, tables_dir), merged, CUSTOMER)

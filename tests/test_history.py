@@ -156,3 +156,12 @@ def test_refresh_report_accounts_for_every_version(spark, sf0001):
     for r in sorted(report, key=lambda r: (r["batch_ts"], r["file_name"])):
         assert r["carried"] == rows - r["closed"]
         rows += r["inserted"]
+
+
+def test_history_diff_matches_load_metrics(spark, sf001):
+    diff = Counter(r["change"] for r in customer.scd2_history_diff(spark, sf001).collect())
+    m = customer.scd2_load_metrics(spark, sf001).first()
+    assert diff["inserted"] == m["inserted_new"] + m["inserted_changed"]
+    distinct_closed = customer.scd2_change_set(spark, sf001).where("action = 'close'").count()
+    assert diff["closed"] == distinct_closed
+    assert diff["removed"] == 0 and diff["changed"] == 0
