@@ -75,3 +75,26 @@ def completeness_by_file(feed: DataFrame, file_column: str, key: str) -> DataFra
         F.count_if(F.col("phone").isNull() | F.coalesce(is_blank(F.col("phone")), F.lit(False)))
         .cast("bigint").alias("blank_phones"),
         F.count_distinct(key).cast("bigint").alias("customers"))
+
+
+def key_churn(feed: DataFrame, key: str, file_column: str, file_time: str, gap_days: int) -> DataFrame:
+    """Per file: keys delivered for the first time, and keys returning after more than
+    ``gap_days`` without a delivery.
+
+    Rows are first reduced to one per key and file (partial-aggregated), so a key's
+    window holds one row per file it appears in, however many rows it has.
+    """
+    seen = feed.groupBy(key, file_column).agg(F.min(file_time).alias("_t"))
+    w = Window.partitionBy(key).orderBy("_t", file_column)
+    prev = F.lag("_t").over(w)
+    marked = seen.select(
+        file_column, "_t",
+        prev.isNull().alias("_new"),
+        (prev.isNotNull() & (prev < F.col("_t") - F.make_dt_interval(days=F.lit(gap_days)))).alias("_back"))
+    files = feed.groupBy(file_column).agg(F.min(file_time).alias(file_time))
+    counts = marked.groupBy(file_column).agg(
+        F.count("*").cast("bigint").alias("customers"),
+        F.count_if("_new").cast("bigint").alias("new_customers"),
+        F.count_if("_back").cast("bigint").alias("returning_customers"))
+    return files.join(counts, file_column).select(file_column, file_time, "customers", "new_customers",
+                                                  "returning_customers")

@@ -241,3 +241,9 @@ def scd2_history_diff(spark: SparkSession, tables_dir: str, out_dir: str | None
     the stored history before against the merged history it writes."""
     merged = scd2_merge(spark, tables_dir, out_dir)
     return hist.history_diff(_history(spark, tables_dir), merged, CUSTOMER)
+
+
+def feed_key_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed file: customers in it, first-time customers, and customers back after
+    more than 30 days without a delivery."""
+    return feed_ops.key_churn(_feed(spark, tables_dir), "customer_id", "file_name", "batch_ts", 30)

@@ -129,3 +129,26 @@ def test_components_on_a_long_chain_and_isolated_nodes(spark):
     assert got[100] == 100 and got[300] == 300
     assert got[200] == 200 and got[201] == 200
     assert len(got) == 45
+
+
+def test_feed_key_churn_equals_python(spark, sf001):
+    import datetime as dt
+    rows = load(spark, sf001, "customer_feed").select("customer_id", "file_name", "batch_ts").collect()
+    per = {}
+    for r in rows:
+        k = (r["customer_id"], r["file_name"])
+        per[k] = min(per.get(k, r["batch_ts"]), r["batch_ts"])
+    by_cust = {}
+    for (c, f), t in per.items():
+        by_cust.setdefault(c, []).append((t, f))
+    want = {}
+    for c, seen in by_cust.items():
+        seen.sort()
+        prev = None
+        for t, f in seen:
+            n, new, back = want.get(f, (0, 0, 0))
+            want[f] = (n + 1, new + (prev is None), back + (prev is not None and prev < t - dt.timedelta(days=30)))
+            prev = t
+    got = {r["file_name"]: (r["customers"], r["new_customers"], r["returning_customers"])
+           for r in customer.feed_key_churn(spark, sf001).collect()}
+    assert got == want
