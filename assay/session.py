@@ -43,7 +43,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     error, because a machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The configured folder itself (stable across sessions, so results tables under
+    # it accumulate runs), not the per-context subfolder Spark creates inside it.
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
