@@ -1,7 +1,7 @@
 """Source-to-target reconciliation.
 
 Every check tags the rows of both sides and aggregates them together, so each side is
-scanned once and the work is one or two hash aggregations with map-side partial
+scanned once and the work is one or two aggregations with map-side partial
 aggregation: a hot key is pre-reduced on every mapper before it is shuffled.
 Comparisons are exact and null-safe: NULL equals NULL, case and spaces matter.
 """
