@@ -98,3 +98,18 @@ def key_churn(feed: DataFrame, key: str, file_column: str, file_time: str, gap_d
         F.count_if("_back").cast("bigint").alias("returning_customers"))
     return files.join(counts, file_column).select(file_column, file_time, "customers", "new_customers",
                                                   "returning_customers")
+
+
+def file_lateness(feed: DataFrame, file_column: str, change_time: str, file_time: str,
+                  max_hours: int) -> DataFrame:
+    """Per file: rows, rows changed more than ``max_hours`` before extraction, their share,
+    the oldest change and the largest delay in whole hours (one partial-aggregated pass)."""
+    lag = F.timestamp_diff("HOUR", F.col(change_time), F.col(file_time))
+    late = F.col(change_time) < F.col(file_time) - F.make_dt_interval(hours=F.lit(max_hours))
+    per_file = feed.groupBy(file_column).agg(
+        F.min(file_time).alias(file_time), F.count("*").cast("bigint").alias("row_count"),
+        F.count_if(late).cast("bigint").alias("late_rows"),
+        F.min(change_time).alias("oldest_change"), F.max(lag).cast("bigint").alias("max_lag_hours"))
+    return per_file.select(file_column, file_time, "row_count", "late_rows",
+                           (F.col("late_rows") / F.col("row_count")).cast("double").alias("late_share"),
+                           "oldest_change", "max_lag_hours")

@@ -247,3 +247,9 @@ def feed_key_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed file: customers in it, first-time customers, and customers back after
     more than 30 days without a delivery."""
     return feed_ops.key_churn(_feed(spark, tables_dir), "customer_id", "file_name", "batch_ts", 30)
+
+
+def feed_file_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed file: how much of it arrived more than a day after the change, to spot
+    replayed or delayed extracts."""
+    return feed_ops.file_lateness(_feed(spark, tables_dir), "file_name", "updated_at", "batch_ts", 24)
