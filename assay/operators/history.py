@@ -469,3 +469,16 @@ def history_diff(before: DataFrame, after: DataFrame, spec: HistorySpec = CUSTOM
         *keys, "start_date", change.alias("change"),
         b["active_status"].alias("before_status"), a["active_status"].alias("after_status"),
         b["end_date"].alias("before_end"), a["end_date"].alias("after_end")).where(F.col("change").isNotNull())
+
+
+def versions_per_month(history: DataFrame) -> DataFrame:
+    """Per calendar month: versions opened (by start) and versions closed (by end, for
+    closed versions), from one pass that emits an opening and a closing event per row."""
+    events = history.select(F.inline(F.array(
+        F.struct(F.date_trunc("month", "start_date").alias("month"), F.lit(1).alias("opened"),
+                 F.lit(0).alias("closed")),
+        F.struct(F.when(F.col("active_status") == "N", F.date_trunc("month", "end_date")).alias("month"),
+                 F.lit(0).alias("opened"), F.lit(1).alias("closed")))))
+    return (events.where(F.col("month").isNotNull()).groupBy("month")
+            .agg(F.sum("opened").cast("bigint").alias("opened"), F.sum("closed").cast("bigint").alias("closed"))
+            .select(F.col("month").cast("date").alias("month"), "opened", "closed"))

@@ -253,3 +253,8 @@ def feed_file_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed file: how much of it arrived more than a day after the change, to spot
     replayed or delayed extracts."""
     return feed_ops.file_lateness(_feed(spark, tables_dir), "file_name", "updated_at", "batch_ts", 24)
+
+
+def history_version_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: customer versions opened and closed, to see how fast the history grows."""
+    return hist.versions_per_month(_history(spark, tables_dir))
