@@ -1,12 +1,8 @@
 """Identity resolution: customers sharing contact details.
 
-Connected components use min-label propagation over the bipartite graph of
-customers and contact keys, with pointer jumping (a node also takes its label's
-label), which converges in a logarithmic number of rounds on chains. Every round
-is joins and grouped minimums (partial-aggregated, so a contact key shared by
-millions of customers is reduced map-side); its labels are written to the shared
-checkpoint folder so lineage never grows across rounds and a lost executor only
-recomputes one round.
+Customers that share an e-mail or phone key are linked to the smallest customer with
+that key; connected components of these links are the identities. A key shared by
+millions of customers gives one link per customer, never all pairs.
 """
 
 from __future__ import annotations
@@ -15,11 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assay.functions import phone_key, with_email_key
-from assay.session import fresh_dir
-
-# A safety net against a bug, not a cap on the answer: propagation over n nodes
-# needs at most ~2*log2(n) rounds with pointer jumping, far below this.
-MAX_ROUNDS = 200
+from assay.operators.components import component_labels
 
 
 def shared_email_customers(current: DataFrame, key: str, email: str) -> DataFrame:
@@ -45,41 +37,11 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``nodes`` has a column ``node``; ``links`` has ``node`` and ``grp``, and two
     nodes are linked when they share a ``grp``. Returns ``node``, ``label``.
-
-    The links are written once as Parquet in a fresh folder under the shared
-    checkpoint folder, then reduced to groups with more than one member (a group of
-    one links nothing): the rounds only see shared groups and their nodes, and
-    every other node is its own component. Each round's labels are written and
-    read back too, so lineage stays one round long, each round is computed once,
-    and a lost executor costs one round.
     """
-    spark = nodes.sparkSession
-    work = fresh_dir(spark, "components")
-    links.select("node", "grp").distinct().write.parquet(f"{work}/links")
-    links = spark.read.parquet(f"{work}/links")
-    shared = links.groupBy("grp").agg(F.count("*").alias("_members")).where(F.col("_members") > 1)
-    links.join(shared.select("grp"), "grp", "left_semi").write.parquet(f"{work}/shared")
-    links = spark.read.parquet(f"{work}/shared")
-    labels = links.select("node").distinct().select("node", F.col("node").alias("label"))
-    for r in range(MAX_ROUNDS):
-        via_group = (links.join(labels, "node")
-                     .groupBy("grp").agg(F.min("label").alias("glabel")))
-        via_links = (links.join(via_group, "grp")
-                     .groupBy("node").agg(F.min("glabel").alias("nlabel")))
-        jumped = labels.alias("a").join(labels.alias("b"), F.col("a.label") == F.col("b.node")).select(
-            F.col("a.node").alias("node"), F.col("b.label").alias("jlabel"))
-        new = (labels.join(via_links, "node", "left").join(jumped, "node", "left")
-               .select("node", F.least("label", "nlabel", "jlabel").alias("label"),
-                       (F.least("label", "nlabel", "jlabel") != F.col("label")).alias("changed")))
-        path = f"{work}/labels-{r:04d}"
-        new.write.parquet(path)
-        stored = spark.read.parquet(path)
-        labels = stored.select("node", "label")
-        if stored.where(F.col("changed")).limit(1).count() == 0:
-            alone = nodes.select("node").distinct().join(labels, "node", "left_anti").select(
-                "node", F.col("node").alias("label"))
-            return labels.unionByName(alone)
-    raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
+    first = links.groupBy("grp").agg(F.min("node").alias("first"))
+    labels = component_labels(links.join(first, "grp").select("node", "first"))
+    return nodes.select("node").distinct().join(labels, "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label"))
 
 
 def identity_clusters(feed: DataFrame, key: str, email: str, phone: str) -> DataFrame:
