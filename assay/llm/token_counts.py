@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import pyarrow as pa
@@ -14,8 +15,8 @@ from assay.llm.texts import map_texts
 # How byte-level vocabularies split a text before merging.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-# Counts remembered per task; beyond it the memory starts afresh.
-REMEMBERED = 500_000
+# Counts that a worker process remembers; beyond it the memory starts afresh.
+REMEMBERED = 700_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -87,13 +88,20 @@ def read_merges(vocabulary: str) -> tuple[dict[tuple[int, int], tuple[int, int]]
     return merges, [t["content"] for t in spec["added_tokens"]]
 
 
+@lru_cache(maxsize=1)
+def merge_counts(vocabulary: str) -> tuple[MergeCounts, list[str]]:
+    merges, special = read_merges(vocabulary)
+    return MergeCounts(merges), special
+
+
 def token_counts(docs: DataFrame, vocabulary_file: str, keep: list[str], text: str = "text",
                  budget: int = 512) -> DataFrame:
     """Bytes and tokens of each text, and whether the tokens exceed ``budget``.
 
     Pieces of text are merged with a heap of adjacent pairs over a linked list of
     symbols; the count is the number of bytes minus the merges. Each distinct piece is
-    merged once per task. NULL and empty texts have 0 tokens; repeated rows each keep
+    merged once per
+    worker process. NULL and empty texts have 0 tokens; repeated rows each keep
     their row; texts of any length are read whole.
 
     Returns the ``keep`` columns, n_bytes, n_tokens and over_limit.
@@ -103,8 +111,7 @@ def token_counts(docs: DataFrame, vocabulary_file: str, keep: list[str], text: s
 
     def prepare():
         import regex
-        merges, special = read_merges(shared.value)
-        counts = MergeCounts(merges)
+        counts, special = merge_counts(shared.value)
         split = regex.compile(SPLIT).findall
         cut = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
 
