@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import string
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,7 +50,13 @@ def repeated_words(words: list[bytes]) -> int:
 def line_key(line: bytes) -> int:
     """A signed 64-bit hash of a line's words, ASCII letters in lower case."""
     import xxhash
-    return int(np.uint64(xxhash.xxh64_intdigest(b" ".join(line.lower().split()))).view(np.int64))
+    return int(np.uint64(xxhash.xxh64_intdigest(b" ".join(line.lower().split()), 42)).view(np.int64))
+
+
+def same_key(line: Column) -> Column:
+    """``line_key`` as a column expression."""
+    lower = F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
+    return F.xxhash64(F.trim(F.regexp_replace(lower, r"[\x20\x09-\x0D]+", " ")))
 
 
 def rule_counts(text: bytes) -> tuple:
@@ -123,3 +130,11 @@ def quality_verdicts(docs: DataFrame, keep: list[str], host: str = "source", tex
     judged = judged_documents(docs, keep, host, text)
     return judged.select(*[F.col(f"`{name}`") for name in keep],
                          *[f"rules.{c}" for c in [*COUNTS, "base_failed", "kept"]])
+
+
+def kept_documents(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
+    """The documents that ``quality_verdicts`` keeps, all columns, without boilerplate lines."""
+    judged = judged_documents(docs, docs.columns, host, text).where("rules.kept")
+    lines = F.filter(F.split(F.col(f"`{text}`"), "\n"), lambda line: ~F.array_contains("rules.removed_lines", same_key(line)))
+    cleaned = F.when(F.size("rules.removed_lines") > 0, F.array_join(lines, "\n")).otherwise(F.col(f"`{text}`"))
+    return judged.withColumn(text, cleaned).drop("rules")

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay.llm import decontaminate, pieces, quality_rules, shards, simhash, token_counts
+from assay.llm import (decontaminate, page_text, pieces, quality_rules, repeats, secrets, shards, simhash, site_quality,
+                       token_counts)
 from assay.llm.texts import read_documents
 
 
@@ -57,3 +58,31 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     dealt = shards.byte_balanced_shards(read_documents(spark, tables_dir))
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one holds."""
+    found = repeats.without_repeats(read_documents(spark, tables_dir))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"])
+    return found.select("doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return page_text.page_texts(spark.read.parquet(f"{tables_dir}/pages.parquet"), ["page_id", "url"])
+
+
+def quality_chances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is of good quality, from its text and its site."""
+    return site_quality.site_quality(read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
+def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many secrets each document holds, and where."""
+    found = secrets.secret_spans(read_documents(spark, tables_dir), ["doc_id"])
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("secrets.spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[number(kind).alias(f"n_{kind}") for kind in secrets.KINDS[:3]],
+                        F.sha2(written(F.filter("secrets.spans", lambda s: s["kind"] != "tagged")), 256).alias("base_sha256"),
+                        written(F.col("secrets.spans")).alias("spans"))

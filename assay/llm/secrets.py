@@ -21,6 +21,7 @@ ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 LONG_HEX = re.compile(r"[0-9a-f]{32,}")
 KINDS = ["assign", "access", "hex", "tagged"]
+MASK = "[secret]"
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 # Words that announce a secret.
@@ -248,6 +249,16 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return found + [(*m.span(), "hex") for m in LONG_HEX.finditer(text)]
 
 
+def masked(text: str, spans: list[tuple[int, int, str]]) -> str | None:
+    """The text with each stretch covered by spans replaced by ``MASK``; None without spans."""
+    parts, done = [], 0
+    for start, end, _ in sorted(spans):
+        if start >= done:
+            parts += [text[done:start], MASK]
+        done = max(done, end)
+    return "".join(parts) + text[done:] if spans else None
+
+
 def secret_spans(docs: DataFrame, keep: list[str], text: str = "text", into: str = "secrets") -> DataFrame:
     """Where each text holds secrets, in characters.
 
@@ -257,15 +268,17 @@ def secret_spans(docs: DataFrame, keep: list[str], text: str = "text", into: str
     it and the kind of text, and adds what the patterns miss (``tagged``).
 
     NULL and empty texts have no spans; repeated rows keep their rows; texts of any
-    length are read whole. Returns the ``keep`` columns and an array ``into`` of
-    (start, end, kind), ordered by start and then by kind as listed here.
+    length are read whole. Returns the ``keep`` columns and a struct ``into`` of spans
+    (start, end, kind; by start, then by kind as listed here) and masked, the text
+    without its secrets, which is NULL where there are none.
     """
     def prepare():
         field = Field.read()
 
         def compute(texts: pa.Array) -> list:
             raw = text_bytes(texts)
-            spans = [pattern_spans(t or "") for t in texts.to_pylist()]
+            whole = [t or "" for t in texts.to_pylist()]
+            spans = [pattern_spans(t) for t in whole]
             tokens = tokens_of(raw)
             begins = np.cumsum([0, *(len(t) + 1 for t in raw)])
             for first, end in field.spans(tokens):
@@ -275,10 +288,11 @@ def secret_spans(docs: DataFrame, keep: list[str], text: str = "text", into: str
                 if all(b <= x or a >= y for x, y, _ in spans[row]):
                     spans[row].append((a, b, "tagged"))
             return [[[{"start": a, "end": b, "kind": k} for a, b, k in
-                      sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))] for found in spans]]
+                      sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))] for found in spans],
+                    list(map(masked, whole, spans))]
         return compute
 
     span = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
                          T.StructField("kind", T.StringType())])
-    found = map_texts(docs, text, keep, T.StructType([T.StructField("spans", T.ArrayType(span))]), prepare, into)
-    return found.withColumn(into, found[f"{into}.spans"])
+    fields = T.StructType([T.StructField("spans", T.ArrayType(span)), T.StructField("masked", T.StringType())])
+    return map_texts(docs, text, keep, fields, prepare, into)
