@@ -139,7 +139,10 @@ def marked_words(text: str) -> list[str]:
     return words
 
 
-piece_coder = lru_cache(maxsize=1)(PieceCoder)
+@lru_cache(maxsize=1)
+def piece_coder(model: bytes) -> PieceCoder:
+    """The coder of this worker process, with what it has encoded so far."""
+    return PieceCoder(model)
 
 
 def encode_and_decode(docs: DataFrame, model_file: str, keep: list[str], text: str = "text",
