@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ SEED = 20  # bytes hashed for minimizers
 # Pieces gathered by a task before it sends them on, and bytes in one suffix array.
 GATHERED = 400_000
 ARRAY_BYTES = 900_000
+# Parts of a bucket that can be compared one after the other.
+SHARES = 256
 SEVERAL = 0  # in place of a document: more than one holds the minimizer
 
 
@@ -204,14 +207,11 @@ def covered_pieces(pieces: list[tuple[bytes, int]]) -> Iterator[tuple[int, int,
     yield from zip(*(x.tolist() for x in joined_spans(piece, begin, begin + WINDOW)))
 
 
-def packed_spans(covered: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, bytes]]:
-    """(doc, row, spans) from single spans (doc, row, start, stop), united per row."""
+def packed_spans(covered: list[tuple[int, int, int]]) -> Iterator[tuple[int, bytes]]:
+    """(row, spans) from single spans (row, start, stop), united per row."""
     if covered:
-        doc, row, start, stop = (np.array(c, np.int64) for c in zip(*covered))
-        of = dict(zip(row.tolist(), doc.tolist()))
-        row, start, stop = joined_spans(row, start, stop)
-        for r, spans in lists_by_row(row, np.column_stack([start, stop])):
-            yield of[r], r, spans
+        row, start, stop = joined_spans(*(np.array(c, np.int64) for c in zip(*covered)))
+        yield from lists_by_row(row, np.column_stack([start, stop]))
 
 
 class Holders:
@@ -222,7 +222,7 @@ class Holders:
 
     def __init__(self):
         self.first: dict[tuple[int, bytes], tuple[int, list[int]]] = {}
-        self.covered: list[tuple[int, int, int, int]] = []
+        self.covered: list[tuple[int, int, int]] = []
 
     def add(self, minimizer: int, piece: bytes, doc: int, places: list[int]) -> None:
         """``places`` alternates row and start."""
@@ -235,30 +235,49 @@ class Holders:
         else:
             if known[0] > doc:
                 self.first[key] = doc, places
-                doc, places = known
-            self.cover(doc, places, 0, len(piece))
+                places = known[1]
+            self.cover(places, 0, len(piece))
 
-    def cover(self, doc: int, places: list[int], begin: int, end: int) -> None:
-        self.covered.extend((doc, row, start + begin, start + end) for row, start in zip(places[::2], places[1::2]))
+    def cover(self, places: list[int], begin: int, end: int) -> None:
+        self.covered.extend((row, start + begin, start + end) for row, start in zip(places[::2], places[1::2]))
 
 
-def repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
-    """Stretches of each document (``doc``, ``row``) that a smaller document holds, packed in ``spans``."""
-    fields = [("doc", pa.int64()), ("row", pa.int64()), ("spans", pa.binary()),
-              ("minimizer", pa.int64()), ("piece", pa.binary()), ("places", pa.binary())]
+def repeated_spans(docs: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
+    """Per document (``row``) the stretches that a smaller document holds, packed in ``spans``.
 
-    def batches_of(rows: list[tuple], width: int) -> Iterator[pa.RecordBatch]:
+    Pieces travel as compressed Arrow batches, one per task and bucket of minimizers.
+    """
+    kinds = pa.schema([("share", pa.uint8()), ("doc", pa.int64()), ("piece", pa.binary()), ("places", pa.binary())])
+    names = ["bucket", "row", "content"]
+
+    def spans_of(covered: list[tuple[int, int, int]]) -> Iterator[pa.RecordBatch]:
+        rows = list(packed_spans(covered))
         for i in range(0, len(rows), 20_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(zip(*rows[i:i + 20_000]), fields)],
-                                             names=[name for name, _ in fields[:width]])
+            row, spans = zip(*rows[i:i + 20_000])
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(row), pa.int32()), pa.array(row, pa.int64()), pa.array(spans, pa.binary())],
+                                             names=names)
 
     def cut(batches):
         cutter, holders = Cutter(), Holders()
 
         def flush():
-            yield from batches_of([(*spans, None, None, None) for spans in packed_spans(holders.covered)], 6)
-            yield from batches_of([(doc, None, None, m, piece, np.array(places, np.int64).tobytes())
-                                   for (m, piece), (doc, places) in holders.first.items()], 6)
+            yield from spans_of(holders.covered)
+            if holders.first:
+                minimizers = np.fromiter((m for m, _ in holders.first), np.uint64, len(holders.first))
+                bucket, share = minimizers % np.uint64(buckets), (minimizers // np.uint64(buckets)) % np.uint64(SHARES)
+                order = np.argsort(bucket, kind="stable")
+                whole = pa.RecordBatch.from_arrays([
+                    pa.array(share.astype(np.uint8)), pa.array([doc for doc, _ in holders.first.values()], pa.int64()),
+                    pa.array([piece for _, piece in holders.first], pa.binary()),
+                    pa.array([np.array(places, np.int64).tobytes() for _, places in holders.first.values()], pa.binary())],
+                    schema=kinds).take(pa.array(order))
+                cuts = np.flatnonzero(np.concatenate([[True], np.diff(bucket[order]) > 0, [True]]))
+                for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                    sink = pa.BufferOutputStream()
+                    with pa.ipc.new_stream(sink, kinds, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                        stream.write_batch(whole.slice(a, b - a))
+                    yield pa.RecordBatch.from_arrays([pa.array([int(bucket[order[a]])], pa.int32()), pa.nulls(1, pa.int64()),
+                                                      pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=names)
             holders.__init__()
 
         for batch in batches:
@@ -267,11 +286,11 @@ def repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
                 buffer, text, begin, stop, least = cutter.pieces(texts)
                 keys = key_of(least, buckets)
                 cuts = np.searchsorted(text, np.arange(len(texts) + 1))
-                shared = [np.isin(keys[a:b], np.frombuffer(b"".join(lists), np.uint64))
+                known = [np.isin(keys[a:b], np.frombuffer(b"".join(lists or []), np.uint64))
                           for a, b, lists in zip(cuts[:-1], cuts[1:], part.column(2).to_pylist())]
-                at = np.flatnonzero(np.concatenate(shared))
+                at = np.flatnonzero(np.concatenate(known))
                 offset = np.cumsum([0, *map(len, texts)])[text[at]]
-                for m, t, a, b, o in zip(least[at].view(np.int64).tolist(), text[at].tolist(), begin[at].tolist(),
+                for m, t, a, b, o in zip(least[at].tolist(), text[at].tolist(), begin[at].tolist(),
                                          stop[at].tolist(), offset.tolist()):
                     holders.add(m, buffer[a:b + WINDOW - 1], ids[t], [rows[t], a - o])
                 if len(holders.first) + len(holders.covered) > GATHERED:
@@ -279,34 +298,38 @@ def repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
         yield from flush()
 
     def compare(batches):
-        holders, size, last = Holders(), 0, None
-
-        def flush():
-            if holders.first:
-                found = [(piece, *held) for (_, piece), held in holders.first.items()]
-                for i, begin, end in covered_pieces([(piece, doc) for piece, doc, _ in found]):
-                    holders.cover(found[i][1], found[i][2], begin, end)
-            yield from batches_of(list(packed_spans(holders.covered)), 3)
-            holders.__init__()
-
+        parts = []
         for batch in batches:
-            direct = batch.filter(batch.column(4).is_null())
+            direct = batch.filter(batch.column(0).is_null())
             if direct.num_rows:
-                yield direct.select(["doc", "row", "spans"])
-            pieces = batch.filter(batch.column(4).is_valid())
-            for doc, m, piece, places in zip(*(pieces.column(i).to_pylist() for i in (0, 3, 4, 5))):
-                if size > ARRAY_BYTES // 2 and m != last:  # all pieces of a minimizer stay together
-                    yield from flush()
-                    size = 0
-                holders.add(m, piece, doc, np.frombuffer(places, np.int64).tolist())
-                size, last = size + len(piece) + 1, m
-        yield from flush()
-
-    wanted = shared_minimizers(docs, buckets)
-    pieces = docs.join(wanted, "row").select("doc", "row", "keys", "text").mapInArrow(
-        cut, "doc bigint, row bigint, spans binary, minimizer bigint, piece binary, places binary")
-    return (pieces.repartition(buckets, F.coalesce("minimizer", "row")).sortWithinPartitions("minimizer")
-            .mapInArrow(compare, "doc bigint, row bigint, spans binary"))
+                yield direct
+            for content in batch.filter(batch.column(0).is_valid()).column(2):
+                parts.append(pa.ipc.open_stream(content.as_buffer()).read_all())
+        if not parts:
+            return
+        pieces = pa.concat_tables(parts).sort_by("share").combine_chunks()
+        shares = pieces.column("share").to_numpy()
+        sizes = np.cumsum(pc.binary_length(pieces.column("piece")).to_numpy())
+        start = 0
+        while start < len(shares):  # as many whole shares as fit into one suffix array, one at least
+            fits = int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + ARRAY_BYTES))
+            stop = int(np.searchsorted(shares, shares[min(fits, len(shares) - 1)])) if fits < len(shares) else len(shares)
+            if stop <= start:
+                stop = int(np.searchsorted(shares, shares[start], side="right"))
+            holders, part = Holders(), pieces.slice(start, stop - start)
+            for doc, piece, places in zip(*(part.column(c).to_pylist() for c in ("doc", "piece", "places"))):
+                holders.add(0, piece, doc, np.frombuffer(places, np.int64).tolist())
+            found = [(piece, *held) for (_, piece), held in holders.first.items()]
+            for i, begin, end in covered_pieces([(piece, doc) for piece, doc, _ in found]):
+                holders.cover(found[i][2], begin, end)
+            yield from spans_of(holders.covered)
+            start = stop
+
+    sent = docs.join(shared, "row", "left").select("doc", "row", "keys", "text").mapInArrow(
+        cut, "bucket int, row bigint, content binary")
+    return (sent.repartition(buckets, F.coalesce("bucket", F.pmod("row", F.lit(buckets)).cast("int")))
+            .mapInArrow(compare, "bucket int, row bigint, content binary")
+            .groupBy("row").agg(F.collect_list("content").alias("spans")))
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -327,8 +350,9 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     hashed = F.xxhash64(f"`{key}`", f"`{text}`")
     rows = docs.select(F.col(f"`{key}`").cast("bigint").alias("doc"), F.when(hashed == SEVERAL, 1).otherwise(hashed).alias("row"),
                        F.col(f"`{text}`").cast("string").alias("text"))
-    long = rows.where(F.col("doc").isNotNull() & (F.octet_length("text") >= WINDOW))
-    spans = repeated_spans(long, buckets).groupBy("doc", "row").agg(F.collect_list("spans").alias("spans"))
+    shared = shared_minimizers(rows.where(F.col("doc").isNotNull() & (F.octet_length("text") >= WINDOW)), buckets)
+    # Both joins take the same rows by the same key, so the texts are shuffled once.
+    spans = repeated_spans(rows, shared, buckets)
 
     def take_out(batches):
         for batch in batches:
@@ -347,5 +371,5 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                     names=["doc", "n_bytes", "removed", "kept"])
 
     schema = "doc bigint, n_bytes bigint, removed array<struct<start: bigint, stop: bigint>>, kept binary"
-    return (rows.join(spans, ["doc", "row"], "left").select("doc", "spans", "text")
+    return (rows.join(spans, "row", "left").select("doc", "spans", "text")
             .mapInArrow(take_out, schema).withColumnRenamed("doc", key))
