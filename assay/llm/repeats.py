@@ -106,11 +106,19 @@ def lists_by_row(rows: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, byte
 
 def shared_minimizers(docs: DataFrame, buckets: int) -> DataFrame:
     """Per document (``row``) the minimizers that another document has too, packed in ``keys``."""
-    schema = "bucket int, row bigint, keys binary, holders binary"
-    known = lambda rows, keys: [(None, row, packed, None) for row, packed in lists_by_row(rows, keys)]
-    batch_of = lambda rows: pa.RecordBatch.from_arrays(
-        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
-        names=["bucket", "row", "keys", "holders"])
+    kinds = (pa.int32(), pa.bool_(), pa.binary(), pa.binary())
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
+                                          names=["bucket", "settled", "keys", "holders"])
+
+    def dealt(rows: np.ndarray, keys: np.ndarray) -> list[tuple]:
+        """Settled minimizers, packed for the task that gathers a document's minimizers."""
+        target = (rows.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(target, kind="stable")
+        cuts = np.flatnonzero(np.diff(target[order])) + 1
+        return [(int(target[part[0]]), True, keys[part].tobytes(), rows[part].tobytes())
+                for part in np.split(order, cuts) if len(part)]
 
     def judge(keys: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Sort by minimizer; where each begins and whether several documents hold it."""
@@ -126,15 +134,14 @@ def shared_minimizers(docs: DataFrame, buckets: int) -> DataFrame:
         def flush():
             keys, holders, head, several = judge(*map(np.concatenate, zip(*held)))
             repeated = np.repeat(several, np.diff(np.append(head, len(keys))))
-            rows = known(holders[repeated], keys[repeated])
+            rows = dealt(holders[repeated], keys[repeated])
             keys, holders = keys[head], np.where(several, SEVERAL, holders[head])
             bucket = (keys % np.uint64(buckets)).astype(np.int64)
             order = np.lexsort((holders, bucket))
             for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                 low = (keys[part] // np.uint64(buckets)).astype(np.uint32)
-                rows.append((int(bucket[part[0]]), None, low.tobytes(), holders[part].tobytes()))
-            for i in range(0, len(rows), 5000):
-                yield batch_of(rows[i:i + 5000])
+                rows.append((int(bucket[part[0]]), False, low.tobytes(), holders[part].tobytes()))
+            yield batch_of(rows)
 
         for batch in batches:
             for part in slices(batch, 1):
@@ -152,28 +159,32 @@ def shared_minimizers(docs: DataFrame, buckets: int) -> DataFrame:
     def settle(batches):
         keys, holders = [], []
         for batch in batches:
-            buckets_here = batch.column(0).to_pylist()
-            direct = [i for i, b in enumerate(buckets_here) if b is None]
-            if direct:
-                yield pa.RecordBatch.from_arrays([batch.column(1).take(pa.array(direct)), batch.column(2).take(pa.array(direct))],
-                                                 names=["row", "keys"])
-            for b, k, h in zip(buckets_here, batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                if b is not None:
-                    low = np.frombuffer(k, np.uint32).astype(np.uint64)
-                    keys.append((np.uint64(b) << np.uint64(32)) | low)
-                    holders.append(np.frombuffer(h, np.int64))
+            settled = batch.column(1)
+            yield batch.filter(settled)
+            for b, _, k, h in zip(*(c.to_pylist() for c in batch.filter(pc.invert(settled)).columns)):
+                low = np.frombuffer(k, np.uint32).astype(np.uint64)
+                keys.append((np.uint64(b) << np.uint64(32)) | low)
+                holders.append(np.frombuffer(h, np.int64))
         if keys:
             found, owner, head, several = judge(np.concatenate(keys), np.concatenate(holders))
             repeated = np.repeat(several, np.diff(np.append(head, len(found)))) & (owner != SEVERAL)
             low, bucket = found[repeated] & np.uint64(0xFFFFFFFF), found[repeated] >> np.uint64(32)
-            rows = list(lists_by_row(owner[repeated], restored(low, bucket, buckets)))
-            for i in range(0, len(rows), 5000):
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[i:i + 5000]), (pa.int64(), pa.binary()))],
-                                                 names=["row", "keys"])
+            if repeated.any():
+                yield batch_of(dealt(owner[repeated], restored(low, bucket, buckets)))
 
-    sent = docs.select("row", "text").mapInArrow(gather, schema)
-    return (sent.repartition(buckets, F.coalesce("bucket", F.pmod("row", F.lit(buckets)).cast("int")))
-            .mapInArrow(settle, "row bigint, keys binary").groupBy("row").agg(F.collect_list("keys").alias("keys")))
+    def merge(batches):
+        rows, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+        for batch in batches:
+            rows += [np.frombuffer(x, np.int64) for x in batch.column(3).to_pylist()]
+            keys += [np.frombuffer(x, np.uint64) for x in batch.column(2).to_pylist()]
+        found = list(lists_by_row(np.concatenate(rows), np.concatenate(keys)))
+        for i in range(0, len(found), 5000):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found[i:i + 5000]), (pa.int64(), pa.binary()))],
+                                             names=["row", "keys"])
+
+    packed = "bucket int, settled boolean, keys binary, holders binary"
+    return (docs.select("row", "text").mapInArrow(gather, packed).repartition(buckets, "bucket").mapInArrow(settle, packed)
+            .repartition(buckets, "bucket").mapInArrow(merge, "row bigint, keys binary"))
 
 
 def key_of(minimizers: np.ndarray, buckets: int) -> np.ndarray:
@@ -286,8 +297,8 @@ def repeated_spans(docs: DataFrame, shared: DataFrame, buckets: int) -> DataFram
                 buffer, text, begin, stop, least = cutter.pieces(texts)
                 keys = key_of(least, buckets)
                 cuts = np.searchsorted(text, np.arange(len(texts) + 1))
-                known = [np.isin(keys[a:b], np.frombuffer(b"".join(lists or []), np.uint64))
-                          for a, b, lists in zip(cuts[:-1], cuts[1:], part.column(2).to_pylist())]
+                known = [np.isin(keys[a:b], np.frombuffer(packed or b"", np.uint64))
+                          for a, b, packed in zip(cuts[:-1], cuts[1:], part.column(2).to_pylist())]
                 at = np.flatnonzero(np.concatenate(known))
                 offset = np.cumsum([0, *map(len, texts)])[text[at]]
                 for m, t, a, b, o in zip(least[at].tolist(), text[at].tolist(), begin[at].tolist(),
