@@ -165,7 +165,7 @@ def email_key(c: Column) -> Column:
     Printable ASCII values are folded JVM-side; only other values go through the
     pandas UDF, which receives NULL for the rest.
     """
-    ascii_only = c.rlike(r"^[\x20-\x7E]*$")
+    ascii_only = c.rlike(r"\A[\x20-\x7E]*\z")
     fast = F.lower(F.trim(c))
     slow = _nfkc_fold(F.when(~ascii_only, c))
     key = F.when(ascii_only, fast).otherwise(slow)
@@ -180,7 +180,7 @@ def with_email_key(df: DataFrame, column: str, name: str = "email_key") -> DataF
     Python sees the rare non-ASCII addresses and nothing else.
     """
     c = F.col(f"`{column}`")
-    ascii_only = c.rlike(r"^[\x20-\x7E]*$")
+    ascii_only = c.rlike(r"\A[\x20-\x7E]*\z")
     fast = df.where(c.isNull() | ascii_only).withColumn(name, F.lower(F.trim(c)))
     slow = df.where(c.isNotNull() & ~ascii_only).withColumn(name, _nfkc_fold(c))
     both = fast.unionByName(slow)

@@ -60,8 +60,9 @@ def rolling_anomalies(metrics: DataFrame, order_by: Sequence[str], measures: Seq
         sd = F.stddev_pop(measure).over(w)
         n = F.count(measure).over(w)
         dev = F.abs(F.col(measure) - m)
+        least, most = F.min(measure).over(w), F.max(measure).over(w)
         cols.append(F.when(n < window, F.lit(False))
-                    .when(sd == 0, dev > 0)
+                    .when(least == most, F.col(measure) != least)  # a mean of equal values is rounded
                     .otherwise(dev > F.lit(sigmas) * sd).alias(flag))
     return metrics.select("*", *cols)
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assay.functions import distinct_sketch
-from assay.operators.transforms import broadcast_if_small
 
 # Columns with at most this many distinct values get an allowed-values rule.
 MAX_ALLOWED_VALUES = 20
@@ -156,7 +155,7 @@ def rarity_scores(df: DataFrame, keep: Sequence[str], features: Sequence[str]) -
     for i, _f in enumerate(features):
         counts = df.select(_feature(df, features[i]).alias(f"_f{i}")).groupBy(f"_f{i}").agg(
             F.count("*").alias(f"_c{i}"))
-        scored = scored.join(broadcast_if_small(counts), f"_f{i}", "left")
+        scored = scored.join(counts, f"_f{i}", "left")
     bits = [(-F.log2(F.col(f"_c{i}") / F.lit(max(total, 1)))).alias(f"_b{i}") for i in range(len(features))]
     with_bits = scored.select(*keep, *[F.col(f"_f{i}") for i in range(len(features))], *bits)
     rarest = F.greatest(*[F.struct(F.col(f"_b{i}").alias("bits"), F.lit(features[i]).alias("feature"))

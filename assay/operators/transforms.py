@@ -17,21 +17,6 @@ from pyspark.sql import functions as F
 
 from assay.operators.reconcile import SOURCE, TARGET, tag_sides
 
-# Largest lookup or mapping table that is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when a bounded count proves it small, else as is.
-
-    The count reads at most ``max_rows + 1`` rows; beyond the bound the join stays
-    a shuffle join (which adaptive execution may still convert at run time).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def set_mismatch(expected: DataFrame, actual: DataFrame, keys: Sequence[str],
                  flag: str | None = None) -> DataFrame:
     """Keys on both sides whose sets of distinct ``value`` differ.
@@ -84,7 +69,6 @@ def check_join(source: DataFrame, lookup: DataFrame, target: DataFrame, keys: Se
     """
     lk = lookup.select(*[F.col(lc).alias(f"_lk_{sc}") for sc, lc in on.items()],
                        F.col(lookup_value).alias("value"))
-    lk = broadcast_if_small(lk)
     cond = None
     for sc in on:
         c = source[sc] == lk[f"_lk_{sc}"]
@@ -100,9 +84,9 @@ def check_conversion(source: DataFrame, target: DataFrame, keys: Sequence[str],
 
     ``mapping`` has columns ``source_value`` and ``target_value``; matching is exact.
     """
-    mp = broadcast_if_small(mapping.select(F.col("source_value").alias("_from"),
+    mp = mapping.select(F.col("source_value").alias("_from"),
                                            F.col("target_value").alias("value"),
-                                           F.lit(True).alias("_mapped")))
+                                           F.lit(True).alias("_mapped"))
     joined = source.join(mp, source[source_column] == mp["_from"], "left")
     expected = joined.select(
         *[source[k] for k in keys], mp["value"],
@@ -194,7 +178,6 @@ def orphans(child: DataFrame, parent: DataFrame, key_map: Mapping[str, str],
             keep: Sequence[str]) -> DataFrame:
     """Child rows whose non-NULL foreign key matches no parent row (exact equality)."""
     par = parent.select(*[F.col(pc).alias(f"_p_{cc}") for cc, pc in key_map.items()]).distinct()
-    par = broadcast_if_small(par)
     cond = None
     not_null = None
     for cc in key_map:

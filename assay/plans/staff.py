@@ -18,7 +18,7 @@ from assay.plans.results import append_results, new_run_id, results_dir
 from assay.plans.suite import ReconcileSpec
 from assay.plans.suite import reconcile as reconcile_suite
 from assay.plans.tables import load
-from assay.session import fresh_dir
+from assay.session import fresh_dir, path_exists
 
 KEY = "emp_id"
 NAME_KEY = ["emp_id", "first_name", "last_name"]
@@ -307,11 +307,10 @@ def fused_set_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     projection, and one unpivot feeds two shared aggregations.
     """
     source, target = _sides(spark, tables_dir)
-    depts = transforms.broadcast_if_small(load(spark, tables_dir, "dept_lookup").select(
-        F.col("dept_code").alias("_dc"), F.col("dept_name").alias("_dn")))
-    genders = transforms.broadcast_if_small(
-        load(spark, tables_dir, "code_mappings").where(F.col("mapping_name") == "gender").select(
-            F.col("source_value").alias("_gv"), F.col("target_value").alias("_gc"), F.lit(True).alias("_gm")))
+    depts = load(spark, tables_dir, "dept_lookup").select(
+        F.col("dept_code").alias("_dc"), F.col("dept_name").alias("_dn"))
+    genders = load(spark, tables_dir, "code_mappings").where(F.col("mapping_name") == "gender").select(
+            F.col("source_value").alias("_gv"), F.col("target_value").alias("_gc"), F.lit(True).alias("_gm"))
     src = (source.join(depts, source["dept_code"] == depts["_dc"], "left")
            .join(genders, source["gender"] == genders["_gv"], "left"))
     expected = src.select(
@@ -390,8 +389,9 @@ def transform_validation_run(spark: SparkSession, tables_dir: str, out_dir: str
         failing = failing.unionByName(part)
     failing.select("*", F.lit(run_id).alias("run_id")).write.mode("append").partitionBy(
         "run_id", "check").parquet(f"{base}/failing")
-    stored = (spark.read.schema("check STRING, row STRING").option("basePath", f"{base}/failing")
-              .parquet(f"{base}/failing/run_id={run_id}"))
+    run_folder = f"{base}/failing/run_id={run_id}"  # absent when nothing fails
+    stored = (spark.read.schema("check STRING, row STRING").option("basePath", f"{base}/failing").parquet(run_folder)
+              if path_exists(spark, run_folder) else failing.limit(0))
     counts = stored.groupBy("check").agg(F.count("*").alias("n"))
     listed = spark.createDataFrame([(c, s, i) for i, (c, s, _f) in enumerate(TRANSFORM_CHECKS)],
                                    "check STRING, subject STRING, pos INT")
