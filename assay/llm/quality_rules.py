@@ -76,13 +76,18 @@ def rule_counts(text: bytes) -> tuple:
             [{"line": k, "around": around[k], "words": n} for k, n in sizes.items()])
 
 
+def verdict_column(docs: DataFrame) -> str:
+    """The struct column that holds a document's counts and verdicts."""
+    return fresh_name(docs.columns, "rules")
+
+
 def judged_documents(docs: DataFrame, keep: list[str], host: str, text: str) -> DataFrame:
     """The ``keep`` columns, the rule counts, both verdicts and the keys of boilerplate lines.
 
     See ``quality_verdicts``. The rule counts are stored once and read for the line
     frequencies and for the verdicts; only line keys move between tasks, never texts.
     """
-    spark = docs.sparkSession
+    spark, rules = docs.sparkSession, verdict_column(docs)
     row, source = fresh_name(docs.columns, "row_number"), fresh_name(docs.columns, "row_host")
     numbered = docs.withColumn(row, F.monotonically_increasing_id()).withColumn(
         source, F.coalesce(F.col(f"`{host}`").cast("string"), F.lit("")))
@@ -94,10 +99,10 @@ def judged_documents(docs: DataFrame, keep: list[str], host: str, text: str) ->
         return compute
 
     folder = fresh_dir(spark, "quality-rules")
-    map_texts(numbered, text, [*keep, row, source], fields, prepare, "rules").write.parquet(folder)
+    map_texts(numbered, text, [*keep, row, source], fields, prepare, rules).write.parquet(folder)
     counted = spark.read.parquet(folder)
 
-    lines = counted.select(row, source, F.explode("rules.lines").alias("l")).select(row, source, "l.*")
+    lines = counted.select(row, source, F.explode(f"{rules}.lines").alias("l")).select(row, source, "l.*")
     boilerplate = (lines.groupBy(source, "line", "around").agg(F.count("*").alias("n"))
                    .groupBy(source, "line").agg(F.sum("n").alias("documents"), F.count("*").alias("contexts"))
                    .where((F.col("documents") > MAX_DOCUMENTS_PER_LINE)
@@ -105,13 +110,13 @@ def judged_documents(docs: DataFrame, keep: list[str], host: str, text: str) ->
                    .select(source, "line"))
     removed = (lines.join(boilerplate, [source, "line"]).groupBy(row)
                .agg(F.sum("words").alias("removed_words"), F.collect_list("line").alias("removed_lines")))
-    failed = (F.col("rules.n_words") < MIN_WORDS) | (
-        100 * F.col("rules.n_repeat_words") > MAX_REPEAT_PERCENT * F.col("rules.n_words"))
-    depleted = 100 * F.coalesce("removed_words", F.lit(0)) > MAX_REMOVED_PERCENT * F.col("rules.n_words")
+    failed = (F.col(f"{rules}.n_words") < MIN_WORDS) | (
+        100 * F.col(f"{rules}.n_repeat_words") > MAX_REPEAT_PERCENT * F.col(f"{rules}.n_words"))
+    depleted = 100 * F.coalesce("removed_words", F.lit(0)) > MAX_REMOVED_PERCENT * F.col(f"{rules}.n_words")
     return counted.join(removed, row, "left").select(
         *[F.col(f"`{name}`") for name in keep],
-        F.struct(*[f"rules.{c}" for c in COUNTS], failed.alias("base_failed"), (~failed & ~depleted).alias("kept"),
-                 F.coalesce("removed_lines", F.array().cast("array<bigint>")).alias("removed_lines")).alias("rules"))
+        F.struct(*[f"{rules}.{c}" for c in COUNTS], failed.alias("base_failed"), (~failed & ~depleted).alias("kept"),
+                 F.coalesce("removed_lines", F.array().cast("array<bigint>")).alias("removed_lines")).alias(rules))
 
 
 def quality_verdicts(docs: DataFrame, keep: list[str], host: str = "source", text: str = "text") -> DataFrame:
@@ -127,14 +132,15 @@ def quality_verdicts(docs: DataFrame, keep: list[str], host: str = "source", tex
 
     Returns the ``keep`` columns, the counts, base_failed and kept.
     """
-    judged = judged_documents(docs, keep, host, text)
+    judged, rules = judged_documents(docs, keep, host, text), verdict_column(docs)
     return judged.select(*[F.col(f"`{name}`") for name in keep],
-                         *[f"rules.{c}" for c in [*COUNTS, "base_failed", "kept"]])
+                         *[f"{rules}.{c}" for c in [*COUNTS, "base_failed", "kept"]])
 
 
 def kept_documents(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
     """The documents that ``quality_verdicts`` keeps, all columns, without boilerplate lines."""
-    judged = judged_documents(docs, docs.columns, host, text).where("rules.kept")
-    lines = F.filter(F.split(F.col(f"`{text}`"), "\n"), lambda line: ~F.array_contains("rules.removed_lines", same_key(line)))
-    cleaned = F.when(F.size("rules.removed_lines") > 0, F.array_join(lines, "\n")).otherwise(F.col(f"`{text}`"))
-    return judged.withColumn(text, cleaned).drop("rules")
+    rules = verdict_column(docs)
+    judged = judged_documents(docs, docs.columns, host, text).where(f"{rules}.kept")
+    lines = F.filter(F.split(F.col(f"`{text}`"), "\n"), lambda line: ~F.array_contains(f"{rules}.removed_lines", same_key(line)))
+    cleaned = F.when(F.size(f"{rules}.removed_lines") > 0, F.array_join(lines, "\n")).otherwise(F.col(f"`{text}`"))
+    return judged.withColumn(text, cleaned).drop(rules)
