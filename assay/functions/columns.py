@@ -7,6 +7,7 @@ pandas UDF that only sees the rare values the JVM-side fast path cannot handle.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -69,13 +70,6 @@ def all_same(pairs: Iterable[tuple[Column, Column]]) -> Column:
     return reduce(lambda x, y: x & y, conds) if conds else F.lit(True)
 
 
-def keys_match(left: DataFrame, right: DataFrame, keys: Sequence[str],
-               right_keys: Sequence[str] | None = None) -> Column:
-    """A null-safe equi-join condition; Spark still plans it as a hash/sort join."""
-    right_keys = list(right_keys or keys)
-    return all_same((left[k], right[rk]) for k, rk in zip(keys, right_keys))
-
-
 def as_text(c: Column, data_type: T.DataType) -> Column:
     """A value written as text: integers in plain decimal, timestamps to the second."""
     if isinstance(data_type, (T.TimestampType, T.TimestampNTZType)):
@@ -104,25 +98,29 @@ def sql_type_name(data_type: T.DataType) -> str:
     return data_type.simpleString().upper()
 
 
+# Fixed-width letters of a date pattern and the text each stands for.
+DATE_PARTS = {"yyyy": r"\d{4}", "MM": r"\d{2}", "MMM": "[A-Za-z]{3}", "dd": r"\d{2}", "HH": r"\d{2}",
+              "mm": r"\d{2}", "ss": r"\d{2}"}
+
+
 def strict_date(c: Column, pattern: str = "dd/MM/yyyy") -> Column:
     """Parse text as a real calendar date in a fixed-width pattern, else NULL.
 
-    Supported patterns are ``dd/MM/yyyy``, ``yyyy-MM-dd``, ``MM/dd/yyyy`` and
-    ``yyyy/MM/dd``: exactly two-digit day and month and four-digit year, nothing
+    A pattern is made of ``yyyy``, ``MM``, ``MMM``, ``dd``, ``HH``, ``mm``, ``ss`` and
+    any characters that are not letters. Each part has exactly its width and nothing is
     trimmed. Invalid days (31 April, 29 February outside leap years) and year 0000
     give NULL. The shape is checked with one regular expression; Spark's strict
     date parser then rejects impossible days.
     """
-    layouts = {
-        "dd/MM/yyyy": (r"^\d{2}/\d{2}/\d{4}$", 7),
-        "MM/dd/yyyy": (r"^\d{2}/\d{2}/\d{4}$", 7),
-        "yyyy-MM-dd": (r"^\d{4}-\d{2}-\d{2}$", 1),
-        "yyyy/MM/dd": (r"^\d{4}/\d{2}/\d{2}$", 1),
-    }
-    if pattern not in layouts:
-        raise ValueError(f"unsupported date pattern {pattern!r}")
-    regex, year_at = layouts[pattern]
-    shaped = c.rlike(regex) & (F.substring(c, year_at, 4) != F.lit("0000"))
+    parts = re.findall(r"([A-Za-z])(\1*)|([^A-Za-z]+)", pattern)
+    shape = ""
+    for letter, more, other in parts:
+        if letter and letter + more not in DATE_PARTS:
+            raise ValueError(f"unsupported date pattern {pattern!r}")
+        shape += DATE_PARTS[letter + more] if letter else re.escape(other)
+    shaped = c.rlike(rf"\A{shape}\z")
+    if "yyyy" in pattern:
+        shaped &= F.substring(c, pattern.index("yyyy") + 1, 4) != F.lit("0000")
     return F.when(shaped, F.try_to_date(c, pattern))
 
 
@@ -132,13 +130,21 @@ def split_csv_line(c: Column) -> Column:
     Commas separate fields except inside double quotes; a quoted field loses its
     surrounding quotes and ``""`` inside it becomes one quote. Trailing empty
     fields are kept, so ``size`` of the result is the field count.
+
+    The line is cut at its quotes: every second piece lies outside them, and only there
+    commas become line feeds, which a line cannot hold, to split on. The work grows
+    with the length of the line.
     """
-    raw = F.split(c, r',(?=(?:[^"]*"[^"]*")*[^"]*$)', -1)
-    return F.transform(
-        raw,
-        lambda f: F.when(f.rlike(r'^"(?:[^"]|"")*"$'),
-                         F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"'))
-        .otherwise(f))
+    pieces = F.transform(F.split(c, '"', -1),
+                         lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ",", "\n")).otherwise(piece))
+
+    def unquoted(f: Column) -> Column:
+        inner = F.substring(f, F.lit(2), F.length(f) - 2)
+        quoted = ((F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
+                  & ~F.contains(F.replace(inner, F.lit('""'), F.lit("")), F.lit('"')))
+        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+
+    return F.transform(F.split(F.array_join(pieces, '"'), "\n", -1), unquoted)
 
 
 # The characters with the Unicode White_Space property (tab to carriage return, space,
@@ -197,13 +203,3 @@ def phone_key(c: Column) -> Column:
     national = F.when((F.length(digits) == 11) & digits.startswith("1"),
                       F.substring(digits, 2, 10)).otherwise(digits)
     return F.when(F.length(national) == 10, national)
-
-
-def first_of(values: Sequence[tuple[Column, str]], default: Column | None = None) -> Column:
-    """The label of the first condition that holds (a CASE WHEN chain)."""
-    expr = None
-    for cond, label in values:
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    if expr is None:
-        return default if default is not None else F.lit(None)
-    return expr.otherwise(default) if default is not None else expr

@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -111,12 +112,22 @@ def first_load(feed: DataFrame, file_column: str = "file_name",
                time_column: str = "batch_ts") -> DataFrame:
     """The rows of the file with the smallest load time (ties to the smaller name).
 
-    The file is found by a global aggregation (one row, so its broadcast is bounded)
-    and selected by a join, without collecting anything to the Spark driver.
+    One small job finds the file's name. As a literal it reaches the scan, which then
+    skips the files and row groups that lack it.
     """
-    first = feed.agg(F.min(F.struct(time_column, file_column)).alias("_f")).select(
-        F.col(f"_f.{file_column}").alias(file_column))
-    return feed.join(F.broadcast(first), file_column, "left_semi")
+    first = feed.agg(F.min(F.struct(time_column, file_column)).alias("_f")).select(f"_f.{file_column}").first()[0]
+    return feed.where(F.col(file_column).eqNullSafe(F.lit(first)))
+
+
+def load_batch(batch: DataFrame, history: DataFrame | None, spec: HistorySpec, loaded_at: datetime) -> DataFrame:
+    """The history after one load of any table: ``batch`` as it is, taken at ``loaded_at``.
+
+    ``spec`` names the key, tracked and carried columns and the column that orders the
+    rows of a key; without ``history`` the batch starts a new one.
+    """
+    kept = keep_latest(batch, list(spec.keys), spec).withColumns(
+        {LOAD_TIME: F.lit(loaded_at).cast(T.TimestampNTZType()), LOAD_ID: F.lit("")})
+    return replay(kept, history, spec)
 
 
 def current(history: DataFrame) -> DataFrame:

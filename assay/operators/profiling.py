@@ -10,8 +10,6 @@ from pyspark.sql import types as T
 
 from assay.functions import distinct_sketch
 
-# Columns with at most this many distinct values get an allowed-values rule.
-MAX_ALLOWED_VALUES = 20
 # Share of non-NULL values a format must cover before it is suggested.
 FORMAT_SHARE = 0.95
 # Text formats tried on every string column: name, regular expression.
@@ -34,15 +32,16 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def suggest_constraints(df: DataFrame, table_name: str) -> DataFrame:
+def suggest_constraints(df: DataFrame, table_name: str, max_allowed_values: int = 20) -> DataFrame:
     """Suggested rules per column, each with the share of rows that meet it today.
 
     Constraint kinds: ``complete`` (no NULLs), ``not_blank``, ``allowed_values``
-    (at most 20 distinct values), ``range`` (numbers and times), ``non_negative``,
+    (at most ``max_allowed_values`` distinct values), ``range`` (numbers and times), ``non_negative``,
     ``format`` (a text pattern holding for 95% of values) and ``unique``. Two
     aggregations profile every column at once (the second only collects the
     distinct values of columns an HLL sketch estimate proved small); a third
-    evaluates every suggested predicate in one pass.
+    evaluates every suggested predicate in one pass. Uniqueness takes a grouped count
+    per column; its predicate is a window expression over the whole table.
     """
     fields = df.schema.fields
     aggs = [F.count("*").alias("_rows")]
@@ -59,15 +58,16 @@ def suggest_constraints(df: DataFrame, table_name: str) -> DataFrame:
     rows_total = stats["_rows"]
 
     small = [i for i, f in enumerate(fields)
-             if stats[f"_d{i}"] <= MAX_ALLOWED_VALUES and stats[f"_nn{i}"] > 0
+             if stats[f"_d{i}"] <= max_allowed_values and stats[f"_nn{i}"] > 0
              and isinstance(f.dataType, (T.StringType, T.IntegerType, T.LongType, T.BooleanType))]
     values: dict[int, list] = {}
     if small:
-        got = df.agg(*[F.slice(F.array_sort(F.collect_set(F.col(_quoted(fields[i].name)))), 1,
-                               4 * MAX_ALLOWED_VALUES).alias(f"_v{i}") for i in small]).collect()[0]
+        got = df.agg(*[F.array_sort(F.collect_set(F.col(_quoted(fields[i].name)))).alias(f"_v{i}")
+                       for i in small]).collect()[0]
         values = {i: got[f"_v{i}"] for i in small}
 
     suggestions: list[tuple[str, str, str]] = []
+    uniques: list[str] = []
     for i, f in enumerate(fields):
         q = _quoted(f.name)
         nn = stats[f"_nn{i}"]
@@ -75,7 +75,7 @@ def suggest_constraints(df: DataFrame, table_name: str) -> DataFrame:
             suggestions.append((f.name, "complete", f"{q} IS NOT NULL"))
         if isinstance(f.dataType, T.StringType) and nn and stats[f"_bl{i}"] <= 0.01 * nn:
             suggestions.append((f.name, "not_blank", f"length(trim({q})) > 0"))
-        if i in values and len(values[i]) <= MAX_ALLOWED_VALUES:
+        if i in values and len(values[i]) <= max_allowed_values:
             listed = ", ".join(_sql_literal(v) for v in values[i])
             suggestions.append((f.name, "allowed_values", f"{q} IN ({listed})"))
         if f"_lo{i}" in stats and stats[f"_lo{i}"] is not None:
@@ -96,32 +96,28 @@ def suggest_constraints(df: DataFrame, table_name: str) -> DataFrame:
                     suggestions.append((f.name, f"format:{name}", f"{q} RLIKE '{escaped}'"))
                     break
         if nn and stats[f"_d{i}"] >= 0.98 * rows_total and rows_total > 0:
-            suggestions.append((f.name, "unique", f"{q} IS NOT NULL"))
+            uniques.append(f.name)
 
     schema = "table_name STRING, column_name STRING, constraint STRING, predicate STRING, coverage DOUBLE"
     spark = df.sparkSession
-    if not suggestions:
-        return spark.createDataFrame([], schema)
-    met = df.agg(F.count("*").alias("_rows"), *[
-        F.count_if(F.coalesce(F.expr(p), F.lit(False))).alias(f"_m{k}")
-        for k, (_c, _k, p) in enumerate(suggestions)])
-    rows = [F.struct(F.lit(table_name).alias("table_name"), F.lit(col).alias("column_name"),
-                     F.lit(kind).alias("constraint"), F.lit(pred).alias("predicate"),
-                     (F.col(f"_m{k}") / F.greatest(F.col("_rows"), F.lit(1))).cast("double").alias("coverage"))
-            for k, (col, kind, pred) in enumerate(suggestions)]
-    out = met.select(F.inline(F.array(*rows)))
-    uniques = [col for col, kind, _p in suggestions if kind == "unique"]
-    if uniques:
-        exact = df.agg(F.count("*").alias("_rows"), *[
-            F.count_distinct(F.col(_quoted(c))).alias(f"_u{k}") for k, c in enumerate(uniques)])
-        fix = exact.select(F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"),
-                     (F.col(f"_u{k}") / F.greatest(F.col("_rows"), F.lit(1))).cast("double").alias("_cov"))
-            for k, c in enumerate(uniques)])))
-        out = out.join(F.broadcast(fix), "column_name", "left").select(
-            "table_name", "column_name", "constraint", "predicate",
-            F.when(F.col("constraint") == "unique", F.col("_cov")).otherwise(F.col("coverage")).alias("coverage"))
-    return out.select("table_name", "column_name", "constraint", "predicate", "coverage")
+    out = spark.createDataFrame([], schema)
+    if suggestions:
+        met = df.agg(F.count("*").alias("_rows"), *[
+            F.count_if(F.coalesce(F.expr(p), F.lit(False))).alias(f"_m{k}")
+            for k, (_c, _k, p) in enumerate(suggestions)])
+        rows = [F.struct(F.lit(table_name).alias("table_name"), F.lit(col).alias("column_name"),
+                         F.lit(kind).alias("constraint"), F.lit(pred).alias("predicate"),
+                         (F.col(f"_m{k}") / F.greatest(F.col("_rows"), F.lit(1))).cast("double").alias("coverage"))
+                for k, (col, kind, pred) in enumerate(suggestions)]
+        out = met.select(F.inline(F.array(*rows)))
+    for name in uniques:
+        q = _quoted(name)
+        single = df.groupBy(F.col(q).alias("_v")).agg(F.count("*").alias("_n")).agg(
+            (F.count_if(F.col("_n") == 1) / F.sum("_n")).cast("double").alias("coverage"))
+        out = out.unionByName(single.select(
+            F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"), F.lit("unique").alias("constraint"),
+            F.lit(f"count(*) OVER (PARTITION BY {q}) = 1").alias("predicate"), "coverage"))
+    return out
 
 
 def _feature(df: DataFrame, name: str) -> Column:

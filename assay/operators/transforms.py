@@ -152,8 +152,8 @@ def check_aggregate(source: DataFrame, target: DataFrame, group_by: Sequence[str
                                          F.col(measure).alias("_tm"))))
     sums = tagged.groupBy(*group_by).agg(
         F.sum("_sr").cast("bigint").alias("source_rows"), F.sum("_tr").cast("bigint").alias("target_rows"),
-        F.coalesce(F.sum("_sm"), F.lit(0)).cast("bigint").alias(f"source_{measure}"),
-        F.coalesce(F.sum("_tm"), F.lit(0)).cast("bigint").alias(f"target_{measure}"))
+        F.coalesce(F.sum("_sm"), F.lit(0)).alias(f"source_{measure}"),
+        F.coalesce(F.sum("_tm"), F.lit(0)).alias(f"target_{measure}"))
     return sums.where((F.col("source_rows") != F.col("target_rows"))
                       | (F.col(f"source_{measure}") != F.col(f"target_{measure}")))
 

@@ -148,23 +148,21 @@ def tracked_column_change_counts(spark: SparkSession, tables_dir: str) -> DataFr
     return hist.tracked_change_counts(_history(spark, tables_dir), CUSTOMER)
 
 
-def approx_key_overlap(spark: SparkSession, tables_dir: str, lg_k: int = 18) -> DataFrame:
-    """Estimated distinct customers in the feed, in the history and in both.
+def approx_key_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers in the feed, in the history and in both.
 
-    One aggregation builds an HLL sketch of each side's keys (no shuffle of keys);
-    the union sketch gives |feed u history|, and the overlap is
-    |feed| + |history| - |union|.
+    Sketches of two large sides say little about a small overlap, so the keys are
+    grouped once, each reduced to one row per task before the shuffle, and all three
+    numbers are exact.
     """
-    f = _feed(spark, tables_dir).select(F.col("customer_id").alias("k"), F.lit(1).alias("_f"))
-    h = _history(spark, tables_dir).select(F.col("target_customer_id").alias("k"), F.lit(0).alias("_f"))
-    sketches = f.unionByName(h).agg(
-        F.hll_sketch_agg(F.when(F.col("_f") == 1, F.col("k")), lg_k).alias("sa"),
-        F.hll_sketch_agg(F.when(F.col("_f") == 0, F.col("k")), lg_k).alias("sb"))
-    a = F.coalesce(F.hll_sketch_estimate("sa"), F.lit(0))
-    b = F.coalesce(F.hll_sketch_estimate("sb"), F.lit(0))
-    u = F.coalesce(F.hll_sketch_estimate(F.hll_union("sa", "sb")), F.lit(0))
-    return sketches.select(a.cast("double").alias("feed_keys"), b.cast("double").alias("history_keys"),
-                           F.greatest(a + b - u, F.lit(0)).cast("double").alias("common_keys"))
+    f = _feed(spark, tables_dir).select(F.col("customer_id").alias("k"), F.lit(1).alias("_f"), F.lit(0).alias("_h"))
+    h = _history(spark, tables_dir).select(F.col("target_customer_id").alias("k"), F.lit(0).alias("_f"),
+                                           F.lit(1).alias("_h"))
+    sides = f.unionByName(h).where(F.col("k").isNotNull()).groupBy("k").agg(
+        F.max("_f").alias("_f"), F.max("_h").alias("_h"))
+    return sides.agg(F.count_if(F.col("_f") == 1).cast("double").alias("feed_keys"),
+                     F.count_if(F.col("_h") == 1).cast("double").alias("history_keys"),
+                     F.count_if(F.col("_f") + F.col("_h") == 2).cast("double").alias("common_keys"))
 
 
 # ---------------------------------------------------------------- feed analytics

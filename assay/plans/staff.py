@@ -17,8 +17,9 @@ from assay.operators.reconcile import SOURCE, TARGET, failure_sample, status_of,
 from assay.plans.results import append_results, new_run_id, results_dir
 from assay.plans.suite import ReconcileSpec
 from assay.plans.suite import reconcile as reconcile_suite
-from assay.plans.tables import load
+from assay.plans.tables import load, table_path
 from assay.session import fresh_dir, path_exists
+from assay.sources.files import read_parquet
 
 KEY = "emp_id"
 NAME_KEY = ["emp_id", "first_name", "last_name"]
@@ -164,8 +165,12 @@ def exclude_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def type_drift_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Columns whose declared type differs between extract and load, or exist on one side."""
-    return quality.type_drift(*_sides(spark, tables_dir))
+    """Columns whose type differs between extract and load, or that exist on one side.
+
+    The types are those that the files carry, read from their footers.
+    """
+    return quality.type_drift(*[read_parquet(spark, table_path(tables_dir, name))
+                                for name in ("staff_source", "staff_target")])
 
 
 def salary_quantile_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

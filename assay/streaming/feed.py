@@ -120,32 +120,34 @@ DEDUP_SCHEMA = ("customer_id BIGINT, name STRING, email STRING, phone STRING, ba
 
 
 def feed_dedup_stream(spark: SparkSession, feed_folder: str, feed_schema: str, out_dir: str,
-                      settings: StreamSettings, change: Sequence[str], redelivery_days: int = 7) -> StreamingQuery:
+                      settings: StreamSettings, change: Sequence[str], changed_at: str = "updated_at") -> StreamingQuery:
     """Drop repeated and redelivered changes, keeping each change's first delivery.
 
     Per micro-batch: each change keeps its delivery with the smallest extraction
     time (one partial-aggregated group-by), then changes already kept by earlier
-    batches are removed by an anti-join that reads only the kept table's days
-    within the redelivery window (the table is partitioned by delivery day). A
-    batch writes its own ``micro_batch`` partition with overwrite, and ignores its
-    own earlier attempt, so a replay after a stop neither loses nor repeats rows.
+    batches are removed by an anti-join. ``changed_at`` is one of the ``change``
+    columns, so a redelivery falls on the same day as its first delivery, however late
+    it comes: the kept table is partitioned by that day and only the batch's days are
+    read. A batch writes its own ``micro_batch`` partition with overwrite, and ignores
+    its own earlier attempt, so a replay after a stop neither loses nor repeats rows.
     """
     change = list(change)
+    if changed_at not in change:
+        raise ValueError(f"{changed_at!r} is not one of the columns that identify a change")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         first = batch.groupBy(*change).agg(F.min(F.struct("batch_ts", "file_name", "batch_id")).alias("_d"))
         first = first.select(*change, "_d.batch_id", "_d.file_name", "_d.batch_ts")
-        lo = batch.agg(F.min("batch_ts")).collect()[0][0]
-        if lo is None:
-            return
         if path_exists(spark_, out_dir):
+            day = F.to_date(changed_at)
+            days = batch.agg(F.min(day), F.max(day)).first()
             kept = (spark_.read.schema(DEDUP_SCHEMA + ", day DATE, micro_batch BIGINT").parquet(out_dir)
-                    .where((F.col("day") >= F.date_sub(F.to_date(F.lit(lo)), redelivery_days))
+                    .where((F.col("day").between(*map(F.lit, days)) | F.col("day").isNull())
                            & (F.col("micro_batch") < batch_id)))
             first = first.join(kept, all_same((first[c], kept[c]) for c in change), "left_anti")
         (first.select(*[c.strip().split(" ")[0] for c in DEDUP_SCHEMA.split(",")],
-                      F.to_date("batch_ts").alias("day"), F.lit(batch_id).cast("bigint").alias("micro_batch"))
+                      F.to_date(changed_at).alias("day"), F.lit(batch_id).cast("bigint").alias("micro_batch"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "micro_batch").parquet(out_dir))
     return _run(file_stream(spark, feed_folder, feed_schema, max_files=settings.max_files_per_trigger),
