@@ -126,9 +126,9 @@ def feed_dedup_stream(spark: SparkSession, feed_folder: str, feed_schema: str, o
     Per micro-batch: each change keeps its delivery with the smallest extraction
     time (one partial-aggregated group-by), then changes already kept by earlier
     batches are removed by an anti-join. ``changed_at`` is one of the ``change``
-    columns, so a redelivery falls on the same day as its first delivery, however late
-    it comes: the kept table is partitioned by that day and only the batch's days are
-    read. A batch writes its own ``micro_batch`` partition with overwrite, and ignores
+    columns, so a redelivery has the time of its first delivery, however late it comes:
+    the kept table is partitioned by the month of that time, and only the batch's span
+    of time is read. A batch writes its own ``micro_batch`` partition with overwrite, and ignores
     its own earlier attempt, so a replay after a stop neither loses nor repeats rows.
     """
     change = list(change)
@@ -140,16 +140,17 @@ def feed_dedup_stream(spark: SparkSession, feed_folder: str, feed_schema: str, o
         first = batch.groupBy(*change).agg(F.min(F.struct("batch_ts", "file_name", "batch_id")).alias("_d"))
         first = first.select(*change, "_d.batch_id", "_d.file_name", "_d.batch_ts")
         if path_exists(spark_, out_dir):
-            day = F.to_date(changed_at)
-            days = batch.agg(F.min(day), F.max(day)).first()
-            kept = (spark_.read.schema(DEDUP_SCHEMA + ", day DATE, micro_batch BIGINT").parquet(out_dir)
-                    .where((F.col("day").between(*map(F.lit, days)) | F.col("day").isNull())
-                           & (F.col("micro_batch") < batch_id)))
+            span = [F.lit(t and str(t)).cast(batch.schema[changed_at].dataType)
+                    for t in batch.agg(F.min(changed_at), F.max(changed_at)).first()]
+            kept = (spark_.read.schema(DEDUP_SCHEMA + ", month DATE, micro_batch BIGINT").parquet(out_dir)
+                    .where(F.col("month").between(*[F.trunc(t, "month") for t in span]) | F.col("month").isNull())
+                    .where(F.col(changed_at).between(*span) | F.col(changed_at).isNull())
+                    .where(F.col("micro_batch") < batch_id))
             first = first.join(kept, all_same((first[c], kept[c]) for c in change), "left_anti")
         (first.select(*[c.strip().split(" ")[0] for c in DEDUP_SCHEMA.split(",")],
-                      F.to_date(changed_at).alias("day"), F.lit(batch_id).cast("bigint").alias("micro_batch"))
+                      F.trunc(changed_at, "month").alias("month"), F.lit(batch_id).cast("bigint").alias("micro_batch"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "micro_batch").parquet(out_dir))
+         .partitionBy("month", "micro_batch").parquet(out_dir))
     return _run(file_stream(spark, feed_folder, feed_schema, max_files=settings.max_files_per_trigger),
                 apply, settings, "feed_dedup_stream")
 
@@ -158,7 +159,7 @@ def dedup_table(spark: SparkSession, out_dir: str) -> DataFrame:
     if not path_exists(spark, out_dir):
         return spark.createDataFrame([], DEDUP_SCHEMA)
     cols = [c.strip().split(" ")[0] for c in DEDUP_SCHEMA.split(",")]
-    return spark.read.schema(DEDUP_SCHEMA + ", day DATE, micro_batch BIGINT").parquet(out_dir).select(*cols)
+    return spark.read.schema(DEDUP_SCHEMA + ", month DATE, micro_batch BIGINT").parquet(out_dir).select(*cols)
 
 
 # ---------------------------------------------------------------- landed CSV ingest
