@@ -1,9 +1,8 @@
 """Checks and parsing of raw landed files given as lines (file, line number, text).
 
 Each file's header (its line 1) is joined to its data lines by file name; the
-header table has one row per file and is broadcast when a bounded count proves it
-small, so a file holding a third of all lines causes no skewed shuffle.
-CSV fields are split JVM-side with a quote-aware regular expression.
+header table has one row per file, and Spark broadcasts it when its bytes are few.
+CSV fields are split by built-in functions, in time that grows with the line.
 """
 
 from __future__ import annotations
@@ -63,8 +62,6 @@ def judge_staff_lines(lines: DataFrame, expected: Sequence[str] = STAFF_HEADER)
     h = headers(lines)
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != F.lit("")))
     # Split each line once; the binding below only indexes into the array.
-    # One header row per file: broadcast when a bounded count proves the file list small,
-    # so a file holding most of the lines is never shuffled for this join.
     split = data.join(h, "file_name", "left").select(
         "file_name", "line_no", "line", "header", split_csv_line(F.col("line")).alias("_fields"))
     positions = {n: F.array_position(F.col("header"), n).cast("int") for n in expected}

@@ -1,8 +1,8 @@
 """The tables the configured jobs read, with their declared schemas.
 
 Each table is one Parquet dataset named ``<name>.parquet`` under a tables folder.
-Reading with the declared schema (instead of trusting whatever the files carry)
-makes a renamed or retyped column fail the job at the scan.
+They are read with the declared schema: a retyped column fails the job at the scan, and
+a renamed one reads as NULL unless the load is strict.
 """
 
 from __future__ import annotations
