@@ -124,19 +124,19 @@ def strict_date(c: Column, pattern: str = "dd/MM/yyyy") -> Column:
     return F.when(shaped, F.try_to_date(c, pattern))
 
 
-def split_csv_line(c: Column) -> Column:
+def split_csv_line(c: Column, separator: str = ",") -> Column:
     """Split one CSV line into its fields.
 
-    Commas separate fields except inside double quotes; a quoted field loses its
-    surrounding quotes and ``""`` inside it becomes one quote. Trailing empty
+    The separator (one character) counts except inside double quotes; a quoted field
+    loses its surrounding quotes and ``""`` inside it becomes one quote. Trailing empty
     fields are kept, so ``size`` of the result is the field count.
 
     The line is cut at its quotes: every second piece lies outside them, and only there
-    commas become line feeds, which a line cannot hold, to split on. The work grows
+    separators become line feeds, which a line cannot hold, to split on. The work grows
     with the length of the line.
     """
     pieces = F.transform(F.split(c, '"', -1),
-                         lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ",", "\n")).otherwise(piece))
+                         lambda piece, i: F.when(i % 2 == 0, F.translate(piece, separator, "\n")).otherwise(piece))
 
     def unquoted(f: Column) -> Column:
         inner = F.substring(f, F.lit(2), F.length(f) - 2)

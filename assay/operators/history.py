@@ -108,6 +108,17 @@ def kept_rows(feed: DataFrame, spec: HistorySpec = CUSTOMER, file_column: str =
     return kept.withColumn(LOAD_TIME, F.col(time_column)).withColumn(LOAD_ID, F.col(file_column))
 
 
+def kept_by_time(rows: DataFrame, time_column: str, spec: HistorySpec) -> DataFrame:
+    """The row each load keeps per key when every value of ``time_column`` is one load.
+
+    Repeated rows count once; of different rows of one key and time the greatest
+    values are kept.
+    """
+    values = [F.col(c) for c in spec.value_columns if c not in spec.keys]
+    kept = rows.groupBy(*spec.keys, F.col(time_column).alias(LOAD_TIME)).agg(F.max(F.struct(*values)).alias("_kept"))
+    return kept.select(*spec.keys, "_kept.*", LOAD_TIME, F.col(LOAD_TIME).cast("string").alias(LOAD_ID))
+
+
 def first_load(feed: DataFrame, file_column: str = "file_name",
                time_column: str = "batch_ts") -> DataFrame:
     """The rows of the file with the smallest load time (ties to the smaller name).
@@ -456,6 +467,26 @@ def tracked_change_counts(history: DataFrame, spec: HistorySpec = CUSTOMER) -> D
     return totals.select(F.inline(rows))
 
 
+def keys_changed_per_month(history: DataFrame, columns: dict[str, str], total: str,
+                           spec: HistorySpec = CUSTOMER) -> DataFrame:
+    """Per month: how many keys got a version that differs from the one before it.
+
+    ``columns`` maps each watched history column to the name of its count; ``total``
+    counts the keys with a change in any of them. The month is that of the changing
+    version's start. A key counts once per month and column; months without a change
+    give no row.
+    """
+    keys = [spec.h(k) for k in spec.keys]
+    order = Window.partitionBy(*keys).orderBy("start_date")
+    changed = {name: (F.row_number().over(order) > 1) & ~F.lag(F.col(c)).over(order).eqNullSafe(F.col(c))
+               for c, name in columns.items()}
+    versions = history.select(*keys, "start_date", *columns).distinct().select(
+        *keys, F.trunc("start_date", "month").alias("month"), *[flag.alias(name) for name, flag in changed.items()])
+    per_key = versions.where(" OR ".join(f"`{name}`" for name in changed)).groupBy("month", *keys).agg(
+        *[F.max(name).alias(name) for name in changed])
+    return per_key.groupBy("month").agg(F.count("*").alias(total), *[F.count_if(F.col(n)).alias(n) for n in changed])
+
+
 def history_diff(before: DataFrame, after: DataFrame, spec: HistorySpec = CUSTOMER) -> DataFrame:
     """Versions that differ between two histories, matched on key and start.
 

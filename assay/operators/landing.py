@@ -19,6 +19,11 @@ BOM = "\ufeff"
 # The column list a staff extract must carry, in its usual order.
 STAFF_HEADER = ("emp_id", "first_name", "last_name", "gender", "salary", "dept_code", "city",
                 "hire_date")
+DATE_PATTERNS = ("dd/MM/yyyy",)
+
+# What some extracts call a column, and its usual name; date patterns that repairs also read.
+RENAMED_COLUMNS = {"dept": "dept_code"}
+REPAIRED_DATE_PATTERNS = (*DATE_PATTERNS, "yyyy/MM/dd")
 
 
 def under(lines: DataFrame, prefix: str) -> DataFrame:
@@ -71,28 +76,60 @@ def judge_staff_lines(lines: DataFrame, expected: Sequence[str] = STAFF_HEADER)
         F.size("_fields").alias("_n"),
         *[F.when(positions[n] > 0, F.try_element_at(F.col("_fields"), positions[n])).alias(n)
           for n in expected])
-    emp_ok = F.col("emp_id").rlike(r"^[0-9]+$")
-    sal_ok = F.col("salary").rlike(r"^(-?[0-9]+)?$")
-    date_ok = (F.col("hire_date") == F.lit("")) | strict_date(F.col("hire_date")).isNotNull()
     reason = (F.when(~F.col("_header_ok"), F.lit("header"))
               .when(F.col("_n") != len(expected), F.lit("field_count"))
-              .when(~F.coalesce(emp_ok, F.lit(False)), F.lit("emp_id"))
-              .when(~F.coalesce(sal_ok, F.lit(False)), F.lit("salary"))
-              .when(~F.coalesce(date_ok, F.lit(False)), F.lit("hire_date")))
+              .otherwise(_bad_staff_field(DATE_PATTERNS)))
     return bound.select("file_name", "line_no", "line", reason.alias("reason"), *expected)
 
 
-def accepted_staff_rows(judged: DataFrame) -> DataFrame:
-    """Accepted lines as typed rows: empty fields NULL, other text unchanged."""
+def _hire_date(patterns: Sequence[str]) -> Column:
+    return F.coalesce(*[strict_date(F.col("hire_date"), p) for p in patterns])
+
+
+def _bad_staff_field(patterns: Sequence[str]) -> Column:
+    """The first of emp_id, salary and hire_date whose text cannot be loaded, else NULL."""
+    emp_ok = F.col("emp_id").rlike(r"\A[0-9]+\z")
+    sal_ok = F.col("salary").rlike(r"\A(-?[0-9]+)?\z")
+    date_ok = (F.col("hire_date") == F.lit("")) | _hire_date(patterns).isNotNull()
+    return (F.when(~F.coalesce(emp_ok, F.lit(False)), F.lit("emp_id"))
+            .when(~F.coalesce(sal_ok, F.lit(False)), F.lit("salary"))
+            .when(~F.coalesce(date_ok, F.lit(False)), F.lit("hire_date")))
+
+
+def _typed_staff_fields(patterns: Sequence[str]) -> list[Column]:
     def text(c: str) -> Column:
         return F.when(F.col(c) != F.lit(""), F.col(c))
+    return [text(c).try_cast("bigint").alias(c) if c in ("emp_id", "salary")
+            else _hire_date(patterns).alias(c) if c == "hire_date" else text(c).alias(c) for c in STAFF_HEADER]
+
+
+def accepted_staff_rows(judged: DataFrame) -> DataFrame:
+    """Accepted lines as typed rows: empty fields NULL, other text unchanged."""
     return judged.where(F.col("reason").isNull()).select(
-        "file_name", F.col("line_no").cast("int").alias("line_no"),
-        text("emp_id").try_cast("bigint").alias("emp_id"),
-        text("first_name").alias("first_name"), text("last_name").alias("last_name"),
-        text("gender").alias("gender"), text("salary").try_cast("bigint").alias("salary"),
-        text("dept_code").alias("dept_code"), text("city").alias("city"),
-        strict_date(text("hire_date")).alias("hire_date"))
+        "file_name", F.col("line_no").cast("int").alias("line_no"), *_typed_staff_fields(DATE_PATTERNS))
+
+
+def repaired_staff_rows(rejected: DataFrame, headers_: DataFrame) -> DataFrame:
+    """The rejected lines that load once known faults are repaired, with their first reason.
+
+    Renamed columns are bound under their usual name and unexpected ones ignored, as long
+    as every usual name occurs exactly once. A line that does not have its header's number
+    of fields is split at '|' instead of commas. Dates may also be written year first.
+    """
+    names = F.transform("header", lambda n: F.coalesce(
+        *[F.when(n == F.lit(old), F.lit(new)) for old, new in RENAMED_COLUMNS.items()], n))
+    readable = F.forall(F.array(*[F.lit(n) for n in STAFF_HEADER]),
+                        lambda n: F.size(F.filter("names", lambda x: x == n)) == 1)
+    heads = headers_.select("file_name", names.alias("names")).where(readable)
+    split = rejected.join(heads, "file_name").select(
+        "*", split_csv_line(F.col("line")).alias("commas"), split_csv_line(F.col("line"), "|").alias("bars"))
+    width = F.size("names")
+    fields = split.withColumn("fields", F.when(F.size("commas") == width, F.col("commas")).otherwise(F.col("bars")))
+    bound = fields.where(F.size("fields") == width).select(
+        "file_name", "line_no", "reason",
+        *[F.try_element_at("fields", F.array_position("names", n).cast("int")).alias(n) for n in STAFF_HEADER])
+    return bound.where(_bad_staff_field(REPAIRED_DATE_PATTERNS).isNull()).select(
+        "file_name", "line_no", "reason", *_typed_staff_fields(REPAIRED_DATE_PATTERNS))
 
 
 def rejected_staff_lines(judged: DataFrame) -> DataFrame:

@@ -97,6 +97,12 @@ def full_row_reconcile(source: DataFrame, target: DataFrame, columns: Sequence[s
         F.abs(diff).cast("bigint").alias("copies"))
 
 
+def repairs(expected: DataFrame, actual: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The inserts and deletes, with their number of copies, that turn ``actual`` into ``expected``."""
+    action = F.when(F.col("side") == "source_only", F.lit("insert")).otherwise(F.lit("delete"))
+    return full_row_reconcile(expected, actual, columns).select(*columns, action.alias("action"), "copies")
+
+
 def grouped_count_check(source: DataFrame, target: DataFrame, group_by: Sequence[str]) -> DataFrame:
     """Row counts per group on both sides, their difference and a status per group."""
     counts = side_counts(source, target, group_by)

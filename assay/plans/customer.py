@@ -46,15 +46,16 @@ def store_history(history: DataFrame, path: str) -> DataFrame:
     return history.sparkSession.read.parquet(path)
 
 
-def replay_stored(spark: SparkSession, kept: DataFrame, history: DataFrame | None, out_dir: str) -> DataFrame:
+def replay_stored(spark: SparkSession, kept: DataFrame, history: DataFrame | None, out_dir: str,
+                  spec: hist.HistorySpec = CUSTOMER) -> DataFrame:
     """Apply loads to a history, storing the change plan first and the history second.
 
     The plan (one row per change) feeds both the new versions and the closes, so it
     is written once under ``out_dir/plan`` instead of being computed twice.
     """
-    hist.plan_changes(kept, history, CUSTOMER).write.mode("errorifexists").parquet(f"{out_dir}/plan")
+    hist.plan_changes(kept, history, spec).write.mode("errorifexists").parquet(f"{out_dir}/plan")
     changes = spark.read.parquet(f"{out_dir}/plan")
-    return store_history(hist.apply_changes(history, changes, CUSTOMER), f"{out_dir}/history")
+    return store_history(hist.apply_changes(history, changes, spec), f"{out_dir}/history")
 
 
 # ---------------------------------------------------------------- one load
@@ -253,6 +254,13 @@ def feed_file_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.file_lateness(_feed(spark, tables_dir), "file_name", "updated_at", "batch_ts", 24)
 
 
+def customer_contact_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: customers whose e-mail or phone changed from one version to the next."""
+    return hist.keys_changed_per_month(
+        _history(spark, tables_dir), {"target_email": "email_customers", "target_phone": "phone_customers"},
+        "customers", CUSTOMER)
+
+
 def history_version_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month: customer versions opened and closed, to see how fast the history grows."""
     return hist.versions_per_month(_history(spark, tables_dir))

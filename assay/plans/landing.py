@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from assay.operators import landing
 from assay.plans.tables import load
-from assay.session import path_exists
+from assay.session import fresh_dir, path_exists
 from assay.sources.files import read_lines
 
 STAFF_PREFIX = "landing/staff/"
@@ -157,6 +157,29 @@ def _relative(path: str, root: str) -> str:
     return bare[len(bare_root):].lstrip("/") if bare.startswith(bare_root) else path
 
 
+def recover_lines(spark: SparkSession, lines: DataFrame, state_dir: str) -> DataFrame:
+    """Append the quarantined lines that known repairs make readable to ``state_dir/staff``.
+
+    Lines already there are left out, so a repeated run adds nothing. Those that still
+    fail go to a new folder under ``state_dir/quarantine``. Returns the whole staff table.
+    """
+    rejected = landing.rejected_staff_lines(landing.judge_staff_lines(lines))
+    repaired = landing.repaired_staff_rows(rejected, landing.headers(lines))
+    staff, line = f"{state_dir}/staff", ["file_name", "line_no"]
+    reader = spark.read.schema(repaired.schema)
+    new = repaired.join(reader.parquet(staff).select(*line), line, "left_anti") if path_exists(spark, staff) else repaired
+    new.select(*repaired.columns).write.mode("append").parquet(staff)
+    stored = reader.parquet(staff)
+    rejected.join(stored.select(*line), line, "left_anti").write.parquet(f"{state_dir}/quarantine/{uuid.uuid4().hex}")
+    return stored
+
+
+def quarantined_line_recovery(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Quarantined staff lines that load with renamed or extra columns, '|' as the
+    delimiter or year-first dates allowed."""
+    return recover_lines(spark, _staff_lines(spark, tables_dir), state_dir or fresh_dir(spark, "staff-recovery"))
+
+
 REASONS = ("header", "field_count", "emp_id", "salary", "hire_date")
 
 

@@ -8,6 +8,8 @@ comparison.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from assay.operators.reconcile import SOURCE, TARGET, failure_sample, status_of,
 from assay.plans.results import append_results, new_run_id, results_dir
 from assay.plans.suite import ReconcileSpec
 from assay.plans.suite import reconcile as reconcile_suite
+from assay.plans.table_history import load_table_history
 from assay.plans.tables import load, table_path
 from assay.session import fresh_dir, path_exists
 from assay.sources.files import read_parquet
@@ -28,6 +31,7 @@ AUDIT = ["created_date", "updated_date", "hash_key", "batch_id"]
 RUN_AUDIT = ["batch_id", "hash_key", "updated_at", "loaded_at"]
 TARGET_NULL_COLUMNS = ["first_name", "last_name", "full_name", "gender_code", "salary", "dept_code",
                        "dept_name", "work_city", "blood_group", "hire_dt", "email"]
+HIRE_DATE_PATTERNS = ("dd/MM/yyyy", "MM/dd/yyyy", "yyyy-MM-dd", "yyyy/MM/dd", "dd-MM-yyyy", "dd.MM.yyyy", "yyyyMMdd")
 PRE_TRANSFORM_SQL = ("SELECT emp_id, upper(trim(work_city)) AS city FROM t "
                      "WHERE work_city IS NOT NULL")
 
@@ -154,6 +158,11 @@ def date_format_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.bad_dates(load(spark, tables_dir, "staff_source"), "hire_date", "dd/MM/yyyy", [KEY])
 
 
+def date_pattern_profile(spark: SparkSession, tables_dir: str, patterns: Sequence[str] = HIRE_DATE_PATTERNS) -> DataFrame:
+    """How many hire dates fit each pattern, and how many only that one."""
+    return quality.date_pattern_profile(load(spark, tables_dir, "staff_source"), "hire_date", patterns)
+
+
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, NULLs, blanks, distinct values, min and max of every extract column."""
     return quality.column_profile(load(spark, tables_dir, "staff_source"))
@@ -408,6 +417,41 @@ def transform_validation_run(spark: SparkSession, tables_dir: str, out_dir: str
     return out.select("check", "subject", "status", "failed_count")
 
 
+# ---------------------------------------------------------------- repair and history
+
+def expected_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that the load rules make of the extract."""
+    source = load(spark, tables_dir, "staff_source").where(positive_salary())
+    depts = load(spark, tables_dir, "dept_lookup").select("dept_code", "dept_name")
+    genders = (load(spark, tables_dir, "code_mappings").where(F.col("mapping_name") == "gender")
+               .groupBy(F.col("source_value").alias("gender")).agg(F.min_by("target_value", "mapping_id").alias("gender_code")))
+    return source.join(depts, "dept_code", "left").join(genders, "gender", "left").select(
+        KEY, "first_name", "last_name", transforms.concat_parts(["first_name", "last_name"], " ").alias("full_name"),
+        "gender_code", "salary", "dept_code", "dept_name", F.col("city").alias("work_city"), "blood_group",
+        strict_date(F.col("hire_date")).alias("hire_dt"), "email")
+
+
+def load_repair(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The rows to delete from and insert into the load so that it holds what the rules demand.
+
+    The repaired table is written to a new folder; the load itself stays as it is.
+    """
+    path = out_dir or fresh_dir(spark, "staff-repaired")
+    expected_load(spark, tables_dir).write.mode("errorifexists").parquet(path)
+    repaired = spark.read.parquet(path)
+    return reconcile.repairs(repaired, load(spark, tables_dir, "staff_target"), repaired.columns)
+
+
+STAFF_HISTORY = {"key_columns": ["emp_id", "dept_code"], "time_column": "updated_at",
+                 "tracked_columns": ["first_name", "last_name", "salary", "city", "blood_group"]}
+
+
+def history_load(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The extract's type 2 history per employee and department, every column included."""
+    return load_table_history(spark, load(spark, tables_dir, "staff_source"), STAFF_HISTORY,
+                              state_dir or fresh_dir(spark, "staff-history"))
+
+
 # ---------------------------------------------------------------- learned checks
 
 def constraint_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
