@@ -2,23 +2,29 @@
 
 State lives in one folder:
 
-* ``versions/<step>-<id>/`` - the whole history after a step, written once;
-* ``log/`` - one row per applied file: its name and load time, the step and the
-  history version that contains it, and rows inserted, closed and carried.
-
-A step applies the next files (at most ``files_per_step``, in load-time order) to
-the latest logged version: it stores the step's change plan
-(:func:`assay.operators.history.plan_changes`) under ``plans/``, writes the new
-history from it to a new version folder, and only then appends the files, with
-their counts from the same plan, to the log. The log append is the commit: a stop before it leaves an unreferenced folder
-that the next run ignores, so a rerun resumes with the first unlogged file and
-never applies a file twice. Each version is read back from storage, which also
-cuts the lineage between steps.
+* ``versions/<step>-<id>/`` - what a step wrote: the open versions after it
+  (``_open=true``) and the versions it closed (``_open=false``);
+* ``log/`` - one row per applied file: its name and load time, the step and its folder,
+  and rows inserted, closed and carried.
+
+Closed versions never change, so each is written once: the history is the open part of
+the last logged step and the closed parts of all. The first step also takes over the
+closed versions of the starting history.
+
+A step applies the next files (at most ``files_per_step``, in load-time order) to the
+open versions: it stores the step's change plan
+(:func:`assay.operators.history.plan_changes`) under ``plans/``, writes its folder from
+it, and only then appends the files, with their counts from the same plan, to the log.
+The log append is the commit: a stop before it leaves an unreferenced folder that the
+next run ignores, so a rerun resumes with the first unlogged file and never applies a
+file twice. Open versions are read back from storage, which also cuts the lineage
+between steps.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,6 +52,27 @@ def read_log(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
+def step_folders(log: DataFrame | None) -> list[str]:
+    """The folders of the logged steps, in order."""
+    if log is None:
+        return []
+    return [r["version"] for r in log.select("step", "version").distinct().orderBy("step").collect()]
+
+
+def _stored(spark: SparkSession, parts: Sequence[str], initial: DataFrame) -> DataFrame:
+    """The rows of those ``parts`` that exist; a step without such rows has no folder for them."""
+    found = [p for p in parts if path_exists(spark, p)]
+    return spark.read.parquet(*found) if found else initial.limit(0)
+
+
+def stored_history(spark: SparkSession, state_dir: str, initial: DataFrame) -> DataFrame:
+    """The history after the last logged step (``initial`` before the first)."""
+    folders = step_folders(read_log(spark, state_dir))
+    if not folders:
+        return initial
+    return _stored(spark, [f"{f}/_open=false" for f in folders] + [f"{folders[-1]}/_open=true"], initial)
+
+
 def pending_files(feed: DataFrame, after, log: DataFrame | None,
                   file_column: str = "file_name", time_column: str = "batch_ts") -> list[tuple]:
     """Files newer than ``after`` and not logged, in load-time order (file metadata only)."""
@@ -68,14 +95,14 @@ def refresh_history(spark: SparkSession, history: DataFrame, feed: DataFrame, st
     early (the next call resumes).
     """
     log = read_log(spark, state_dir)
-    if log is not None and log.limit(1).count() > 0:
-        last = log.orderBy(F.col("step").desc()).limit(1).collect()[0]
-        current = spark.read.parquet(last["version"])
-        step = int(last["step"])
-    else:
-        current, step = history, 0
+    folders = step_folders(log)
+    current = _stored(spark, [f"{folders[-1]}/_open=true"], history) if folders else history
+    step = len(folders)
     latest_start = after if after is not None else history.agg(F.max("start_date")).collect()[0][0]
     todo = pending_files(feed, latest_start, log)
+    rows_before = 0
+    if todo:
+        rows_before = history.count() + (log.agg(F.coalesce(F.sum("inserted"), F.lit(0))).first()[0] if folders else 0)
     steps_run = 0
     for begin in range(0, len(todo), files_per_step):
         if max_steps is not None and steps_run >= max_steps:
@@ -90,8 +117,9 @@ def refresh_history(spark: SparkSession, history: DataFrame, feed: DataFrame, st
         plan_path = f"{state_dir}/plans/{tag}"
         hist.plan_changes(kept, current, spec).write.mode("errorifexists").parquet(plan_path)
         changes = spark.read.parquet(plan_path)
-        hist.apply_changes(current, changes, spec).write.mode("errorifexists").parquet(version)
-        rows_before = current.count()
+        is_open = F.coalesce(F.col("active_status") == "Y", F.lit(False))
+        (hist.apply_changes(current, changes, spec).withColumn("_open", is_open)
+         .write.mode("errorifexists").partitionBy("_open").parquet(version))
         effects = hist.effects_of(changes)
         files = spark.createDataFrame([(n, t) for n, t in chunk], f"{LOAD_ID} STRING, {LOAD_TIME} TIMESTAMP_NTZ")
         per_file = files.join(F.broadcast(effects.select(LOAD_ID, "inserted", "closed")), LOAD_ID, "left")
@@ -104,9 +132,10 @@ def refresh_history(spark: SparkSession, history: DataFrame, feed: DataFrame, st
             F.coalesce("closed", F.lit(0)).cast("bigint").alias("closed"),
             (before - F.coalesce("closed", F.lit(0))).cast("bigint").alias("carried"))
         entries.coalesce(1).write.mode("append").parquet(f"{state_dir}/log")
-        current = spark.read.parquet(version)
+        current = _stored(spark, [f"{version}/_open=true"], history)
+        rows_before += changes.count()
         steps_run += 1
     log = read_log(spark, state_dir)
     if log is None:
         log = spark.createDataFrame([], LOG_SCHEMA)
-    return RefreshResult(history=current, log=log, steps_run=steps_run)
+    return RefreshResult(history=stored_history(spark, state_dir, history), log=log, steps_run=steps_run)

@@ -20,7 +20,7 @@ from assay.functions import all_same
 from assay.operators.feed import completeness_by_file
 from assay.operators.history import CUSTOMER, HistorySpec
 from assay.plans.landing import ACCEPTED_SCHEMA, FILES_SCHEMA, LINES_SCHEMA, _committed, ingest_lines
-from assay.plans.refresh import read_log, refresh_history
+from assay.plans.refresh import refresh_history, stored_history
 from assay.session import path_exists
 
 
@@ -60,8 +60,8 @@ def history_stream_load(spark: SparkSession, feed_folder: str, feed_schema: str,
 
     Each micro-batch is applied by :func:`assay.plans.refresh.refresh_history`:
     files already in its log are skipped (a replayed batch changes nothing), new
-    ones are loaded in load-time order into a new history version that the log
-    append publishes whole. The latest version is :func:`current_history`.
+    ones are loaded in load-time order, and the log append publishes what they change.
+    The whole history is :func:`current_history`.
     """
     latest_start = history.agg(F.max("start_date")).collect()[0][0]
 
@@ -77,12 +77,8 @@ def history_stream_load(spark: SparkSession, feed_folder: str, feed_schema: str,
 
 
 def current_history(spark: SparkSession, state_dir: str, initial: DataFrame) -> DataFrame:
-    """The latest published history version (``initial`` before any file is applied)."""
-    log = read_log(spark, state_dir)
-    if log is None or log.limit(1).count() == 0:
-        return initial
-    last = log.orderBy(F.col("step").desc()).limit(1).collect()[0]
-    return spark.read.parquet(last["version"])
+    """The history as last published (``initial`` before any file is applied)."""
+    return stored_history(spark, state_dir, initial)
 
 
 # ---------------------------------------------------------------- feed quality
