@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from assay.llm.hashed_words import INVERSE, MULTIPLIER
 from assay.llm.texts import fresh_name, map_texts, text_bytes
 from assay.session import fresh_dir
 
@@ -19,15 +20,20 @@ MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 # A line in more documents of one host than this is boilerplate.
 MAX_DOCUMENTS_PER_LINE = 20
-# Documents differ around boilerplate; lines whose documents mostly have the same
-# neighbouring lines come from copies of one document, which this rule leaves alone.
-MIN_CONTEXT_PERCENT = 80
+# Only documents that differ in the rest of their text count, so that copies and near
+# copies of one document, which this rule leaves alone, count as one. Samples of the word
+# pairs in the rest tell them apart: a document differs if it is the first to have more
+# than a third of its samples.
+SAMPLES = 16
+MIN_OWN_SAMPLES = 6
 # A document is depleted when boilerplate holds more of its words than this.
 MAX_REMOVED_PERCENT = 75
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-LINE = T.StructType([T.StructField("line", T.LongType()), T.StructField("around", T.LongType()),
-                     T.StructField("words", T.LongType())])
+LINE = T.StructType([T.StructField("line", T.LongType()), T.StructField("words", T.LongType())])
+SAMPLE = T.StructType([T.StructField("value", T.LongType()), T.StructField("at", T.IntegerType()),
+                       T.StructField("other", T.LongType())])
+NO_PAIR = 1 << 32  # the sample of a text without words
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -59,21 +65,47 @@ def same_key(line: Column) -> Column:
     return F.xxhash64(F.trim(F.regexp_replace(lower, r"[\x20\x09-\x0D]+", " ")))
 
 
+def pair_samples(lines: list[list[bytes]]) -> list[dict]:
+    """Per hash function the least value of all word pairs, its line's index, and the least in the other lines.
+
+    Two texts agree in a sample with the chance that a word pair of either is in both.
+    """
+    import xxhash
+    if not lines:
+        return []
+    codes = {word: xxhash.xxh64_intdigest(word) for line in lines for word in line}
+    words = np.fromiter((codes[word] for line in lines for word in line), np.uint64)
+    starts = np.cumsum([0, *map(len, lines)])
+    following = np.append(words[1:], np.uint64(0))
+    following[starts[1:] - 1] = 0
+    pairs = words * np.uint64(MULTIPLIER) + following
+    pairs ^= pairs >> np.uint64(29)
+    found = []
+    for i in range(1, SAMPLES + 1):
+        values = (pairs + np.uint64(i * INVERSE % 2**64)) * np.uint64(MULTIPLIER)
+        values ^= values >> np.uint64(32)
+        values *= np.uint64(MULTIPLIER)
+        least = np.minimum.reduceat(values >> np.uint64(32), starts[:-1])
+        at = int(least.argmin())
+        value, least[at] = int(least[at]), NO_PAIR
+        found.append({"value": value, "at": at, "other": int(least.min())})
+    return found
+
+
 def rule_counts(text: bytes) -> tuple:
-    """The counts named in ``COUNTS``, and per distinct line its key, context and words."""
+    """The counts named in ``COUNTS``, per distinct line its key and words, the samples and a hash of the text."""
+    import xxhash
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
-    keys = list(map(line_key, lines))
     sizes: Counter = Counter()
-    around: dict[int, int] = {}
-    for i, (key, line) in enumerate(zip(keys, lines)):
-        sizes[key] += len(line.split())
-        if key not in around:
-            before, after = keys[i - 1] if i else 0, keys[i + 1] if i + 1 < len(keys) else 0
-            around[key] = hash((before, after))
+    distinct: dict[int, list[bytes]] = {}
+    for line in lines:
+        key, parts = line_key(line), line.lower().split()
+        sizes[key] += len(parts)
+        distinct.setdefault(key, parts)
     return (len(words), len(b"".join(words).decode()), sum(text.count(bytes([c])) for c in SYMBOLS),
-            len(lines) - len(set(lines)), repeated_words(words),
-            [{"line": k, "around": around[k], "words": n} for k, n in sizes.items()])
+            len(lines) - len(set(lines)), repeated_words(words), [{"line": k, "words": n} for k, n in sizes.items()],
+            pair_samples(list(distinct.values())), xxhash.xxh64_intdigest(text) >> 1)
 
 
 def verdict_column(docs: DataFrame) -> str:
@@ -91,7 +123,8 @@ def judged_documents(docs: DataFrame, keep: list[str], host: str, text: str) ->
     row, source = fresh_name(docs.columns, "row_number"), fresh_name(docs.columns, "row_host")
     numbered = docs.withColumn(row, F.monotonically_increasing_id()).withColumn(
         source, F.coalesce(F.col(f"`{host}`").cast("string"), F.lit("")))
-    fields = T.StructType([*(T.StructField(c, T.LongType()) for c in COUNTS), T.StructField("lines", T.ArrayType(LINE))])
+    fields = T.StructType([*(T.StructField(c, T.LongType()) for c in COUNTS), T.StructField("lines", T.ArrayType(LINE)),
+                           T.StructField("samples", T.ArrayType(SAMPLE)), T.StructField("version", T.LongType())])
 
     def prepare():
         def compute(texts: pa.Array) -> list:
@@ -103,11 +136,19 @@ def judged_documents(docs: DataFrame, keep: list[str], host: str, text: str) ->
     counted = spark.read.parquet(folder)
 
     lines = counted.select(row, source, F.explode(f"{rules}.lines").alias("l")).select(row, source, "l.*")
-    boilerplate = (lines.groupBy(source, "line", "around").agg(F.count("*").alias("n"))
-                   .groupBy(source, "line").agg(F.sum("n").alias("documents"), F.count("*").alias("contexts"))
-                   .where((F.col("documents") > MAX_DOCUMENTS_PER_LINE)
-                          & (100 * F.col("contexts") >= MIN_CONTEXT_PERCENT * F.col("documents")))
-                   .select(source, "line"))
+    # Stored, so that their size is known and the samples stay in place where these lines are few.
+    frequent = fresh_dir(spark, "frequent-lines")
+    (lines.groupBy(source, "line").agg(F.count("*").alias("documents")).where(F.col("documents") > MAX_DOCUMENTS_PER_LINE)
+     .select(source, "line").write.parquet(frequent))
+    rest = F.transform(f"{rules}.samples", lambda s: F.when(s["at"] == F.col("at"), s["other"]).otherwise(s["value"]))
+    boilerplate = (counted.select(source, rules, F.posexplode(f"{rules}.lines").alias("at", "l"))
+                   .select(source, "l.line", F.col(f"{rules}.version").alias("version"), rest.alias("rest"))
+                   .join(spark.read.parquet(frequent), [source, "line"])
+                   .select(source, "line", "version", F.posexplode("rest").alias("sample", "value"))
+                   .groupBy(source, "line", "sample", "value").agg(F.min("version").alias("version"))
+                   .groupBy(source, "line", "version").agg(F.count("*").alias("own")).where(F.col("own") >= MIN_OWN_SAMPLES)
+                   .groupBy(source, "line").agg(F.count("*").alias("differing"))
+                   .where(F.col("differing") > MAX_DOCUMENTS_PER_LINE).select(source, "line"))
     removed = (lines.join(boilerplate, [source, "line"]).groupBy(row)
                .agg(F.sum("words").alias("removed_words"), F.collect_list("line").alias("removed_lines")))
     failed = (F.col(f"{rules}.n_words") < MIN_WORDS) | (
@@ -124,8 +165,8 @@ def quality_verdicts(docs: DataFrame, keep: list[str], host: str = "source", tex
 
     A document fails the base rules with under 50 words, or with over half its words in
     3-word windows that it repeats. A line is boilerplate if more than 20 documents of
-    its host hold it between differing lines; a document with over three quarters of its
-    words in such lines is rejected too. Words end at ASCII white space.
+    its host hold it that differ in the rest of their text; a document with over three
+    quarters of its words in such lines is rejected too. Words end at ASCII white space.
 
     NULL and empty texts have no words and fail; a NULL host counts as the host with an
     empty name; repeated rows are counted and judged like any others.
