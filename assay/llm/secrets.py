@@ -38,6 +38,7 @@ LOWER, UPPER, DIGIT, JOINER, OTHER = 1, 2, 3, 4, 5
 SHAPE = np.array([LOWER if chr(b) in string.ascii_lowercase else UPPER if chr(b) in string.ascii_uppercase
                   else DIGIT if chr(b) in string.digits else JOINER if chr(b) in "+/_-" else OTHER if b > 127 else 0
                   for b in range(256)], np.uint8)
+SEPARATORS = "".join(chr(b) for b in range(128) if not SHAPE[b])
 
 
 @dataclass
@@ -249,6 +250,17 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return found + [(*m.span(), "hex") for m in LONG_HEX.finditer(text)]
 
 
+def left_over(text: str, start: int, end: int, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """What the spans ``taken`` leave of a tagged stretch, without separators at the ends of each part."""
+    found = []
+    for a, b, _ in [*sorted(s for s in taken if s[0] < end and s[1] > start), (end, end, "")]:
+        part = text[start:a].lstrip(SEPARATORS) if a > start else ""
+        if any(map(str.isalnum, part)):
+            found.append((a - len(part), a - len(part) + len(part.rstrip(SEPARATORS)), "tagged"))
+        start = max(start, b)
+    return found
+
+
 def masked(text: str, spans: list[tuple[int, int, str]]) -> str | None:
     """The text with each stretch covered by spans replaced by ``MASK``; None without spans."""
     parts, done = [], 0
@@ -278,15 +290,15 @@ def secret_spans(docs: DataFrame, keep: list[str], text: str = "text", into: str
         def compute(texts: pa.Array) -> list:
             raw = text_bytes(texts)
             whole = [t or "" for t in texts.to_pylist()]
-            spans = [pattern_spans(t) for t in whole]
+            fixed = [pattern_spans(t) for t in whole]
+            spans = [list(found) for found in fixed]
             tokens = tokens_of(raw)
             begins = np.cumsum([0, *(len(t) + 1 for t in raw)])
             for first, end in field.spans(tokens):
                 row = int(np.searchsorted(tokens.bounds, first, "right")) - 1
                 a, b = int(tokens.starts[first] - begins[row]), int(tokens.ends[end - 1] - begins[row])
                 a, b = len(raw[row][:a].decode()), len(raw[row][:b].decode())
-                if all(b <= x or a >= y for x, y, _ in spans[row]):
-                    spans[row].append((a, b, "tagged"))
+                spans[row] += left_over(whole[row], a, b, fixed[row])
             return [[[{"start": a, "end": b, "kind": k} for a, b, k in
                       sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))] for found in spans],
                     list(map(masked, whole, spans))]
