@@ -62,6 +62,8 @@ class Blocks(HTMLParser):
             self.end_block()
         if tag in VOID:
             return
+        if tag == "body":  # the end tag of the head may be left out
+            self.leave("head")
         if tag in CLOSED_BY_NEXT or tag not in INLINE and any(t == "p" for t, _ in self.path[-3:]):
             self.leave(tag if tag in CLOSED_BY_NEXT else "p", {"table", "ul", "ol", "dl", "select", "div", "article", "section"})
         names = [w for key, value in attrs if key in ("class", "id", "role") and value
@@ -83,10 +85,10 @@ class Blocks(HTMLParser):
         self.leave(tag)
 
     def handle_data(self, data):
-        if any(tag in UNSEEN for tag, _ in self.path[-2:]):
+        if any(tag in UNSEEN for tag, _ in self.path):
             return
         self.parts.append(data)
-        if any(tag == "a" for tag, _ in self.path[-3:]):
+        if any(tag == "a" for tag, _ in self.path):
             self.linked += len(data)
 
 
