@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay.llm import (decontaminate, page_text, pieces, quality_rules, repeats, secrets, shards, simhash, site_quality,
-                       token_counts)
+from assay.llm import (decontaminate, fill_in_middle, language, page_text, phrases, pieces, quality_rules, repeats,
+                       secrets, shards, simhash, site_quality, token_counts)
 from assay.llm.texts import read_documents
 
 
@@ -86,3 +86,24 @@ def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *[number(kind).alias(f"n_{kind}") for kind in secrets.KINDS[:3]],
                         F.sha2(written(F.filter("secrets.spans", lambda s: s["kind"] != "tagged")), 256).alias("base_sha256"),
                         written(F.col("secrets.spans")).alias("spans"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases of two and three words that stand together most."""
+    return phrases.collocations(read_documents(spark, tables_dir))
+
+
+def middle_last_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, and what its text is again."""
+    found = fill_in_middle.fill_in_middle(read_documents(spark, tables_dir), ["doc_id"])
+    return found.select("doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars",
+                        F.sha2("fim.output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restored(F.col("fim.output"), F.col("fim.form")), 256).alias("restored_sha256"))
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, learned from two thirds of the documents; the others are held out."""
+    docs = read_documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language.train_languages(docs.where(~held_out))
+    return language.predict_languages(docs.withColumn("held_out", held_out), model, ["doc_id", "held_out"])
