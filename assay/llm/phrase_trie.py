@@ -2,60 +2,66 @@
 
 from __future__ import annotations
 
-# Bytes of one number in a phrase's key; big-endian, so that keys sort as their numbers do.
-STEP = 4
-# A container with more entries is split by the next number of its phrases.
+# A container with more entries is split by the next byte of its phrases' numbers.
 BURST = 4096
 
 
 class PhraseTrie:
     """Counts of phrases, each given as the joined numbers of its words.
 
-    A container is a hash table from what is left of a phrase to its count; it lies under
-    the path of numbers that leads to it. All phrases start in one container per first
-    number. A container that grows too large bursts: the next number joins the path.
+    Numbers are big-endian, so phrases sort by their first words, and the trie's paths are
+    ranges of first words. A container is a hash table from the phrases of one path to
+    their counts. One that grows too large bursts: the next byte joins the path.
     """
 
     def __init__(self, burst: int = BURST):
         self.burst = burst
         self.containers: dict[bytes, dict[bytes, int]] = {}
-        self.inner: set[bytes] = set()
+        self.inner: set[bytes] = {b""}
         self.size = 0
 
+    def path_of(self, phrase: bytes) -> bytes:
+        length = 0
+        while phrase[:length] in self.inner:
+            length += 1
+        return phrase[:length]
+
     def add(self, phrases: list[bytes], counts: list[int]) -> None:
-        inner, containers = self.inner, self.containers
+        """Add sorted phrases, so that those of one container come in a row."""
+        path, box = None, {}
         for phrase, n in zip(phrases, counts):
-            path = phrase[:STEP]
-            while path in inner:
-                path = phrase[:len(path) + STEP]
-            box = containers.get(path)
-            if box is None:
-                box = containers[path] = {}
-            rest = phrase[len(path):]
-            if rest in box:
-                box[rest] += n
+            if path is None or not phrase.startswith(path):
+                path = self.path_of(phrase)
+                box = self.containers.setdefault(path, {})
+            if phrase in box:
+                box[phrase] += n
             else:
-                box[rest] = n
+                box[phrase] = n
                 self.size += 1
-                if len(box) > self.burst and len(rest) > STEP:
+                if len(box) > self.burst and len(path) < len(phrase):
                     self.split(path)
+                    path = None
 
     def split(self, path: bytes) -> None:
         self.inner.add(path)
-        for rest, n in self.containers.pop(path).items():
-            self.containers.setdefault(path + rest[:STEP], {})[rest[STEP:]] = n
+        for phrase, n in self.containers.pop(path).items():
+            self.containers.setdefault(phrase[:len(path) + 1], {})[phrase] = n
 
     def spill(self, keep: int = 0) -> tuple[list[bytes], list[int]]:
         """Take out whole containers, the largest first, until ``keep`` entries are left.
 
         Returns one sorted run: the phrases in the order of their numbers, and their counts.
         """
-        run = []
+        taken = []
         for path in sorted(self.containers, key=lambda p: len(self.containers[p]), reverse=True):
             if self.size <= keep:
                 break
+            taken.append(path)
+            self.size -= len(self.containers[path])
+        phrases, counts = [], []
+        for path in sorted(taken):  # no path begins with another
             box = self.containers.pop(path)
-            self.size -= len(box)
-            run += [(path + rest, n) for rest, n in box.items()]
-        run.sort()
-        return [phrase for phrase, _ in run], [n for _, n in run]
+            run = sorted(box)
+            phrases += run
+            counts += map(box.__getitem__, run)
+        return phrases, counts

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assay.llm.phrase_trie import STEP, PhraseTrie
+from assay.llm.phrase_trie import PhraseTrie
 from assay.llm.texts import slices, text_bytes
 from assay.session import fresh_dir
 
@@ -73,9 +73,9 @@ def filter_of(phrases: DataFrame) -> np.ndarray:
     """A bit for each phrase at a place given by its hash; always ``FILTER_BITS`` long."""
     place = phrase_hash(F.col("lang"), F.col("phrase")).bitwiseAND(F.lit(FILTER_BITS - 1))
     words = (phrases.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits")).toPandas())
+             .agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits")).toArrow())
     found = np.zeros(FILTER_BITS // 64, np.uint64)
-    found[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    found[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return found
 
 
@@ -99,13 +99,14 @@ def frequent_starts(numbers: np.ndarray, hashes: np.ndarray, lang: np.uint64, le
 
 def counted(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of some columns of numbers, in order, and how often each comes."""
-    codes = columns[0]
-    for i, column in enumerate(columns[1:]):
-        if i:
-            codes = np.unique(codes, return_inverse=True)[1]
-        codes = (codes << 32) | column
-    _, first, counts = np.unique(codes, return_index=True, return_counts=True)
-    return np.column_stack([c[first] for c in columns]), counts
+    bits = int(max(c.max() for c in columns)).bit_length()
+    if bits * len(columns) < 64:
+        codes = columns[0]
+        for column in columns[1:]:
+            codes = (codes << bits) | column
+        codes, counts = np.unique(codes, return_counts=True)
+        return np.column_stack([(codes >> (bits * i)) & ((1 << bits) - 1) for i in reversed(range(len(columns)))]), counts
+    return np.unique(np.column_stack(columns), axis=0, return_counts=True)
 
 
 class PhraseCounter:
@@ -133,7 +134,7 @@ class PhraseCounter:
         if len(at):
             phrases, counts = counted([numbers[at + i] for i in range(self.length)])
             keys = np.column_stack([np.full(len(phrases), language), phrases]).astype(">u4")
-            self.trie.add(keys.view(f"V{keys.shape[1] * STEP}").ravel().tolist(), counts.tolist())
+            self.trie.add(keys.view(f"V{keys.shape[1] * 4}").ravel().tolist(), counts.tolist())
 
     def spill(self, keep: int = 0) -> pa.RecordBatch:
         phrases, counts = self.trie.spill(keep)

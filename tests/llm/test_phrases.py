@@ -85,7 +85,7 @@ def test_trie_bursts_and_spills_sorted_runs():
     for _ in range(300):
         batch = [b"".join(rng.randrange(5).to_bytes(4, "big") for _ in range(4)) for _ in range(20)]
         seen.update(batch)
-        trie.add(batch, [1] * len(batch))
+        trie.add(sorted(batch), [1] * len(batch))
         if trie.size > 200:
             keys, counts = trie.spill(100)
             assert keys == sorted(set(keys)) and trie.size <= 100
