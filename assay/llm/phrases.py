@@ -27,6 +27,8 @@ GAP = b"\xff"
 READ_BYTES = 4 << 20
 HELD_PHRASES = 1 << 20
 HELD_WORDS = 1 << 20
+# Phrases that leave a task in one run, apart from the rest of a container.
+RUN_PHRASES = 1 << 17
 # Bits of the filter of frequent phrases that each task gets. A full filter lets more
 # phrases through to be counted; it never loses one.
 FILTER_BITS = 1 << 26
@@ -136,8 +138,14 @@ class PhraseCounter:
             keys = np.column_stack([np.full(len(phrases), language), phrases]).astype(">u4")
             self.trie.add(keys.view(f"V{keys.shape[1] * 4}").ravel().tolist(), counts.tolist())
 
-    def spill(self, keep: int = 0) -> pa.RecordBatch:
-        phrases, counts = self.trie.spill(keep)
+    def spill(self, keep: int = 0) -> Iterator[pa.RecordBatch]:
+        """Sorted runs of the largest parts of the trie, until ``keep`` phrases are left."""
+        while self.trie.size > keep:
+            yield self.run(*self.trie.spill(max(keep, self.trie.size - RUN_PHRASES)))
+        if not keep:
+            self.trie, self.words, self.langs = PhraseTrie(), WordNumbers(), WordNumbers()
+
+    def run(self, phrases: list[bytes], counts: list[int]) -> pa.RecordBatch:
         numbers = np.frombuffer(b"".join(phrases), ">u4").astype(np.int64).reshape(-1, self.length + 1)
         names = pa.array(self.words.names, pa.binary())
         words = [names.take(pa.array(numbers[:, i])) for i in range(1, self.length + 1)]
@@ -151,8 +159,6 @@ class PhraseCounter:
             prefix = pc.if_else(hot, joined(*words[:2]), prefix)
             rest = pc.if_else(hot, joined(nothing, *words[2:]), rest)
         texts = [x.cast(pa.string()) for x in (lang, prefix, rest)]
-        if not keep:
-            self.trie, self.words, self.langs = PhraseTrie(), WordNumbers(), WordNumbers()
         return pa.RecordBatch.from_arrays([*texts, pa.array(counts, pa.int64())], names=["lang", "prefix", "rest", "n"])
 
 
@@ -176,10 +182,10 @@ def phrase_counts(texts: DataFrame, length: int, known: np.ndarray | None, hot:
                 for lang, group in groups.items():
                     counter.read(lang, group)
                 if len(counter.words.names) > HELD_WORDS:
-                    yield counter.spill()
+                    yield from counter.spill()
                 elif counter.trie.size > HELD_PHRASES:
-                    yield counter.spill(HELD_PHRASES // 2)
-        yield counter.spill()
+                    yield from counter.spill(HELD_PHRASES // 2)
+        yield from counter.spill()
 
     runs = texts.select("lang", "text").mapInArrow(run, COUNTS)
     return (runs.repartition("lang", "prefix").groupBy("lang", "prefix", "rest").agg(F.sum("n").alias("n"))

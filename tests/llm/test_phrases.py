@@ -58,8 +58,9 @@ def test_long_texts_are_read_in_pieces(rows, monkeypatch):
         counter, found = phrases.PhraseCounter(3, None, np.zeros(0, np.uint64)), Counter()
         for text, lang in rows:
             counter.read((lang or "").encode(), [(text or "").encode()])
-            for r in counter.spill(counter.trie.size // 2).to_pylist() + counter.spill().to_pylist():
-                found[r["lang"], r["prefix"] + r["rest"]] += r["n"]
+            for batch in [*counter.spill(counter.trie.size // 2), *counter.spill()]:
+                for r in batch.to_pylist():
+                    found[r["lang"], r["prefix"] + r["rest"]] += r["n"]
         return found
 
     whole = count()
