@@ -161,7 +161,8 @@ def _key_match(left: DataFrame, right: DataFrame, spec: HistorySpec,
 
 def classify(kept: DataFrame, history: DataFrame, spec: HistorySpec = CUSTOMER) -> DataFrame:
     """Each kept row with ``has_open`` (its key has an open version), ``in_open`` (an
-    open version has equal tracked values) and ``open_versions`` (how many are open).
+    open version has equal tracked values), ``open_versions`` (how many are open) and
+    ``opened`` (when the latest of them starts).
 
     The open versions are first reduced to distinct tracked values per key, then
     joined on the key alone; a key's row fan-out is its distinct open values.
@@ -173,7 +174,7 @@ def classify(kept: DataFrame, history: DataFrame, spec: HistorySpec = CUSTOMER)
         open_rows = open_rows.repartition(*[spec.h(k) for k in spec.keys])
     opens = (open_rows
              .groupBy(*[spec.h(c) for c in list(spec.keys) + list(spec.tracked)])
-             .agg(F.count("*").alias("_n_open")))
+             .agg(F.count("*").alias("_n_open"), F.max("start_date").alias("_opened")))
     joined = kept.join(opens, key_equal(spec, ((kept[k], opens[spec.h(k)]) for k in spec.keys)), "left")
     present = opens["_n_open"].isNotNull()
     equal = present & _key_match(kept, opens, spec, spec.tracked)
@@ -182,8 +183,8 @@ def classify(kept: DataFrame, history: DataFrame, spec: HistorySpec = CUSTOMER)
         *[F.any_value(c).alias(n) for c, n in zip(kept_cols, kept.columns)
           if n not in (*spec.keys, LOAD_ID)],
         F.max(present).alias("has_open"), F.max(equal).alias("in_open"),
-        F.coalesce(F.sum(opens["_n_open"]), F.lit(0)).alias("open_versions"))
-    return grouped.select(*kept.columns, "has_open", "in_open", "open_versions")
+        F.coalesce(F.sum(opens["_n_open"]), F.lit(0)).alias("open_versions"), F.max(opens["_opened"]).alias("opened"))
+    return grouped.select(*kept.columns, "has_open", "in_open", "open_versions", "opened")
 
 
 def _changes(classified: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -218,15 +219,37 @@ def plan_changes(kept: DataFrame, history: DataFrame | None, spec: HistorySpec =
 
     Columns: the value columns, the load (``_t``, ``_load``), ``_next`` (the next
     change's time, NULL for the last), ``_is_first`` (the key's first change in
-    this run), ``has_open`` and ``open_versions`` (the key's open versions before
-    the run). :func:`apply_changes` and :func:`effects_of` both read it, so a
+    this run), ``has_open``, ``open_versions`` and ``opened`` (the key's open versions
+    before the run, and the latest start among them). :func:`apply_changes` and :func:`effects_of` both read it, so a
     caller that stores it once computes the plan once.
     """
     if history is None:
         history = empty_history(kept, spec)
     changes = _changes(classify(kept, history, spec), spec)
     return changes.select(*spec.value_columns, LOAD_TIME, LOAD_ID, "_next", "_is_first", "has_open",
-                          "open_versions")
+                          "open_versions", "opened")
+
+
+def forward_only(changes: DataFrame) -> DataFrame:
+    """The planned changes; reading one that closes a version at or before its start fails."""
+    backwards = F.col("_is_first") & F.col("has_open") & (F.col("opened") >= F.col(LOAD_TIME))
+    message = F.concat(F.lit("load at "), F.col(LOAD_TIME).cast("string"), F.lit(" would close a version starting at "),
+                       F.col("opened").cast("string"))
+    return changes.withColumn("has_open", F.when(backwards, F.raise_error(message).cast("boolean")).otherwise(F.col("has_open")))
+
+
+def chained(changes: DataFrame, spec: HistorySpec = CUSTOMER) -> DataFrame:
+    """Change plans of several runs, each made on the history after the one before, as one plan."""
+    by_key = Window.partitionBy(*spec.keys).orderBy(LOAD_TIME, LOAD_ID)
+    return changes.withColumns({"_next": F.lead(LOAD_TIME).over(by_key), "_is_first": F.row_number().over(by_key) == 1})
+
+
+def open_after(open_rows: DataFrame, changes: DataFrame, spec: HistorySpec = CUSTOMER) -> DataFrame:
+    """The open versions once the planned ``changes`` are applied to ``open_rows``."""
+    latest = initial_load(changes.where(F.col("_next").isNull()), spec)
+    changed = latest.select(*[F.col(spec.h(k)).alias(f"_c_{k}") for k in spec.keys])
+    same_key = key_equal(spec, ((open_rows[spec.h(k)], changed[f"_c_{k}"]) for k in spec.keys))
+    return open_rows.join(changed, same_key, "left_anti").unionByName(latest)
 
 
 def apply_changes(history: DataFrame | None, changes: DataFrame, spec: HistorySpec = CUSTOMER) -> DataFrame:

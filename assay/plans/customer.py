@@ -115,6 +115,13 @@ def customer_history_refresh(spark: SparkSession, tables_dir: str, state_dir: st
     return result.history
 
 
+def late_change_correction(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The customer history with every feed change at the time it happened, however late it came."""
+    from assay.plans.table_history import correct_history
+    return correct_history(spark, _history(spark, tables_dir), _feed(spark, tables_dir), CUSTOMER,
+                           state_dir or fresh_dir(spark, "customer-history-corrected"))
+
+
 # ---------------------------------------------------------------- history analytics
 
 def scd2_history_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from assay.operators import history as hist
 from assay.plans import customer
-from assay.plans.refresh import refresh_history
+from assay.plans.refresh import StoredHistory, refresh_history
 from assay.plans.tables import load
 from assay.session import fresh_dir
 from brute import OPEN_END, scd2_loads
@@ -89,7 +89,7 @@ def _feed(spark, rows):
 
 
 def test_small_cases(spark):
-    t1, t2, t3 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 3)
+    t1, t2, t3 = dt.dt.datetime(2025, 1, 1), dt.dt.datetime(2025, 1, 2), dt.dt.datetime(2025, 1, 3)
     rows = [
         (1, None, None, None, 1, "f1", t1, t1),            # all tracked NULL: still inserted
         (2, "a", "x@y", "1", 1, "f1", t1, t1),
@@ -107,7 +107,7 @@ def test_small_cases(spark):
 
 
 def test_closing_before_a_version_start_fails(spark):
-    t0, t1 = dt.datetime(2025, 1, 5), dt.datetime(2025, 1, 1)
+    t0, t1 = dt.dt.datetime(2025, 1, 5), dt.dt.datetime(2025, 1, 1)
     history = spark.createDataFrame(
         [(1, "a", None, None, 1, "Y", t0, OPEN_END)],
         "target_customer_id BIGINT, target_name STRING, target_email STRING, target_phone STRING, "
@@ -165,3 +165,29 @@ def test_history_diff_matches_load_metrics(spark, sf001):
     distinct_closed = customer.scd2_change_set(spark, sf001).where("action = 'close'").count()
     assert diff["closed"] == distinct_closed
     assert diff["removed"] == 0 and diff["changed"] == 0
+
+
+def test_loads_write_their_changes_and_folds_keep_the_history(spark, sf0001):
+    """Many small steps with folds between them give the history of one large step."""
+    history, feed = load(spark, sf0001, "customer_history"), load(spark, sf0001, "customer_feed")
+    state = fresh_dir(spark, "refresh-folds")
+    first = refresh_history(spark, history, feed, state, files_per_step=45, max_steps=5, fold_after=2)
+    assert len(StoredHistory(spark, state, history).folds) == 2 and len(StoredHistory(spark, state, history).plans) == 1
+    rest = refresh_history(spark, history, feed, state, fold_after=2)
+    whole = refresh_history(spark, history, feed, fresh_dir(spark, "refresh-folds"), files_per_step=1000)
+    assert first.steps_run == 5 and bag(rest.history.collect()) == bag(whole.history.collect())
+    counts = lambda log: {r["file_name"]: (r["inserted"], r["closed"], r["carried"]) for r in log.collect()}
+    assert counts(rest.log) == counts(whole.log)
+    written = sum(spark.read.parquet(r["version"]).count() for r in rest.log.select("version").distinct().collect())
+    assert written == rest.log.agg(F.sum("inserted")).first()[0]
+
+
+def test_a_load_not_later_than_an_open_version_fails(spark):
+    spec = hist.HistorySpec()
+    row = lambda name, t: (1, name, None, None, 1, name, dt.datetime(2025, 1, t), dt.datetime(2025, 1, 1))
+    nothing = hist.empty_history(_feed(spark, []), spec)
+    store = StoredHistory(spark, fresh_dir(spark, "refresh-late"), nothing, spec)
+    store.load(hist.kept_rows(_feed(spark, [row("a", 3)])), {"a": dt.datetime(2025, 1, 3)})
+    with pytest.raises(Exception, match="would close a version"):
+        store.load(hist.kept_rows(_feed(spark, [row("b", 3)])), {"b": dt.datetime(2025, 1, 3)})
+    assert store.log().count() == 1 and store.history().count() == 1

@@ -3,7 +3,7 @@
 from collections import Counter
 
 from assay.plans.landing import recover_lines
-from assay.plans.table_history import load_table_history
+from assay.plans.table_history import load_table_history, run_log
 
 CONFIG = {"key_columns": ["id", "unit"], "tracked_columns": ["city"], "time_column": "at"}
 ROWS = "id INT, unit STRING, city STRING, note STRING, at TIMESTAMP_NTZ"
@@ -53,3 +53,19 @@ def test_recovered_lines_are_stored_once(spark, tmp_path):
     assert (got["usual", 4]["city"], got["usual", 4]["hire_date"], got["usual", 4]["emp_id"]) == ("a|b", None, 5)
     failing = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "staff" / "quarantine"))
     assert failing.distinct().count() == 4
+
+
+def test_late_rows_reach_the_versions_they_belong_to(spark, tmp_path):
+    """Each order of runs gives the history of all rows in time order."""
+    rows = [(1, "x", "Ulm", "a", "2025-01-01"), (1, "x", "Ulm", "b", "2025-01-05"), (1, "x", "Bonn", "c", "2025-01-03"),
+            (1, "x", "Kiel", "d", "2024-12-01"), (1, "x", None, "e", "2025-01-09")]
+    for number, order in enumerate([[0, 1, 2, 3, 4], [4, 3, 2, 1, 0], [1, 4, 0, 3, 2, 2]]):
+        folder = str(tmp_path / str(number))
+        for i in order:
+            got = load_table_history(spark, timed(spark, rows[i:i + 1]), CONFIG, folder)
+        found = [(r["target_note"], r["active_status"], r["start_date"].day, r["end_date"].day)
+                 for r in got.orderBy("start_date").collect()]
+        assert found == [("d", "N", 1, 1), ("a", "N", 1, 3), ("c", "N", 3, 5), ("b", "N", 5, 9), ("e", "Y", 9, 31)]
+        log = run_log(spark, folder).orderBy("number").collect()
+        assert len(log) == 5 and [r["added"] for r in log] == [1] * 5
+        assert sum(r["late"] for r in log) == [2, 4, 3][number]
