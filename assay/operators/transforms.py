@@ -189,9 +189,21 @@ def orphans(child: DataFrame, parent: DataFrame, key_map: Mapping[str, str],
 
 
 def pre_transform(df: DataFrame, statement: str, view_name: str = "t") -> DataFrame:
-    """Run a configured SQL statement over ``df``, visible to it as ``view_name``."""
+    """Run a configured SQL statement over ``df``, visible to it as ``view_name``.
+
+    A view of the session that has this name already is there again afterwards.
+    """
+    spark = df.sparkSession
+    taken = any(t.isTemporary and t.name.lower() == view_name.lower() for t in spark.catalog.listTables())
+    earlier = spark.table(view_name) if taken else None
     df.createOrReplaceTempView(view_name)
-    return df.sparkSession.sql(statement)
+    try:
+        return spark.sql(statement)
+    finally:
+        if earlier is None:
+            spark.catalog.dropTempView(view_name)
+        else:
+            earlier.createOrReplaceTempView(view_name)
 
 
 def fused_set_mismatch(expected: DataFrame, actual: DataFrame, keys: Sequence[str],

@@ -155,7 +155,7 @@ def pending_files(feed: DataFrame, after, log: DataFrame,
 
 
 def refresh_history(spark: SparkSession, history: DataFrame, feed: DataFrame, state_dir: str,
-                    spec: HistorySpec = CUSTOMER, files_per_step: int = 256, max_steps: int | None = None,
+                    spec: HistorySpec = CUSTOMER, files_per_step: int = 512, max_steps: int | None = None,
                     after=None, fold_after: int = FOLD_AFTER) -> RefreshResult:
     """Apply every feed file newer than the history, one load per file, restartably.
 
