@@ -127,24 +127,24 @@ def strict_date(c: Column, pattern: str = "dd/MM/yyyy") -> Column:
 def split_csv_line(c: Column, separator: str = ",") -> Column:
     """Split one CSV line into its fields.
 
-    The separator (one character) counts except inside double quotes; a quoted field
-    loses its surrounding quotes and ``""`` inside it becomes one quote. Trailing empty
+    The separator (one character) counts except inside a quoted field, which starts with a
+    double quote; a quote elsewhere is text. A quoted field loses its surrounding quotes and
+    ``""`` inside it becomes one quote; text after its closing quote is kept. Trailing empty
     fields are kept, so ``size`` of the result is the field count.
 
-    The line is cut at its quotes: every second piece lies outside them, and only there
-    separators become line feeds, which a line cannot hold, to split on. The work grows
-    with the length of the line.
+    Fields are found by one regular expression without backtracking, so the work grows with
+    the length of the line. A quoted field that never ends takes in the rest of the line.
     """
-    pieces = F.transform(F.split(c, '"', -1),
-                         lambda piece, i: F.when(i % 2 == 0, F.translate(piece, separator, "\n")).otherwise(piece))
+    cut = re.escape(separator)
+    field = rf'(?s){cut}((?:"(?:[^"]++|"")*+(?:"[^{cut}]*+|\z))|[^{cut}]*+)'
 
     def unquoted(f: Column) -> Column:
-        inner = F.substring(f, F.lit(2), F.length(f) - 2)
-        quoted = ((F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
-                  & ~F.contains(F.replace(inner, F.lit('""'), F.lit("")), F.lit('"')))
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+        quoted = f.startswith('"')
+        inner = F.regexp_extract(f, r'(?s)\A"((?:[^"]++|"")*+)("?)(.*)\z', 1)
+        after = F.regexp_extract(f, r'(?s)\A"((?:[^"]++|"")*+)("?)(.*)\z', 3)
+        return F.when(quoted, F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(f)
 
-    return F.transform(F.split(F.array_join(pieces, '"'), "\n", -1), unquoted)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(separator), c), F.lit(field), F.lit(1)), unquoted)
 
 
 # The characters with the Unicode White_Space property (tab to carriage return, space,

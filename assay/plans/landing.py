@@ -21,6 +21,8 @@ from assay.sources.files import read_lines
 
 STAFF_PREFIX = "landing/staff/"
 CONTACTS_PREFIX = "landing/contacts/"
+# Stands in the log of ingested files for a step that recovered lines of earlier ones.
+RECOVERY = "(recovered lines)"
 
 
 def _staff_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +132,6 @@ def ingest_landed_staff(spark: SparkSession, landing_root: str, state_dir: str,
                         prefix: str = STAFF_PREFIX) -> IngestResult:
     """Ingest every not yet ingested staff extract under ``landing_root/prefix``.
 
-    Files are read as whole texts (one task per file) so line numbers are exact;
     ``file_name`` is the path relative to ``landing_root``. One step handles all new
     files and commits them together, so a stop before the commit re-runs them and
     a stop after it skips them.
@@ -158,20 +159,29 @@ def _relative(path: str, root: str) -> str:
 
 
 def recover_lines(spark: SparkSession, lines: DataFrame, state_dir: str) -> DataFrame:
-    """Append the quarantined lines that known repairs make readable to ``state_dir/staff``.
+    """Add the quarantined lines that known repairs make readable to the ingest's staff table.
 
-    Lines already there are left out, so a repeated run adds nothing. Those that still
-    fail go to a new folder under ``state_dir/quarantine``. Returns the whole staff table.
+    ``state_dir`` is the ingest's state folder. The rows are a step of their own, which
+    counts once it is in the log, like those of the ingest. Lines that the staff table has
+    already are left out, so a repeated run adds nothing. Those that still fail go to a new
+    folder under ``state_dir/quarantine``. Returns all recovered rows with the first reason
+    that each line was quarantined for.
     """
     rejected = landing.rejected_staff_lines(landing.judge_staff_lines(lines))
     repaired = landing.repaired_staff_rows(rejected, landing.headers(lines))
-    staff, line = f"{state_dir}/staff", ["file_name", "line_no"]
-    reader = spark.read.schema(repaired.schema)
-    new = repaired.join(reader.parquet(staff).select(*line), line, "left_anti") if path_exists(spark, staff) else repaired
-    new.select(*repaired.columns).write.mode("append").parquet(staff)
-    stored = reader.parquet(staff)
-    rejected.join(stored.select(*line), line, "left_anti").write.parquet(f"{state_dir}/quarantine/{uuid.uuid4().hex}")
-    return stored
+    line = ["file_name", "line_no"]
+    known = _committed(spark, state_dir, "staff", ACCEPTED_SCHEMA).select(*line)
+    step = "r" + uuid.uuid4().hex[:12]
+    folder = f"{state_dir}/recovered/{step}"
+    repaired.join(known, line, "left_anti").write.parquet(folder)
+    new = spark.read.schema(repaired.schema).parquet(folder)
+    if not new.isEmpty():
+        names = [c.split(" ")[0] for c in ACCEPTED_SCHEMA.split(", ")]
+        new.select(*names, F.lit(step).alias("step")).write.mode("append").partitionBy("step").parquet(f"{state_dir}/staff")
+        commit_step(spark, state_dir, step, [RECOVERY])
+    loaded = _committed(spark, state_dir, "staff", ACCEPTED_SCHEMA).select(*line)
+    rejected.join(loaded, line, "left_anti").write.parquet(f"{state_dir}/quarantine/{uuid.uuid4().hex}")
+    return repaired.join(loaded, line, "left_semi")
 
 
 def quarantined_line_recovery(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -7,17 +7,20 @@ scan. Explicit schemas are preferred over inference, which costs an extra pass.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assay.operators.landing import json_object_valid
 from assay.operators.shaping import flatten_nested
+from assay.session import fresh_dir
 
 # Class name of Spark's Avro file format, for builds where the short name is not registered.
 AVRO_FORMAT_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
+COMPRESSED = r"(?i)\.(gz|bz2|zst|lz4|snappy|deflate)$"
 
 
 def as_list(paths: str | Sequence[str]) -> list[str]:
@@ -131,12 +134,7 @@ def read_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def read_text_exact(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row per line, column ``value``, keeping every byte of the line.
-
-    Hadoop's line reader drops a byte order mark at the start of a file; this
-    reader keeps it by reading each file whole (one task per file) and splitting
-    it JVM-side. A trailing line feed ends the last line.
-    """
+    """One row per line, column ``value``, keeping every byte of the line (see :func:`read_lines`)."""
     return read_lines(spark, paths).select(F.col("line").alias("value"))
 
 
@@ -151,18 +149,50 @@ def with_source_file(df: DataFrame, base: str | None = None, column: str = "file
 def read_lines(spark: SparkSession, paths: str | Sequence[str], base: str | None = None) -> DataFrame:
     """Raw lines with their file and 1-based line number: ``file_name``, ``line_no``, ``line``.
 
-    Line numbers need a file's lines in order, so each file is read by one task
-    (whole-text read) and split JVM-side; files run in parallel. A trailing line
-    feed ends the last line rather than starting an empty one. ``file_name`` is the
-    path relative to ``base`` when given.
+    Large files are read by several tasks. Their lines are stored once in the work folder,
+    each with its place in its block of the file; its number is that place plus the lines of
+    the blocks before. Only
+    a line feed ends a line, and one at the end of a file starts no further line. A byte
+    order mark, which the line reader drops, is put back where a file is three bytes longer
+    than its lines; compressed files lose theirs. ``file_name`` is the path relative to
+    ``base`` when given. A path listed twice is read twice; an empty file has no lines.
     """
-    raw = (spark.read.text(as_list(paths), wholetext=True)
-           .select(F.col("_metadata.file_path").alias("_path"), F.col("value")))
-    body = F.when(F.col("value").endswith("\n"),
-                  F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
-    lines = raw.select("_path", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
+    listed, lines = Counter(as_list(paths)), None
+    while listed:
+        once = _numbered_lines(spark, sorted(listed))
+        lines = once if lines is None else lines.unionByName(once)
+        listed -= Counter(list(listed))
+    if lines is None:
+        raise ValueError("no path to read")
     name = _relative_to(F.col("_path"), base) if base is not None else F.col("_path")
-    return lines.select(name.alias("file_name"), (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    return lines.select(name.alias("file_name"), "line_no", "line")
+
+
+def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    # Stored, because another scan could cut the files at other places.
+    folder = fresh_dir(spark, "lines")
+    (spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_size").alias("_size"), F.monotonically_increasing_id().alias("_id"), "value")
+     .write.parquet(f"{folder}/raw"))
+    raw = spark.read.schema("_path STRING, _block BIGINT, _size BIGINT, _id BIGINT, value STRING").parquet(f"{folder}/raw")
+    blocks = raw.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.max("_id").alias("_last"), F.count("*").alias("_n"),
+                                                F.max("_size").alias("_size"), F.sum(F.octet_length("value") + 1).alias("_bytes"))
+    twice = F.raise_error(F.concat(F.lit("listed both by itself and with its folder: "), "_path")).cast("bigint")
+    file = Window.partitionBy("_path")
+    earlier = file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    unread = F.col("_size") - F.sum("_bytes").over(file)  # one less without a line feed at the end
+    compressed = F.col("_path").rlike(COMPRESSED)
+    # Stored too, so that Spark knows their size when it joins them with the lines.
+    blocks.select("_path", "_block",
+                  F.when((F.col("_last") - F.col("_first") >= F.col("_n")) | (unread < -1) & ~compressed, twice)
+                  .otherwise(F.col("_first")).alias("_first"),
+                  F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+                  (unread.isin(2, 3) & ~compressed).alias("_marked")).write.parquet(f"{folder}/blocks")
+    number = F.col("_before") + F.col("_id") - F.col("_first") + 1
+    line = F.when(F.col("_marked") & (number == 1), F.concat(F.lit("\ufeff"), "value")).otherwise(F.col("value"))
+    return (raw.drop("_size").join(spark.read.parquet(f"{folder}/blocks"), ["_path", "_block"])
+            .select("_path", number.cast("int").alias("line_no"), line.alias("line")))
 
 
 def path_part(uri: str) -> str:

@@ -2,8 +2,9 @@
 
 from collections import Counter
 
-from assay.plans.landing import recover_lines
+from assay.plans.landing import ingest_landed_staff, recover_lines
 from assay.plans.table_history import load_table_history, run_log
+from assay.sources.files import read_lines
 
 CONFIG = {"key_columns": ["id", "unit"], "tracked_columns": ["city"], "time_column": "at"}
 ROWS = "id INT, unit STRING, city STRING, note STRING, at TIMESTAMP_NTZ"
@@ -55,6 +56,23 @@ def test_recovered_lines_are_stored_once(spark, tmp_path):
     assert failing.distinct().count() == 4
 
 
+def test_recovered_lines_join_the_ingested_staff_table(spark, tmp_path):
+    header = "emp_id,first_name,last_name,gender,salary,dept_code,city,hire_date"
+    # Made-up extracts: a line with another date pattern, a quote inside a plain field, a renamed column.
+    files = {"a.csv": [header, '1,Ann,O"Neil,F,5,D001,Ulm,01/02/2020', "2,Bo,Ek,M,6,D1,Ulm,2020/02/01"],
+             "b.csv": [header.replace("dept_code", "dept"), "3,Cy,Fo,M,6,D1,Ulm,01/02/2020", "4,short"]}
+    root, state = tmp_path / "in", str(tmp_path / "state")
+    (root / "landing" / "staff").mkdir(parents=True)
+    for name, lines in files.items():
+        (root / "landing" / "staff" / name).write_text("\n".join(lines) + "\n")
+    assert [r["last_name"] for r in ingest_landed_staff(spark, str(root), state).accepted.collect()] == ['O"Neil']
+    landed = read_lines(spark, [str(root / "landing" / "staff")], base=str(root))
+    for _ in range(2):
+        assert {r["emp_id"] for r in recover_lines(spark, landed, state).collect()} == {2, 3}
+        again = ingest_landed_staff(spark, str(root), state)
+        assert again.files_ingested == 0 and sorted(r["emp_id"] for r in again.accepted.collect()) == [1, 2, 3]
+
+
 def test_late_rows_reach_the_versions_they_belong_to(spark, tmp_path):
     """Each order of runs gives the history of all rows in time order."""
     rows = [(1, "x", "Ulm", "a", "2025-01-01"), (1, "x", "Ulm", "b", "2025-01-05"), (1, "x", "Bonn", "c", "2025-01-03"),
