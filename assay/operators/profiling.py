@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from assay.operators.quality import UNIQUE_RULE
 from assay.functions import distinct_sketch
 
 # Share of non-NULL values a format must cover before it is suggested.
@@ -116,7 +117,7 @@ def suggest_constraints(df: DataFrame, table_name: str, max_allowed_values: int
             (F.count_if(F.col("_n") == 1) / F.sum("_n")).cast("double").alias("coverage"))
         out = out.unionByName(single.select(
             F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"), F.lit("unique").alias("constraint"),
-            F.lit(f"count(*) OVER (PARTITION BY {q}) = 1").alias("predicate"), "coverage"))
+            F.lit(UNIQUE_RULE.format(q)).alias("predicate"), "coverage"))
     return out
 
 

@@ -139,10 +139,12 @@ def check_filter(source: DataFrame, target: DataFrame, keys: Sequence[str],
 
 
 def check_aggregate(source: DataFrame, target: DataFrame, group_by: Sequence[str],
-                    measure: str, source_filter: Column | None = None) -> DataFrame:
+                    measure: str, source_filter: Column | None = None, tolerance: float = 0) -> DataFrame:
     """Groups whose row count or measure total differs between the filtered source and the target.
 
-    A group missing on a side has zeros there; NULL measures are left out of sums.
+    A group missing on a side has zeros there; NULL measures are left out of sums. Totals may
+    differ by ``tolerance`` times the sum of the source's absolute measures: sums of floating
+    point numbers depend on the order of the rows.
     """
     src = source if source_filter is None else source.where(F.coalesce(source_filter, F.lit(False)))
     tagged = (src.select(*group_by, F.lit(1).alias("_sr"), F.lit(0).alias("_tr"),
@@ -153,9 +155,35 @@ def check_aggregate(source: DataFrame, target: DataFrame, group_by: Sequence[str
     sums = tagged.groupBy(*group_by).agg(
         F.sum("_sr").cast("bigint").alias("source_rows"), F.sum("_tr").cast("bigint").alias("target_rows"),
         F.coalesce(F.sum("_sm"), F.lit(0)).alias(f"source_{measure}"),
-        F.coalesce(F.sum("_tm"), F.lit(0)).alias(f"target_{measure}"))
-    return sums.where((F.col("source_rows") != F.col("target_rows"))
-                      | (F.col(f"source_{measure}") != F.col(f"target_{measure}")))
+        F.coalesce(F.sum("_tm"), F.lit(0)).alias(f"target_{measure}"),
+        *([F.coalesce(F.sum(F.abs("_sm")), F.lit(0)).alias("_size")] if tolerance else []))
+    differs = totals_differ(F.col(f"source_{measure}"), F.col(f"target_{measure}"), F.col("_size") if tolerance else None, tolerance)
+    return sums.where((F.col("source_rows") != F.col("target_rows")) | differs).drop("_size")
+
+
+def totals_differ(a: Column, b: Column, size: Column | None, tolerance: float) -> Column:
+    """Whether two sums are neither equal nor within ``tolerance`` times ``size`` of each other."""
+    return a != b if not tolerance else (a != b) & (F.abs(a - b) > size * tolerance)
+
+
+def summary_differences(rows: DataFrame, summary: DataFrame, group_by: Sequence[str], measure: str, count: str,
+                        total: str, tolerance: float = 0) -> DataFrame:
+    """Groups whose stored ``count`` and ``total`` depart from their rows.
+
+    NULL is a group of its own, NULL measures are left out, and a group that a side lacks has
+    zeros there. Totals count as equal within ``tolerance`` times the group's absolute measures.
+
+    Returns the group, stored_ and source_ ``count`` and stored_ and source_ ``total``.
+    """
+    found = rows.groupBy(*group_by).agg(
+        F.count("*").alias("_n"), F.sum(measure).alias("_sum"), F.sum(F.abs(measure)).alias("_size"))
+    kept = summary.select(*group_by, F.col(count).alias("_kept_n"), F.col(total).alias("_kept_sum"))
+    sums = found.unionByName(kept, allowMissingColumns=True).groupBy(*group_by).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(name) for c, name in [
+            ("_kept_n", f"stored_{count}"), ("_n", f"source_{count}"), ("_kept_sum", f"stored_{total}"),
+            ("_sum", f"source_{total}"), ("_size", "_size")]])
+    differs = totals_differ(F.col(f"stored_{total}"), F.col(f"source_{total}"), F.col("_size"), tolerance)
+    return sums.where((F.col(f"stored_{count}") != F.col(f"source_{count}")) | differs).drop("_size")
 
 
 def stale_keys(source: DataFrame, target: DataFrame, keys: Sequence[str], source_time: str,
