@@ -7,8 +7,10 @@ scan. Explicit schemas are preferred over inference, which costs an extra pass.
 
 from __future__ import annotations
 
+import csv
 from collections import Counter
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ from assay.session import fresh_dir
 
 # Class name of Spark's Avro file format, for builds where the short name is not registered.
 AVRO_FORMAT_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
+# First lines of files that are read at the same time.
+HEADER_READERS = 32
 COMPRESSED = r"(?i)\.(gz|bz2|zst|lz4|snappy|deflate)$"
 
 
@@ -212,6 +216,55 @@ def _relative_to(path: Column, base: str) -> Column:
     return F.when(at > 0, F.substring(path, at + F.lit(len(root)), F.lit(1 << 30))).otherwise(path)
 
 
+def _first_line(spark: SparkSession, path: str) -> str:
+    """A file's first line, read on its own; compressed files are unpacked."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(conf).open(file)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(file)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return (reader.readLine() or "").removeprefix("\ufeff")
+    finally:
+        reader.close()
+
+
+def _files_at(spark: SparkSession, path: str) -> list[str]:
+    """The files of a path that may be a file, a folder or a pattern."""
+    return spark.read.option("recursiveFileLookup", "true").text(path).inputFiles()
+
+
+def read_csv_by_header(spark: SparkSession, paths: Sequence[str], schema: T.StructType | str, sep: str = ",",
+                       options: dict[str, str] | None = None) -> DataFrame:
+    """CSV files whose headers name the columns of ``schema`` in any order, as one dataset.
+
+    Only the first lines are looked at beforehand. Files with the same header are read
+    together, so there are as many reads as there are orders of columns. A file that lacks a
+    column, has another one or repeats one fails the read. A path listed twice is read twice.
+    """
+    wanted = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        found = dict(zip(set(paths), pool.map(lambda p: _files_at(spark, p), set(paths))))
+        names = sorted({f for files in found.values() for f in files})
+        headers = dict(zip(names, pool.map(lambda f: next(csv.reader([_first_line(spark, f)], delimiter=sep), []), names)))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        for file in found[path]:
+            groups.setdefault(tuple(headers[file]), []).append(file)
+    for header, files in groups.items():
+        if sorted(header) != sorted(wanted.names):
+            missing, more = sorted(set(wanted.names) - set(header)), sorted(set(header) - set(wanted.names))
+            raise ValueError(f"header of {files[0]}: missing columns {missing}, unexpected columns {more}")
+    whole = None
+    for header, files in groups.items() or [(tuple(wanted.names), [])]:
+        ordered = T.StructType([wanted[name] for name in header])
+        part = (read_csv(spark, files, schema=ordered, sep=sep, bind_by_header=True, options=options) if files
+                else spark.createDataFrame([], ordered)).select(*[F.col(f"`{n}`") for n in wanted.names])
+        whole = part if whole is None else whole.unionByName(part)
+    return whole
+
+
 def read_multi_path(spark: SparkSession, base: str, relative_paths: Sequence[str], fmt: str,
                     schema: T.StructType | str | None = None, **options: object) -> DataFrame:
     """Files listed relative to one base location read as one dataset.
@@ -220,8 +273,10 @@ def read_multi_path(spark: SparkSession, base: str, relative_paths: Sequence[str
     used as given. CSV files bind by header name when a schema is given.
     """
     full = [p if "://" in p or p.startswith("/") else f"{base.rstrip('/')}/{p}" for p in relative_paths]
+    if fmt == "csv" and schema is not None:
+        return read_csv_by_header(spark, full, schema, **options)
     if fmt == "csv":
-        return read_csv(spark, full, schema=schema, bind_by_header=schema is not None, **options)
+        return read_csv(spark, full, **options)
     if fmt == "json":
         return read_json(spark, full, schema=schema, **options)
     if fmt == "parquet":
