@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from assay.operators.landing import json_object_valid
 from assay.operators.shaping import flatten_nested
 from assay.session import fresh_dir
+from assay.sources.json_arrays import read_json_array
 
 # Class name of Spark's Avro file format, for builds where the short name is not registered.
 AVRO_FORMAT_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -60,11 +61,17 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructTy
 
 
 def read_json(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | str | None = None,
-              multiline: bool = False, flatten: bool = True) -> DataFrame:
+              multiline: bool = False, flatten: bool = True, split_arrays: bool = False) -> DataFrame:
     """JSON Lines (or whole-file JSON with ``multiline``), flattened by default.
 
-    With ``schema`` fields bind by name and absent fields are NULL.
+    With ``schema`` fields bind by name and absent fields are NULL. A whole file is read by
+    one task; with ``schema`` and ``split_arrays`` large arrays of objects are read by several.
     """
+    if split_arrays:
+        if schema is None:
+            raise ValueError("split_arrays needs a schema")
+        df = read_json_array(spark, paths, schema)
+        return flatten_nested(df) if flatten else df
     reader = spark.read.option("multiLine", multiline).option("allowSingleQuotes", False)
     if schema is not None:
         reader = reader.schema(schema)

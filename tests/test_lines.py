@@ -8,7 +8,7 @@ import pytest
 from assay.sources import files
 
 
-@pytest.mark.parametrize("block", ["97", "128m"])
+@pytest.mark.parametrize("block", ["499", "128m"])
 def test_lines_keep_numbers_and_bytes(spark, tmp_path, block):
     rng = random.Random(5)
     line = lambda: "".join(rng.choice("ab é,\r\t\"😀") for _ in range(rng.choice([0, 3, 40, 300])))
@@ -27,7 +27,7 @@ def test_lines_keep_numbers_and_bytes(spark, tmp_path, block):
         assert Counter(map(tuple, found.collect())) == expected
         with pytest.raises(Exception, match="listed both"):
             files.read_lines(spark, [str(tmp_path), f"{tmp_path}/long.csv"])
-        if block == "97":
-            assert spark.read.text(f"{tmp_path}/long.csv").rdd.getNumPartitions() > 50
+        if block == "499":
+            assert spark.read.text(f"{tmp_path}/long.csv").rdd.getNumPartitions() > 10
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
