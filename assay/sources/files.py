@@ -11,6 +11,7 @@ import csv
 from collections import Counter
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -237,9 +238,12 @@ def _first_line(spark: SparkSession, path: str) -> str:
         reader.close()
 
 
-def _files_at(spark: SparkSession, path: str) -> list[str]:
-    """The files of a path that may be a file, a folder or a pattern."""
-    return spark.read.option("recursiveFileLookup", "true").text(path).inputFiles()
+def _files_at(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
+    """The files of each path, which may be a file, a folder or a pattern; all are listed at once."""
+    reader = spark.read.option("recursiveFileLookup", "true")
+    files = {path_part(unquote(f)): f for f in reader.text(sorted(set(paths))).inputFiles()} if paths else {}
+    single = {p: [files[path_part(p)]] for p in set(paths) if path_part(p) in files}
+    return {p: single.get(p) or reader.text(p).inputFiles() for p in set(paths)}
 
 
 def read_csv_by_header(spark: SparkSession, paths: Sequence[str], schema: T.StructType | str, sep: str = ",",
@@ -251,8 +255,8 @@ def read_csv_by_header(spark: SparkSession, paths: Sequence[str], schema: T.Stru
     column, has another one or repeats one fails the read. A path listed twice is read twice.
     """
     wanted = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    found = _files_at(spark, paths)
     with ThreadPoolExecutor(HEADER_READERS) as pool:
-        found = dict(zip(set(paths), pool.map(lambda p: _files_at(spark, p), set(paths))))
         names = sorted({f for files in found.values() for f in files})
         headers = dict(zip(names, pool.map(lambda f: next(csv.reader([_first_line(spark, f)], delimiter=sep), []), names)))
     groups: dict[tuple[str, ...], list[str]] = {}
