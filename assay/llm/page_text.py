@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from functools import lru_cache
 from html.parser import HTMLParser
 from pathlib import Path
@@ -30,6 +31,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 UNSEEN = {"script", "style", "title", "noscript", "template", "svg", "iframe", "object"}
 # An element of these kinds ends an open one of the same kind.
 CLOSED_BY_NEXT = {"p", "li", "td", "th", "tr", "dt", "dd", "option"}
+# An open element is not ended by the next of its kind if one of these was opened in between.
+CONTAINERS = frozenset({"table", "ul", "ol", "dl", "select", "div", "article", "section"})
 SPACE = re.compile(r"\s+")
 
 
@@ -39,11 +42,19 @@ def bin_of(word: str, bins: int) -> int:
 
 
 class Blocks(HTMLParser):
-    """Collects the blocks of a page: their text, path and share of linked text."""
+    """Collects the blocks of a page: their text, path and share of linked text.
+
+    Where each kind of element is open, and how often each bin occurs on the path, is
+    kept up to date, so that the time for a page grows with its length even if nothing
+    on it is ever closed.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.path: list[tuple[str, tuple[int, ...]]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # by tag, where on the path it is open
+        self.open_bins: Counter[int] = Counter()
+        self.unseen = 0
         self.blocks: list[tuple[str, frozenset[int], float]] = []
         self.parts: list[str] = []
         self.linked = 0
@@ -51,10 +62,33 @@ class Blocks(HTMLParser):
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            bins = frozenset(b for _, own in self.path for b in own)
-            self.blocks.append((text, bins, min(1.0, self.linked / len(text))))
+            self.blocks.append((text, frozenset(self.open_bins), min(1.0, self.linked / len(text))))
         self.parts, self.linked = [], 0
 
+    # Markup that nothing closes runs to the end of the page, as in browsers. The parser
+    # would look for its end again from each sign that follows.
+
+    def to_end_if_open(self, at: int, end: int) -> int:
+        return len(self.rawdata) if end < 0 and self.rawdata.find(">", at) < 0 else end
+
+    def parse_starttag(self, i):
+        return self.to_end_if_open(i, super().parse_starttag(i))
+
+    def parse_endtag(self, i):
+        return self.to_end_if_open(i, super().parse_endtag(i))
+
+    def parse_pi(self, i):
+        return self.to_end_if_open(i, super().parse_pi(i))
+
+    def parse_html_declaration(self, i):
+        if self.rawdata.startswith("<![", i):  # sections are no part of HTML and end like a tag
+            return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+        return self.to_end_if_open(i, super().parse_html_declaration(i))
+
+    def parse_comment(self, i, report=True):
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.parts.append(" ")
@@ -65,19 +99,29 @@ class Blocks(HTMLParser):
         if tag == "body":  # the end tag of the head may be left out
             self.leave("head")
         if tag in CLOSED_BY_NEXT or tag not in INLINE and any(t == "p" for t, _ in self.path[-3:]):
-            self.leave(tag if tag in CLOSED_BY_NEXT else "p", {"table", "ul", "ol", "dl", "select", "div", "article", "section"})
+            self.leave(tag if tag in CLOSED_BY_NEXT else "p", CONTAINERS)
         names = [w for key, value in attrs if key in ("class", "id", "role") and value
                  for w in re.findall(r"[a-z]+", value.lower())]
-        self.path.append((tag, (bin_of(tag, TAG_BINS), *(TAG_BINS + bin_of(w, NAME_BINS) for w in names))))
+        bins = (bin_of(tag, TAG_BINS), *(TAG_BINS + bin_of(w, NAME_BINS) for w in names))
+        self.places[tag].append(len(self.path))
+        self.path.append((tag, bins))
+        self.open_bins.update(bins)
+        self.unseen += tag in UNSEEN
 
-    def leave(self, tag: str, within: set[str] = frozenset()) -> None:
+    def leave(self, tag: str, within: frozenset[str] = frozenset()) -> None:
         """Leave the innermost open ``tag``, unless an element of ``within`` lies between."""
-        for i in range(len(self.path) - 1, -1, -1):
-            if self.path[i][0] == tag:
-                del self.path[i:]
-                return
-            if self.path[i][0] in within:
-                return
+        innermost = lambda t: self.places[t][-1] if self.places.get(t) else -1
+        at = innermost(tag)
+        if at < 0 or any(innermost(t) > at for t in within):
+            return
+        for left, bins in reversed(self.path[at:]):
+            self.places[left].pop()
+            self.unseen -= left in UNSEEN
+            for b in bins:
+                self.open_bins[b] -= 1
+                if not self.open_bins[b]:
+                    del self.open_bins[b]
+        del self.path[at:]
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -85,10 +129,10 @@ class Blocks(HTMLParser):
         self.leave(tag)
 
     def handle_data(self, data):
-        if any(tag in UNSEEN for tag, _ in self.path):
+        if self.unseen:
             return
         self.parts.append(data)
-        if any(tag == "a" for tag, _ in self.path):
+        if self.places.get("a"):
             self.linked += len(data)
 
 
@@ -107,8 +151,8 @@ def inputs_of(blocks: list[tuple[str, frozenset[int], float]]) -> np.ndarray:
     for row, (text, bins, linked) in zip(out, blocks):
         row[list(bins)] = 1
         words = text.lower().split()
-        for w in words[:40]:  # the network sees a block's first words; its text stays whole
-            row[base + bin_of(w, WORD_BINS)] = 1
+        counts = np.bincount([bin_of(w, WORD_BINS) for w in words], minlength=WORD_BINS)
+        row[base:base + WORD_BINS] = counts / np.sqrt(counts @ counts)  # of length 1, however long the block
         row[-6:] = (np.log1p(len(words)) / 4, linked, text[-1] in ".!?:;\"", sum(map(text.count, ",.")) / (1 + len(words)),
                     text[0].isupper(), len(words) > 12)
     return out
