@@ -6,7 +6,9 @@ import json
 import random
 import re
 import string
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -261,6 +263,25 @@ def left_over(text: str, start: int, end: int, taken: list[tuple[int, int, str]]
     return found
 
 
+def tagged_spans(text: str, raw: bytes, runs: list[tuple[int, int]],
+                 fixed: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """Tagged ``runs`` of bytes as spans of characters, without what the patterns found."""
+    # Bytes that begin a character, up to each place; later bytes of a character are 0x80 to 0xBF.
+    characters = np.append(0, np.cumsum(np.frombuffer(raw, np.int8) >= -64))
+    taken: list[tuple[int, int, str]] = []  # the stretches that the patterns cover, apart and in order
+    for a, b, kind in sorted(fixed):
+        if taken and a <= taken[-1][1]:
+            before, last, _ = taken.pop()
+            a, b = before, max(b, last)
+        taken.append((a, b, kind))
+    found = []
+    for a, b in runs:
+        start, end = int(characters[a]), int(characters[b])
+        near = taken[bisect_right(taken, start, key=lambda s: s[1]):bisect_left(taken, end, key=lambda s: s[0])]
+        found += left_over(text, start, end, near)
+    return found
+
+
 def masked(text: str, spans: list[tuple[int, int, str]]) -> str | None:
     """The text with each stretch covered by spans replaced by ``MASK``; None without spans."""
     parts, done = [], 0
@@ -294,11 +315,11 @@ def secret_spans(docs: DataFrame, keep: list[str], text: str = "text", into: str
             spans = [list(found) for found in fixed]
             tokens = tokens_of(raw)
             begins = np.cumsum([0, *(len(t) + 1 for t in raw)])
-            for first, end in field.spans(tokens):
-                row = int(np.searchsorted(tokens.bounds, first, "right")) - 1
-                a, b = int(tokens.starts[first] - begins[row]), int(tokens.ends[end - 1] - begins[row])
-                a, b = len(raw[row][:a].decode()), len(raw[row][:b].decode())
-                spans[row] += left_over(whole[row], a, b, fixed[row])
+            runs = field.spans(tokens)
+            rows = np.searchsorted(tokens.bounds, [first for first, _ in runs], "right") - 1
+            for row, tagged in groupby(zip(rows.tolist(), runs), key=lambda pair: pair[0]):
+                places = [(tokens.starts[first] - begins[row], tokens.ends[end - 1] - begins[row]) for _, (first, end) in tagged]
+                spans[row] += tagged_spans(whole[row], raw[row], places, fixed[row])
             return [[[{"start": a, "end": b, "kind": k} for a, b, k in
                       sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))] for found in spans],
                     list(map(masked, whole, spans))]
