@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from assay.operators.quality import UNIQUE_RULE
 from assay.functions import distinct_sketch
+from assay.session import fresh_dir
 
 # Share of non-NULL values a format must cover before it is suggested.
 FORMAT_SHARE = 0.95
@@ -143,15 +144,19 @@ def rarity_scores(df: DataFrame, keep: Sequence[str], features: Sequence[str]) -
     sharing the row's feature value), plus the feature whose value is rarest.
 
     A row made of common values scores low; one odd value (an unknown department,
-    a lower-case gender, a negative salary) adds many bits. Value counts are
-    partial-aggregated per feature and joined back (broadcast when a bounded count
-    proves the count table small).
+    a lower-case gender, a negative salary) adds many bits. The values of all features
+    are counted in one pass and stored, so that Spark knows the size of each feature's
+    counts when it joins them to the rows.
     """
-    total = df.count()
-    scored = df.select(*keep, *[_feature(df, f).alias(f"_f{i}") for i, f in enumerate(features)])
-    for i, _f in enumerate(features):
-        counts = df.select(_feature(df, features[i]).alias(f"_f{i}")).groupBy(f"_f{i}").agg(
-            F.count("*").alias(f"_c{i}"))
+    values = [_feature(df, f) for f in features]
+    folder = fresh_dir(df.sparkSession, "value-counts")
+    (df.select(F.posexplode(F.array(*values)).alias("feature", "value")).groupBy("feature", "value")
+     .agg(F.count("*").alias("rows")).write.partitionBy("feature").parquet(folder))
+    stored = df.sparkSession.read.schema("value string, rows bigint, feature int").parquet(folder)
+    total = stored.where("feature = 0").agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    scored = df.select(*keep, *[value.alias(f"_f{i}") for i, value in enumerate(values)])
+    for i in range(len(features)):
+        counts = stored.where(F.col("feature") == i).select(F.col("value").alias(f"_f{i}"), F.col("rows").alias(f"_c{i}"))
         scored = scored.join(counts, f"_f{i}", "left")
     bits = [(-F.log2(F.col(f"_c{i}") / F.lit(max(total, 1)))).alias(f"_b{i}") for i in range(len(features))]
     with_bits = scored.select(*keep, *[F.col(f"_f{i}") for i in range(len(features))], *bits)
