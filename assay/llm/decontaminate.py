@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,46 +20,39 @@ SHINGLE_WORDS = 5
 BLOCK_BYTES = 32 << 20
 
 
-def windows_of(items: list[tuple[object, str]], size: int) -> dict[tuple[bytes, ...], list[str]]:
-    """Each run of ``size`` words (or a shorter item's words) and the items that hold it."""
-    found: dict[tuple[bytes, ...], list[str]] = {}
-    for item, text in items:
-        words = (text or "").encode().translate(WORD_BYTES).split()
-        for i in range(max(1, len(words) - size + 1) if words else 0):
-            holders = found.setdefault(tuple(words[i:i + size]), [])
-            if str(item) not in holders[-1:]:
-                holders.append(str(item))
-    return found
-
-
 @dataclass
 class WindowIndex:
-    """Benchmark windows under their rarest shingle.
+    """Benchmark windows under their rarest shingle, sorted by the shingle's length and hash.
 
     A window lies in a text only if all its shingles do, so the first one in the order
-    of rarity is the whole prefix that has to be looked up.
+    of rarity is the whole prefix that has to be looked up. Windows are places in the
+    benchmark's words, so that a block of a benchmark takes a few times its own size.
     """
-    windows: list[tuple[bytes, ...]]
-    items: list[list[str]]
-    shingle: np.ndarray  # sorted by (length, hash)
+    words: Words
+    first: np.ndarray  # a window's first word
+    size: np.ndarray  # its number of words
+    shingle: np.ndarray
     length: np.ndarray
-    offset: np.ndarray
-    window: np.ndarray
-
-
-def shingles_of(windows: list[tuple[bytes, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(length, hash, offset, window) of every shingle of every window."""
-    rows = []
-    split = Splitter()
-    for length in range(1, SHINGLE_WORDS + 1):
-        mine = [i for i, w in enumerate(windows) if min(len(w), SHINGLE_WORDS) == length]
-        if mine:
-            words = split.words([b" ".join(windows[i]) for i in mine])
-            hashes = words.shingles(length)
-            for i, a, b in zip(mine, words.bounds[:-1], words.bounds[1:]):
-                rows += [(length, int(hashes[p]), int(p - a), i) for p in range(a, b - length + 1)]
-    table = list(zip(*rows)) or [()] * 4
-    return np.array(table[0], np.int64), np.array(table[1], np.uint64), np.array(table[2], np.int64), np.array(table[3], np.int64)
+    offset: np.ndarray  # where in the window the shingle begins
+    holders: np.ndarray  # the items of the first window, of the second, and so on, as places in ``items``
+    bounds: np.ndarray  # holders before each window, and at last the number of all
+    items: list[str]
+
+
+def benchmark_words(texts: list[str]) -> tuple[Words, np.ndarray]:
+    """The words of all texts, and a number for each that equal words share."""
+    known: dict[bytes, int] = {}
+    parts, numbers = [], [np.empty(0, np.int64)]
+    for text in texts:
+        words = text.encode().translate(WORD_BYTES).split()
+        parts.append(b" ".join(words))
+        numbers.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int64, len(words)))
+    number, split, distinct = np.concatenate(numbers), Splitter(), list(known)
+    hashes = np.concatenate([np.empty(0, np.uint64), *(
+        split.words([b" ".join(distinct[i:i + 20_000])]).hashes for i in range(0, len(distinct), 20_000))])
+    ends = np.cumsum(np.fromiter(map(len, distinct), np.int64, len(distinct))[number] + 1) - 1
+    starts = np.append(0, ends + 1)[:-1]
+    return Words(b" ".join(filter(None, parts)), starts, ends, hashes[number], np.cumsum([0, *map(len, numbers[1:])])), number
 
 
 def places(words: Words, length: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,8 +68,8 @@ def places(words: Words, length: int, wanted: np.ndarray) -> tuple[np.ndarray, n
     return at[hit], slot[hit]
 
 
-def shingle_frequencies(docs: DataFrame, text: str, wanted: dict[int, np.ndarray]) -> dict[tuple[int, int], int]:
-    """How often each benchmark shingle occurs in all documents."""
+def shingle_frequencies(docs: DataFrame, text: str, wanted: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """How often each of the ``wanted`` shingles, given by length, occurs in all documents."""
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
     picked = docs.select(F.col(f"`{text}`").cast("string").alias("text"))
 
@@ -95,22 +88,65 @@ def shingle_frequencies(docs: DataFrame, text: str, wanted: dict[int, np.ndarray
 
     # One row per shingle of the benchmark block, which is bounded.
     rows = (picked.mapInArrow(count, "length bigint, slot bigint, n bigint")
-            .groupBy("length", "slot").agg(F.sum("n").alias("n")).collect())
-    return {(r.length, int(wanted[r.length][r.slot])): r.n for r in rows}
+            .groupBy("length", "slot").agg(F.sum("n").alias("n")).toArrow())
+    lengths, slots, n = (rows.column(c).to_numpy() for c in ("length", "slot", "n"))
+    found = {length: np.zeros(len(hashes), np.int64) for length, hashes in wanted.items()}
+    for length, counts in found.items():
+        counts[slots[lengths == length]] = n[lengths == length]
+    return found
 
 
 def index_windows(docs: DataFrame, text: str, items: list[tuple[object, str]], size: int) -> WindowIndex:
-    """Choose the rarest shingle of each window, by its occurrences in the documents."""
-    found = windows_of(items, size)
-    windows = list(found)
-    length, hashes, offset, window = shingles_of(windows)
-    wanted = {int(n): np.unique(hashes[length == n]) for n in np.unique(length)}
+    """Find the distinct windows and the rarest shingle of each, by its occurrences in the documents."""
+    words, number = benchmark_words([t for _, t in items])
+    names: dict[str, int] = {}
+    owner = np.array([names.setdefault(str(item), len(names)) for item, _ in items], np.int64)
+    counts = np.diff(words.bounds)
+    windows = np.where(counts > 0, np.maximum(1, counts - size + 1), 0)
+    within = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+    begin, holder = np.repeat(words.bounds[:-1], windows) + within, np.repeat(owner, windows)
+    long = np.repeat(np.minimum(counts, size), windows)
+
+    # Equal windows get one number: that of the window without its last word, and of that word.
+    window, first = np.zeros(len(begin), np.int64), [np.empty(0, np.int64)]
+    for n in np.unique(long).tolist():
+        at = np.flatnonzero(long == n)
+        code = number[begin[at]]
+        for k in range(1, n):
+            code = np.unique(code * (number.max() + 1) + number[begin[at] + k], return_inverse=True)[1]
+        _, one, code = np.unique(code, return_index=True, return_inverse=True)
+        window[at] = code + sum(map(len, first))
+        first.append(at[one])
+    first = np.concatenate(first)
+    begin, long = begin[first], long[first]
+
+    length = np.minimum(long, SHINGLE_WORDS)
+    shingles = {n: words.shingles(n) for n in np.unique(length).tolist()}
+    wanted = {}
+    for n, hashes in shingles.items():
+        used = np.zeros(len(hashes), bool)
+        for k in range(size - n + 1):
+            used[begin[(length == n) & (k + n <= long)] + k] = True
+        wanted[n] = np.unique(hashes[used])
     frequency = shingle_frequencies(docs, text, wanted) if wanted else {}
-    seen = np.array([frequency.get(pair, 0) for pair in zip(length.tolist(), hashes.tolist())], np.int64)
-    order = np.lexsort((offset, hashes, seen, window))
-    first = order[np.concatenate([[True], np.diff(window[order]) > 0])] if len(order) else order
-    first = first[np.lexsort((hashes[first], length[first]))]
-    return WindowIndex(windows, [found[w] for w in windows], hashes[first], length[first], offset[first], window[first])
+    shingle, offset = np.zeros(len(begin), np.uint64), np.zeros(len(begin), np.int64)
+    least = np.full(len(begin), np.iinfo(np.int64).max)
+    for n, hashes in shingles.items():
+        for k in range(size - n + 1):
+            at = np.flatnonzero((length == n) & (k + n <= long))
+            here = hashes[begin[at] + k]
+            seen = frequency[n][np.searchsorted(wanted[n], here)]
+            rarer = seen < least[at]
+            at = at[rarer]
+            least[at], shingle[at], offset[at] = seen[rarer], here[rarer], k
+
+    order = np.lexsort((shingle, length))
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    held = np.unique(place[window] * max(1, len(names)) + holder)
+    bounds = np.searchsorted(held, np.arange(len(order) + 1) * max(1, len(names)))
+    return WindowIndex(replace(words, hashes=np.empty(0, np.uint64)), begin[order], long[order], shingle[order], length[order],
+                       offset[order], held % max(1, len(names)), bounds, list(names))
 
 
 def mark_windows(words: Words, index: WindowIndex, lengths: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]):
@@ -120,12 +156,10 @@ def mark_windows(words: Words, index: WindowIndex, lengths: dict[int, tuple[np.n
         text = np.searchsorted(words.bounds, at, side="right") - 1
         for p, s, t in zip(at.tolist(), slot.tolist(), text.tolist()):
             for row in range(begin[s], end[s]):
-                window = index.windows[index.window[row]]
-                first = p - int(index.offset[row])
-                stop = first + len(window)
-                if (first >= words.bounds[t] and stop <= words.bounds[t + 1]
-                        and words.between(first, stop) == list(window)):
-                    yield first, stop, int(index.window[row])
+                first, begin_there, size = p - int(index.offset[row]), int(index.first[row]), int(index.size[row])
+                if (first >= words.bounds[t] and first + size <= words.bounds[t + 1]
+                        and words.between(first, first + size) == index.words.between(begin_there, begin_there + size)):
+                    yield first, first + size, row
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, keep: list[str], text: str = "text",
@@ -173,7 +207,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, keep: list[str], text:
                     hit[first] += 1
                     hit[stop] -= 1
                     row = int(np.searchsorted(words.bounds, first, side="right")) - 1
-                    holders.setdefault(row, set()).update(index.items[window])
+                    holders.setdefault(row, set()).update(
+                        index.items[i] for i in index.holders[index.bounds[window]:index.bounds[window + 1]].tolist())
                 places_hit = np.flatnonzero(np.cumsum(hit))
                 cuts = np.searchsorted(places_hit, words.bounds)
                 return [np.diff(words.bounds),
