@@ -6,6 +6,7 @@ import re
 from array import array
 from functools import lru_cache
 from itertools import pairwise
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,11 @@ from pyspark.sql import types as T
 from assay.llm.texts import map_texts
 
 MARK = "▁"  # stands for a space, and begins every word
-# Encoded words, and judged pairs of pieces, that a worker process remembers; beyond it
-# the memory starts afresh.
+# Judged pairs of pieces, and bytes of encoded words, that a worker process remembers;
+# beyond it the memory starts afresh. Words have no bound where texts have no spaces.
 REMEMBERED = 700_000
+REMEMBERED_BYTES = 160 << 20
+ENTRY_BYTES = 60  # of the dictionary itself, for each word
 
 
 class PrefixEncoder:
@@ -105,6 +108,7 @@ class PieceCoder:
                 self.number[piece], self.written[i] = i, piece.replace(MARK, " ").encode()
         self.encoder = PrefixEncoder({piece: library.get_score(i) for piece, i in self.number.items()})
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def numbers(self, pieces: list[str]) -> bytes:
         try:
@@ -116,13 +120,15 @@ class PieceCoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The piece numbers of each text; new words are encoded together, in sorted order."""
         known = self.known
-        if len(known) > REMEMBERED:
+        if self.known_bytes > REMEMBERED_BYTES:
             known.clear()
+            self.known_bytes = 0
         if len(self.encoder.stable) > REMEMBERED:
             self.encoder.stable.clear()
         split = [marked_words(t) for t in texts]
         new = sorted({w for words in split for w in words}.difference(known))
         known.update(zip(new, map(self.numbers, self.encoder.encode_sorted([MARK + w for w in new]))))
+        self.known_bytes += sum(getsizeof(w) + getsizeof(known[w]) + ENTRY_BYTES for w in new)
         return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, numbers: np.ndarray) -> str:
