@@ -107,13 +107,20 @@ def index_windows(docs: DataFrame, text: str, items: list[tuple[object, str]], s
     begin, holder = np.repeat(words.bounds[:-1], windows) + within, np.repeat(owner, windows)
     long = np.repeat(np.minimum(counts, size), windows)
 
-    # Equal windows get one number: that of the window without its last word, and of that word.
+    # Equal runs of 2, 4, 8 words get one number, then equal windows, made up of such runs.
+    runs = {1: number}
+    while 2 * max(runs) <= min(size, max(long, default=0)):
+        n = max(runs)
+        following = np.append(runs[n][n:], np.zeros(n, np.int64))
+        runs[2 * n] = np.unique(runs[n] * (runs[n].max() + 1) + following, return_inverse=True)[1]
     window, first = np.zeros(len(begin), np.int64), [np.empty(0, np.int64)]
     for n in np.unique(long).tolist():
         at = np.flatnonzero(long == n)
-        code = number[begin[at]]
-        for k in range(1, n):
-            code = np.unique(code * (number.max() + 1) + number[begin[at] + k], return_inverse=True)[1]
+        code, k = np.zeros(len(at), np.int64), 0
+        for run in sorted(runs, reverse=True):
+            if n & run:
+                code = np.unique(code * (runs[run].max() + 1) + runs[run][begin[at] + k], return_inverse=True)[1]
+                k += run
         _, one, code = np.unique(code, return_index=True, return_inverse=True)
         window[at] = code + sum(map(len, first))
         first.append(at[one])
